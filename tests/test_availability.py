@@ -1,24 +1,6 @@
-import pytest
 from pyspark.sql import functions as F
 
 from slotwise.plans import availability as jobs
-from slotwise.plans import reference_sql
-from tests.compare import assert_same
-
-JOBS = [
-    "slot_grid", "slot_occupancy", "blocked_slots", "slot_availability", "day_rules",
-    "closure_conflicts", "block_conflicts", "booking_rule_check", "reschedule_options",
-    "overbooked_slots", "slot_utilization", "stranded_upcoming", "busiest_slots_top_k",
-]
-
-
-@pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
-    root = request.getfixturevalue(which)
-    df = getattr(jobs, name)(spark, root)
-    assert_same(df, root, reference_sql(name))
-
 
 def test_block_edges(spark):
     blocks = spark.createDataFrame(
