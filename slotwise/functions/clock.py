@@ -98,4 +98,4 @@ def parse_time_min(text: Column) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """A real calendar date written YYYY-MM-DD; null otherwise."""
-    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))

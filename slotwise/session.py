@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -24,13 +25,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
     Jobs that cut lineage or keep stream state need it; a cluster must set it
-    to shared storage, since executors can be lost at any time."""
-    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    to shared storage, since executors can be lost at any time.  Only a
+    local-mode session without the setting gets a fresh folder of its own."""
+    sc = spark.sparkContext
+    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        configured = tempfile.mkdtemp(prefix="slotwise-checkpoints-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
+    return str(sc.getCheckpointDir() or configured).rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the reliable checkpoint folder and cut its
+    lineage, for a table that several later branches read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

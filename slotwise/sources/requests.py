@@ -59,24 +59,35 @@ def _field(v: Column, key: str) -> tuple[Column, Column, Column]:
     return present, is_text, text
 
 
-def ingest_requests(requests: DataFrame) -> DataFrame:
+def ingest_requests(requests: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
     """One typed row per distinct request_id; repeated rows are copies.
 
-    Keeps ``received_at`` beside the documented columns for arrival-order
+    ``kinds`` restricts the rows before the dedupe shuffle and the parse;
+    copies share their kind, so the result is the same rows.  Keeps
+    ``received_at`` beside the documented columns for arrival-order
     consumers."""
+    if kinds is not None:
+        requests = requests.where(F.col("kind").isin(*kinds))
     distinct = requests.dropDuplicates(["request_id"])
     parsed = distinct.withColumn("__body", F.expr("try_parse_json(body)"))
     is_object = F.coalesce(F.expr("schema_of_variant(__body)").startswith("OBJECT"), F.lit(False))
     unprefixed = F.col("kind").isin(*UNPREFIXED_KINDS)
+    only_plain = kinds is not None and all(k in UNPREFIXED_KINDS for k in kinds)
+    only_prefixed = kinds is not None and not any(k in UNPREFIXED_KINDS for k in kinds)
 
     values: list[Column] = []
     bad: list[Column] = []
     for column, key, rule in BODY_FIELDS:
-        p_present, p_text_ok, p_text = _field(F.col("__body"), f"p_{key}")
-        b_present, b_text_ok, b_text = _field(F.col("__body"), key)
-        present = F.when(unprefixed, b_present).otherwise(p_present)
-        text_ok = F.when(unprefixed, b_text_ok).otherwise(p_text_ok)
-        text = F.when(unprefixed, b_text).otherwise(p_text)
+        if only_plain:
+            present, text_ok, text = _field(F.col("__body"), key)
+        elif only_prefixed:
+            present, text_ok, text = _field(F.col("__body"), f"p_{key}")
+        else:
+            p_present, p_text_ok, p_text = _field(F.col("__body"), f"p_{key}")
+            b_present, b_text_ok, b_text = _field(F.col("__body"), key)
+            present = F.when(unprefixed, b_present).otherwise(p_present)
+            text_ok = F.when(unprefixed, b_text_ok).otherwise(p_text_ok)
+            text = F.when(unprefixed, b_text).otherwise(p_text)
         if rule == "date":
             value = parse_iso_date(text)
         elif rule == "time":
@@ -86,7 +97,12 @@ def ingest_requests(requests: DataFrame) -> DataFrame:
         else:
             value = text
         is_bad = present & (~F.coalesce(text_ok, F.lit(False)) | value.isNull())
-        name = F.when(unprefixed, F.lit(key)).otherwise(F.lit(f"p_{key}"))
+        if only_plain:
+            name = F.lit(key)
+        elif only_prefixed:
+            name = F.lit(f"p_{key}")
+        else:
+            name = F.when(unprefixed, F.lit(key)).otherwise(F.lit(f"p_{key}"))
         values.append(F.when(is_object, value).alias(column))
         bad.append(F.when(is_object & is_bad, name))
 
