@@ -1,0 +1,57 @@
+"""Per-booking reminder bookkeeping for the due-reminder stream.
+
+Runs inside Python workers on one booking's few changes at a time; it
+imports nothing from Spark.  The rules are those of the batch outbox
+replay: a creation or move of a reachable customer queues a reminder per
+lead whose send time is after the change, the first writer of a key wins,
+and a later move or cancellation supersedes waiting reminders.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from zoneinfo import ZoneInfo
+
+
+def _appointment(day: dt.date, minute: int, zone: str) -> dt.datetime:
+    local = dt.datetime(day.year, day.month, day.day, minute // 60, minute % 60, tzinfo=ZoneInfo(zone))
+    return local.astimezone(dt.timezone.utc)
+
+
+def _change_type(c: dict) -> str | None:
+    if c["op"] == "INSERT" and c["new_status"] == "confirmed":
+        return "created"
+    if c["op"] == "UPDATE" and c["new_status"] == "cancelled" and c["old_status"] != "cancelled":
+        return "cancelled"
+    if c["op"] == "UPDATE" and c["new_status"] == "confirmed" and (
+            c["old_date"] != c["new_date"] or c["old_slot_min"] != c["new_slot_min"]):
+        return "moved"
+    return None
+
+
+def live_reminders(changes: list[dict], ext: str | None, zone: str,
+                   leads: tuple[tuple[str, str, int], ...]) -> list[dict]:
+    """The reminders of one booking that are waiting after all its changes."""
+    typed = [(c, _change_type(c)) for c in changes]
+    typed = [(c, t) for c, t in typed if t is not None]
+    if ext is None:
+        return []
+    by_key: dict[str, dict] = {}
+    for c, t in sorted(typed, key=lambda x: (x[0]["changed_at"], x[0]["change_seq"])):
+        if t not in ("created", "moved"):
+            continue
+        at = _appointment(c["new_date"], int(c["new_slot_min"]), zone)
+        for kind, prefix, minutes in leads:
+            send = at - dt.timedelta(minutes=minutes)
+            if send <= c["changed_at"]:
+                continue
+            key = f"{prefix}-{c['booking_id']}-{c['new_date'].isoformat()}-{int(c['new_slot_min']) // 60:02d}:{int(c['new_slot_min']) % 60:02d}:00"
+            by_key.setdefault(key, {"dedupe_key": key, "kind": kind, "scheduled_for": send,
+                                    "created_seq": c["change_seq"], "created_at": c["changed_at"]})
+    live = []
+    for r in by_key.values():
+        superseded = any(t in ("moved", "cancelled") and c["change_seq"] > r["created_seq"]
+                         and c["changed_at"] > r["created_at"] for c, t in typed)
+        if not superseded:
+            live.append(r)
+    return live

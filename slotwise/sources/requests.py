@@ -68,8 +68,13 @@ def ingest_requests(requests: DataFrame, kinds: tuple[str, ...] | None = None) -
     consumers."""
     if kinds is not None:
         requests = requests.where(F.col("kind").isin(*kinds))
-    distinct = requests.dropDuplicates(["request_id"])
-    parsed = distinct.withColumn("__body", F.expr("try_parse_json(body)"))
+    return parse_bodies(requests.dropDuplicates(["request_id"]), kinds)
+
+
+def parse_bodies(requests: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
+    """The row-wise part of ``ingest_requests``: no dedupe, so it also runs
+    on a stream."""
+    parsed = requests.withColumn("__body", F.expr("try_parse_json(body)"))
     is_object = F.coalesce(F.expr("schema_of_variant(__body)").startswith("OBJECT"), F.lit(False))
     unprefixed = F.col("kind").isin(*UNPREFIXED_KINDS)
     only_plain = kinds is not None and all(k in UNPREFIXED_KINDS for k in kinds)

@@ -28,16 +28,20 @@ def publish_version(spark: SparkSession, root: str, version: int, tables: dict[s
     partition_by = partition_by or {}
     for name, df in tables.items():
         write_table(df, f"{root}/v={version}/{name}", partition_by.get(name))
-    spark.createDataFrame([(int(version), sorted(tables))], "version BIGINT, tables ARRAY<STRING>") \
+    spark.createDataFrame([(sorted(tables),)], "tables ARRAY<STRING>") \
         .coalesce(1).write.mode("overwrite").parquet(f"{root}/_commits/version={int(version)}")
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """The newest committed version under ``root``, or None."""
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The newest committed version under ``root`` (below ``before`` when
+    given), or None when nothing is committed yet."""
     try:
-        row = spark.read.parquet(f"{root}/_commits").agg(F.max("version").alias("v")).collect()[0]
+        commits = spark.read.parquet(f"{root}/_commits")
     except Exception:
         return None
+    if before is not None:
+        commits = commits.where(F.col("version") < before)
+    row = commits.agg(F.max("version").alias("v")).collect()[0]
     return None if row.v is None else int(row.v)
 
 

@@ -2,7 +2,7 @@
 
 import importlib
 
-MODULES = ["availability", "agenda", "contacts", "reports", "intake", "outbox", "quality"]
+MODULES = ["availability", "agenda", "contacts", "reports", "intake", "outbox", "quality", "streams"]
 
 
 def job(name: str):
