@@ -5,14 +5,16 @@ Rules that need only the request and the snapshot are stream-static joins,
 exactly as in the batch intake.  Capacity is ``applyInPandasWithState``
 keyed by site, date and slot: the state is the number of seats this stream
 has given away, on top of the confirmed bookings of the snapshot; requests
-of a micro-batch are taken in arrival order (received_at, request_id).  The
-state of a slot expires once the watermark passes its day.
+of a micro-batch are taken in arrival order (received_at, request_id).
+
+Late requests are never dropped: there is no watermark, the dedupe keeps
+every request id seen, and slot state is kept without a timeout.  Slot state
+grows with the slots that received requests (22 per site and day), the
+dedupe state with the request ids.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +36,6 @@ SEAT_STATE = "given BIGINT"
 
 def make_seat_step(seats: int):
     def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
         given = state.get[0] if state.exists else 0
         frames = [b for b in batches if len(b)]
         if not frames:
@@ -51,9 +50,6 @@ def make_seat_step(seats: int):
                 outcomes.append("slot_full")
         pdf = pdf.assign(outcome=outcomes)
         state.update((given,))
-        day = pd.Timestamp(pdf["booking_date"].iloc[0])
-        expire = (day + pd.Timedelta(days=2)).tz_localize("UTC") if day.tzinfo is None else day + pd.Timedelta(days=2)
-        state.setTimeoutTimestamp(int(expire.timestamp() * 1000))
         yield pdf[["request_id", "site_id", "outcome", "booking_date", "slot_min", "service", "list_price",
                    "requested_at", "received_at", "first_name", "last_name", "phone", "notes"]].rename(
             columns={"list_price": "price"})
@@ -62,11 +58,9 @@ def make_seat_step(seats: int):
 
 
 def decide_stream(requests: DataFrame, customers: DataFrame, bookings: DataFrame, closures: DataFrame,
-                  time_blocks: DataFrame, services: DataFrame, policy: Policy = DEFAULT_POLICY,
-                  delay: str = "1 day") -> DataFrame:
+                  time_blocks: DataFrame, services: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """A stream of outcomes, one per distinct staff booking request."""
-    req = requests.where(F.col("kind") == "staff_booking").withWatermark("received_at", delay) \
-        .dropDuplicatesWithinWatermark(["request_id"])
+    req = requests.where(F.col("kind") == "staff_booking").dropDuplicates(["request_id"])
     parsed = parse_bodies(req, ("staff_booking",))
     facts = it.slot_facts(bookings, closures, time_blocks, policy)
     rows = it.with_slot_facts(with_prices(it.with_admin_flag(parsed, customers, F.col("access_token")), services),
@@ -88,7 +82,7 @@ def decide_stream(requests: DataFrame, customers: DataFrame, bookings: DataFrame
         "phone", "notes")
     passing = rows.where(F.col("pre").isNull()).select(*cols, "existing")
     seated = passing.groupBy("site_id", "booking_date", "slot_min").applyInPandasWithState(
-        make_seat_step(policy.seats_per_slot), DECIDED, SEAT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        make_seat_step(policy.seats_per_slot), DECIDED, SEAT_STATE, "append", GroupStateTimeout.NoTimeout)
     seated = seated.withColumn("price", F.when(F.col("outcome") == "accepted", F.col("price")))
     return rejected.unionByName(seated)
 
