@@ -50,15 +50,6 @@ INGESTED_COLUMNS = (
 )
 
 
-def _field(v: Column, key: str) -> tuple[Column, Column, Column]:
-    """(present, is JSON string, text) of one body key."""
-    raw = F.expr(f"variant_get(__body, '$.{key}')")
-    present = raw.isNotNull() & ~F.expr(f"is_variant_null(variant_get(__body, '$.{key}'))")
-    is_text = F.expr(f"schema_of_variant(variant_get(__body, '$.{key}'))") == F.lit("STRING")
-    text = F.when(is_text, F.expr(f"variant_get(__body, '$.{key}', 'string')"))
-    return present, is_text, text
-
-
 def ingest_requests(requests: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
     """One typed row per distinct request_id; repeated rows are copies.
 
@@ -73,26 +64,58 @@ def ingest_requests(requests: DataFrame, kinds: tuple[str, ...] | None = None) -
 
 def parse_bodies(requests: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
     """The row-wise part of ``ingest_requests``: no dedupe, so it also runs
-    on a stream."""
-    parsed = requests.withColumn("__body", F.expr("try_parse_json(body)"))
-    is_object = F.coalesce(F.expr("schema_of_variant(__body)").startswith("OBJECT"), F.lit(False))
-    unprefixed = F.col("kind").isin(*UNPREFIXED_KINDS)
+    on a stream.
+
+    Staged projections keep each step evaluated once per row: the body is
+    parsed once into a struct of ``VARIANT`` fields, each field yields its
+    JSON type and text, each text its typed value, and the flags come last."""
     only_plain = kinds is not None and all(k in UNPREFIXED_KINDS for k in kinds)
     only_prefixed = kinds is not None and not any(k in UNPREFIXED_KINDS for k in kinds)
+    keys: list[str] = []
+    for _, key, _ in BODY_FIELDS:
+        if not only_plain:
+            keys.append(f"p_{key}")
+        if not only_prefixed:
+            keys.append(key)
+    struct_type = "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">"
+    parsed = requests.withColumn("__v", F.expr("try_parse_json(body)")).select(
+        "*",
+        F.coalesce(F.expr("schema_of_variant(__v)").startswith("OBJECT"), F.lit(False)).alias("__obj"),
+        F.expr(f"try_variant_get(__v, '$', '{struct_type}')").alias("__j"),
+    ).drop("__v")
+
+    # Stage 1: per key, present (not missing, not JSON null), JSON string, and its text.
+    stage1 = []
+    for k in keys:
+        field = F.col("__j").getField(k)
+        stage1 += [
+            (field.isNotNull() & ~F.coalesce(F.expr(f"is_variant_null(__j.`{k}`)"), F.lit(False))).alias(f"__pr_{k}"),
+            (F.expr(f"schema_of_variant(__j.`{k}`)") == F.lit("STRING")).alias(f"__st_{k}"),
+            F.expr(f"try_variant_get(__j.`{k}`, '$', 'string')").alias(f"__tx_{k}"),
+        ]
+    keyed = parsed.select(*[c for c in parsed.columns if c != "__j"], *stage1)
 
-    values: list[Column] = []
-    bad: list[Column] = []
-    for column, key, rule in BODY_FIELDS:
+    unprefixed = F.col("kind").isin(*UNPREFIXED_KINDS)
+
+    def pick(prefix: str, key: str):
         if only_plain:
-            present, text_ok, text = _field(F.col("__body"), key)
-        elif only_prefixed:
-            present, text_ok, text = _field(F.col("__body"), f"p_{key}")
-        else:
-            p_present, p_text_ok, p_text = _field(F.col("__body"), f"p_{key}")
-            b_present, b_text_ok, b_text = _field(F.col("__body"), key)
-            present = F.when(unprefixed, b_present).otherwise(p_present)
-            text_ok = F.when(unprefixed, b_text_ok).otherwise(p_text_ok)
-            text = F.when(unprefixed, b_text).otherwise(p_text)
+            return F.col(f"{prefix}{key}")
+        if only_prefixed:
+            return F.col(f"{prefix}p_{key}")
+        return F.when(unprefixed, F.col(f"{prefix}{key}")).otherwise(F.col(f"{prefix}p_{key}"))
+
+    # Stage 2: per field, the text of the row's key spelling and its typed value.
+    stage2 = []
+    for column, key, rule in BODY_FIELDS:
+        present, is_text = pick("__pr_", key), F.coalesce(pick("__st_", key), F.lit(False))
+        text = F.when(is_text, pick("__tx_", key))
+        stage2 += [present.alias(f"__present_{column}"), is_text.alias(f"__text_{column}")]
+        stage2.append(text.alias(f"__raw_{column}"))
+    fields = keyed.select("request_id", "site_id", "kind", "requested_at", "received_at", "__obj", *stage2)
+
+    stage3 = []
+    for column, key, rule in BODY_FIELDS:
+        text = F.col(f"__raw_{column}")
         if rule == "date":
             value = parse_iso_date(text)
         elif rule == "time":
@@ -101,20 +124,26 @@ def parse_bodies(requests: DataFrame, kinds: tuple[str, ...] | None = None) -> D
             value = F.substring_index(text, "|", 1)
         else:
             value = text
-        is_bad = present & (~F.coalesce(text_ok, F.lit(False)) | value.isNull())
+        stage3.append(value.alias(f"__val_{column}"))
+    valued = fields.select("*", *stage3)
+
+    obj = F.col("__obj")
+    out, bad = [], []
+    for column, key, rule in BODY_FIELDS:
+        value = F.col(f"__val_{column}")
+        is_bad = F.col(f"__present_{column}") & (~F.col(f"__text_{column}") | value.isNull())
         if only_plain:
             name = F.lit(key)
         elif only_prefixed:
             name = F.lit(f"p_{key}")
         else:
             name = F.when(unprefixed, F.lit(key)).otherwise(F.lit(f"p_{key}"))
-        values.append(F.when(is_object, value).alias(column))
-        bad.append(F.when(is_object & is_bad, name))
-
-    return parsed.select(
+        out.append(F.when(obj, value).alias(column))
+        bad.append(F.when(obj & is_bad, name))
+    return valued.select(
         "request_id", "site_id", "kind", "requested_at",
-        F.when(is_object, F.lit("ok")).otherwise(F.lit("malformed")).alias("parse_status"),
-        *values,
+        F.when(obj, F.lit("ok")).otherwise(F.lit("malformed")).alias("parse_status"),
+        *out,
         F.sort_array(F.array_compact(F.array(*bad))).alias("bad_fields"),
         "received_at",
     )
