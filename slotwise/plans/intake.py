@@ -19,7 +19,9 @@ from slotwise.sources.tables import read_table
 
 
 def _parsed(spark: SparkSession, root: str, *kinds: str) -> DataFrame:
-    return ingest_requests(read_table(spark, root, "requests"), kinds or None)
+    """Typed requests of the given kinds, parsed once and written, since
+    every intake reads them from several branches."""
+    return materialize(ingest_requests(read_table(spark, root, "requests"), kinds or None), "requests")
 
 
 BOOKING_KINDS = ("staff_booking", "customer_booking")
@@ -32,13 +34,14 @@ def _t(spark, root, *names):
 def request_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Raw request bodies to one typed row per request."""
     pin_utc(spark)
-    return _parsed(spark, root).select(*INGESTED_COLUMNS)
+    return ingest_requests(read_table(spark, root, "requests")).select(*INGESTED_COLUMNS)
 
 
 def request_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Requests whose body is not a JSON object, with their request_id."""
     pin_utc(spark)
-    bad = _parsed(spark, root).where(F.col("parse_status") == "malformed").select("request_id")
+    bad = ingest_requests(read_table(spark, root, "requests")).where(F.col("parse_status") == "malformed") \
+        .select("request_id")
     return read_table(spark, root, "requests").dropDuplicates(["request_id"]).join(bad, "request_id", "left_semi")
 
 
@@ -219,7 +222,7 @@ def log_broadcasts(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLI
 def request_reject_breakdown(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Requests per site, kind and outcome across every intake job."""
     pin_utc(spark)
-    parsed = materialize(_parsed(spark, root))
+    parsed = _parsed(spark, root)
     customers, bookings, closures, blocks, services, grants, results = _t(
         spark, root, "customers", "bookings", "closures", "time_blocks", "services", "admin_grants",
         "broadcast_results")

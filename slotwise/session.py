@@ -38,11 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(sc.getCheckpointDir() or configured).rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint folder and cut its
-    lineage, for a table that several later branches read."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Compute ``df`` once, write it as Parquet to a new folder under the
+    shared checkpoint root and read it back, cutting its lineage for a table
+    that several later branches read.  A lost executor only loses work that
+    the written table already holds."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.functions.clock import parse_iso_date, parse_time_min
 
 # (output column, body key without the p_ prefix, parse rule)
 BODY_FIELDS: list[tuple[str, str, str]] = [
@@ -62,13 +61,24 @@ def ingest_requests(requests: DataFrame, kinds: tuple[str, ...] | None = None) -
     return parse_bodies(requests.dropDuplicates(["request_id"]), kinds)
 
 
+_TIME_SQL = (
+    "CASE WHEN {t} RLIKE '^([0-9]:[0-9]{{2}}|[0-9]{{2}}:[0-9]{{2}}|[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})\\\\z' "
+    "AND try_cast(split_part({t}, ':', 1) AS INT) < 24 AND try_cast(split_part({t}, ':', 2) AS INT) < 60 "
+    "AND coalesce(try_cast(nullif(split_part({t}, ':', 3), '') AS INT), 0) = 0 "
+    "THEN try_cast(split_part({t}, ':', 1) AS INT) * 60 + try_cast(split_part({t}, ':', 2) AS INT) END"
+)
+_DATE_SQL = "CASE WHEN {t} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\\\z' THEN try_to_date({t}, 'yyyy-MM-dd') END"
+
+
 def parse_bodies(requests: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
     """The row-wise part of ``ingest_requests``: no dedupe, so it also runs
     on a stream.
 
     Staged projections keep each step evaluated once per row: the body is
     parsed once into a struct of ``VARIANT`` fields, each field yields its
-    JSON type and text, each text its typed value, and the flags come last."""
+    JSON type and text, each text its typed value, and the flags come last.
+    The projections are SQL expression text, so building the plan costs one
+    call per column."""
     only_plain = kinds is not None and all(k in UNPREFIXED_KINDS for k in kinds)
     only_prefixed = kinds is not None and not any(k in UNPREFIXED_KINDS for k in kinds)
     keys: list[str] = []
@@ -78,72 +88,68 @@ def parse_bodies(requests: DataFrame, kinds: tuple[str, ...] | None = None) -> D
         if not only_prefixed:
             keys.append(key)
     struct_type = "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">"
-    parsed = requests.withColumn("__v", F.expr("try_parse_json(body)")).select(
-        "*",
-        F.coalesce(F.expr("schema_of_variant(__v)").startswith("OBJECT"), F.lit(False)).alias("__obj"),
-        F.expr(f"try_variant_get(__v, '$', '{struct_type}')").alias("__j"),
-    ).drop("__v")
+    plain = "kind IN (" + ", ".join(f"'{k}'" for k in UNPREFIXED_KINDS) + ")"
+    base = ["request_id", "site_id", "kind", "requested_at", "received_at"]
 
-    # Stage 1: per key, present (not missing, not JSON null), JSON string, and its text.
+    parsed = requests.selectExpr(*base, "try_parse_json(body) AS __v").selectExpr(
+        *base,
+        "coalesce(startswith(schema_of_variant(__v), 'OBJECT'), false) AS __obj",
+        f"try_variant_get(__v, '$', '{struct_type}') AS __j",
+    )
     stage1 = []
     for k in keys:
-        field = F.col("__j").getField(k)
         stage1 += [
-            (field.isNotNull() & ~F.coalesce(F.expr(f"is_variant_null(__j.`{k}`)"), F.lit(False))).alias(f"__pr_{k}"),
-            (F.expr(f"schema_of_variant(__j.`{k}`)") == F.lit("STRING")).alias(f"__st_{k}"),
-            F.expr(f"try_variant_get(__j.`{k}`, '$', 'string')").alias(f"__tx_{k}"),
+            f"(__j.`{k}` IS NOT NULL AND NOT coalesce(is_variant_null(__j.`{k}`), false)) AS `__pr_{k}`",
+            f"coalesce(schema_of_variant(__j.`{k}`) = 'STRING', false) AS `__st_{k}`",
+            f"try_variant_get(__j.`{k}`, '$', 'string') AS `__tx_{k}`",
         ]
-    keyed = parsed.select(*[c for c in parsed.columns if c != "__j"], *stage1)
-
-    unprefixed = F.col("kind").isin(*UNPREFIXED_KINDS)
+    keyed = parsed.selectExpr(*base, "__obj", *stage1)
 
-    def pick(prefix: str, key: str):
+    def pick(prefix: str, key: str) -> str:
         if only_plain:
-            return F.col(f"{prefix}{key}")
+            return f"`{prefix}{key}`"
         if only_prefixed:
-            return F.col(f"{prefix}p_{key}")
-        return F.when(unprefixed, F.col(f"{prefix}{key}")).otherwise(F.col(f"{prefix}p_{key}"))
+            return f"`{prefix}p_{key}`"
+        return f"CASE WHEN {plain} THEN `{prefix}{key}` ELSE `{prefix}p_{key}` END"
 
-    # Stage 2: per field, the text of the row's key spelling and its typed value.
     stage2 = []
-    for column, key, rule in BODY_FIELDS:
-        present, is_text = pick("__pr_", key), F.coalesce(pick("__st_", key), F.lit(False))
-        text = F.when(is_text, pick("__tx_", key))
-        stage2 += [present.alias(f"__present_{column}"), is_text.alias(f"__text_{column}")]
-        stage2.append(text.alias(f"__raw_{column}"))
-    fields = keyed.select("request_id", "site_id", "kind", "requested_at", "received_at", "__obj", *stage2)
+    for column, key, _ in BODY_FIELDS:
+        stage2 += [
+            f"{pick('__pr_', key)} AS `__present_{column}`",
+            f"{pick('__st_', key)} AS `__text_{column}`",
+            f"CASE WHEN {pick('__st_', key)} THEN {pick('__tx_', key)} END AS `__raw_{column}`",
+        ]
+    fields = keyed.selectExpr(*base, "__obj", *stage2)
 
     stage3 = []
-    for column, key, rule in BODY_FIELDS:
-        text = F.col(f"__raw_{column}")
+    for column, _, rule in BODY_FIELDS:
+        t = f"`__raw_{column}`"
         if rule == "date":
-            value = parse_iso_date(text)
+            value = _DATE_SQL.format(t=t)
         elif rule == "time":
-            value = parse_time_min(text)
+            value = _TIME_SQL.format(t=t)
         elif rule == "service":
-            value = F.substring_index(text, "|", 1)
+            value = f"substring_index({t}, '|', 1)"
         else:
-            value = text
-        stage3.append(value.alias(f"__val_{column}"))
-    valued = fields.select("*", *stage3)
+            value = t
+        stage3.append(f"{value} AS `__val_{column}`")
+    valued = fields.selectExpr("*", *stage3)
 
-    obj = F.col("__obj")
     out, bad = [], []
-    for column, key, rule in BODY_FIELDS:
-        value = F.col(f"__val_{column}")
-        is_bad = F.col(f"__present_{column}") & (~F.col(f"__text_{column}") | value.isNull())
+    for column, key, _ in BODY_FIELDS:
         if only_plain:
-            name = F.lit(key)
+            name = f"'{key}'"
         elif only_prefixed:
-            name = F.lit(f"p_{key}")
+            name = f"'p_{key}'"
         else:
-            name = F.when(unprefixed, F.lit(key)).otherwise(F.lit(f"p_{key}"))
-        out.append(F.when(obj, value).alias(column))
-        bad.append(F.when(obj & is_bad, name))
-    return valued.select(
+            name = f"CASE WHEN {plain} THEN '{key}' ELSE 'p_{key}' END"
+        out.append(f"CASE WHEN __obj THEN `__val_{column}` END AS {column}")
+        bad.append(f"CASE WHEN __obj AND `__present_{column}` AND (NOT `__text_{column}` OR `__val_{column}` IS NULL) "
+                   f"THEN {name} END")
+    return valued.selectExpr(
         "request_id", "site_id", "kind", "requested_at",
-        F.when(obj, F.lit("ok")).otherwise(F.lit("malformed")).alias("parse_status"),
+        "CASE WHEN __obj THEN 'ok' ELSE 'malformed' END AS parse_status",
         *out,
-        F.sort_array(F.array_compact(F.array(*bad))).alias("bad_fields"),
+        f"sort_array(array_compact(array({', '.join(bad)}))) AS bad_fields",
         "received_at",
     )
