@@ -13,7 +13,7 @@ from slotwise.sources.tables import read_table, table_path
 from slotwise.streaming.admission import admission_outcomes, start_admission_stream
 from slotwise.streaming.common import run_available
 from slotwise.streaming.outbox import current_outbox, start_outbox_stream
-from slotwise.streaming.reminders import start_due_reminder_stream
+from slotwise.streaming.reminders import emitted_reminders, start_due_reminder_stream
 from slotwise.streaming.summary import current_summary, start_summary_stream
 
 
@@ -42,7 +42,7 @@ def due_reminder_stream(spark: SparkSession, root: str, policy: Policy = DEFAULT
     out = fresh_folder(spark, "reminder-stream")
     run_available(start_due_reminder_stream(spark, table_path(root, "booking_changes"),
                                             read_table(spark, root, "customers"), out, policy))
-    return spark.read.parquet(f"{out}/reminders")
+    return emitted_reminders(spark, out)
 
 
 def admission_stream(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

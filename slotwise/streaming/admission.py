@@ -3,9 +3,10 @@ free, never revoking a seat once given.
 
 Rules that need only the request and the snapshot are stream-static joins,
 exactly as in the batch intake.  Capacity is ``applyInPandasWithState``
-keyed by site, date and slot: the state is the number of seats this stream
-has given away, on top of the confirmed bookings of the snapshot; requests
-of a micro-batch are taken in arrival order (received_at, request_id).
+keyed by site and date (moves and seats never cross days): the state holds,
+per slot, the seats this stream has given away on top of the confirmed
+bookings of the snapshot; requests of a micro-batch are taken in arrival
+order (received_at, request_id).
 
 Late requests are never dropped: there is no watermark, the dedupe keeps
 every request id seen, and slot state is kept without a timeout.  Slot state
@@ -15,6 +16,8 @@ dedupe state with the request ids.
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,25 +34,26 @@ from slotwise.streaming.common import request_stream
 DECIDED = ("request_id BIGINT, site_id BIGINT, outcome STRING, booking_date DATE, slot_min INT, service STRING, "
            "price DECIMAL(10,2), requested_at TIMESTAMP, received_at TIMESTAMP, first_name STRING, last_name STRING, "
            "phone STRING, notes STRING")
-SEAT_STATE = "given BIGINT"
+SEAT_STATE = "given STRING"
 
 
 def make_seat_step(seats: int):
     def step(key, batches, state):
-        given = state.get[0] if state.exists else 0
+        given = {int(k): v for k, v in json.loads(state.get[0]).items()} if state.exists else {}
         frames = [b for b in batches if len(b)]
         if not frames:
             return
         pdf = pd.concat(frames).sort_values(["received_at", "request_id"], kind="mergesort")
         outcomes = []
-        for existing in pdf["existing"]:
-            if int(existing) + given + 1 <= seats:
-                given += 1
+        for slot, existing in zip(pdf["slot_min"], pdf["existing"]):
+            slot = int(slot)
+            if int(existing) + given.get(slot, 0) + 1 <= seats:
+                given[slot] = given.get(slot, 0) + 1
                 outcomes.append("accepted")
             else:
                 outcomes.append("slot_full")
         pdf = pdf.assign(outcome=outcomes)
-        state.update((given,))
+        state.update((json.dumps(given),))
         yield pdf[["request_id", "site_id", "outcome", "booking_date", "slot_min", "service", "list_price",
                    "requested_at", "received_at", "first_name", "last_name", "phone", "notes"]].rename(
             columns={"list_price": "price"})
@@ -81,7 +85,7 @@ def decide_stream(requests: DataFrame, customers: DataFrame, bookings: DataFrame
         F.lit(None).cast("decimal(10,2)").alias("price"), "requested_at", "received_at", "first_name", "last_name",
         "phone", "notes")
     passing = rows.where(F.col("pre").isNull()).select(*cols, "existing")
-    seated = passing.groupBy("site_id", "booking_date", "slot_min").applyInPandasWithState(
+    seated = passing.groupBy("site_id", "booking_date").applyInPandasWithState(
         make_seat_step(policy.seats_per_slot), DECIDED, SEAT_STATE, "append", GroupStateTimeout.NoTimeout)
     seated = seated.withColumn("price", F.when(F.col("outcome") == "accepted", F.col("price")))
     return rejected.unionByName(seated)

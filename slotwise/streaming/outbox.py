@@ -40,6 +40,10 @@ class OutboxSink:
             batch.unpersist()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        publish_version(batch.sparkSession, self.root, batch_id, {"jobs": self.rebuild(batch, batch_id)})
+
+    def rebuild(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Log the batch's distinct changes and return the new job table."""
         spark = batch.sparkSession
         write_table(distinct_changes(batch), f"{self.root}/log/batch={batch_id}")
         touched = batch.select("booking_id").distinct()
@@ -49,11 +53,9 @@ class OutboxSink:
         rebuilt = replay_notifications(history, self.customers, self.policy).select(*JOB_COLUMNS)
         base = latest_version(spark, self.root, before=batch_id)
         if base is None:
-            jobs = rebuilt
-        else:
-            previous = read_version(spark, self.root, "jobs", base)
-            jobs = previous.join(touched, "booking_id", "left_anti").unionByName(rebuilt)
-        publish_version(spark, self.root, batch_id, {"jobs": jobs})
+            return rebuilt
+        previous = read_version(spark, self.root, "jobs", base)
+        return previous.join(touched, "booking_id", "left_anti").unionByName(rebuilt)
 
 
 def start_outbox_stream(spark: SparkSession, changes_path: str, customers: DataFrame, root: str,

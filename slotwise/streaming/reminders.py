@@ -1,124 +1,70 @@
 """Emit each reminder when its send time arrives, unless a move or a
 cancellation of its booking came first.
 
-``applyInPandasWithState`` keyed by booking keeps the booking's changes
-and the keys already emitted, with an event-time timeout at the earliest
-waiting send time.  Event time is arrival in the log (``received_at``) with
-a watermark; a change later than the watermark may come after a reminder
-was already emitted.  Event time only advances with data, so a quiet
-stream needs heartbeat rows to release reminders.
+The stream keeps the outbox current exactly as the outbox stream does (the
+jobs of every touched booking rebuilt from its whole logged history), and
+keeps a stream clock: the latest arrival time seen (``received_at``) minus a
+delay.  Each micro-batch then emits the waiting reminders whose send time
+the clock has passed and that were not emitted before.  A move or a
+cancellation that arrives after a reminder was emitted cannot take it back.
+Event time only advances with data, so a quiet stream needs heartbeat rows
+to release reminders.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from slotwise.operators.contacts import external_id
+from slotwise.operators.notifications import REMINDER_KINDS
 from slotwise.policy import DEFAULT_POLICY, Policy
+from slotwise.sources.sinks import latest_version, publish_version, read_version, write_table
 from slotwise.streaming.common import change_stream
-
-OUTPUT = ("dedupe_key STRING, site_id BIGINT, booking_id STRING, kind STRING, recipient_external_id STRING, "
-          "scheduled_for TIMESTAMP, emitted_at TIMESTAMP")
-STATE = "changes STRING, emitted STRING"
-FIELDS = ["booking_id", "change_seq", "changed_at", "op", "old_date", "old_slot_min", "old_status",
-          "new_date", "new_slot_min", "new_status"]
-
-
-def _encode(changes: list[dict]) -> str:
-    def conv(v):
-        if isinstance(v, (dt.datetime, dt.date)):
-            return v.isoformat()
-        return v
-    return json.dumps([{k: conv(v) for k, v in c.items()} for c in changes])
-
-
-def _decode(text: str) -> list[dict]:
-    out = []
-    for c in json.loads(text):
-        c["changed_at"] = dt.datetime.fromisoformat(c["changed_at"])
-        for k in ("old_date", "new_date"):
-            c[k] = dt.date.fromisoformat(c[k]) if c[k] else None
-        out.append(c)
-    return out
-
-
-def _as_utc(ts) -> dt.datetime:
-    t = pd.Timestamp(ts)
-    t = t.tz_localize("UTC") if t.tzinfo is None else t.tz_convert("UTC")
-    return t.to_pydatetime()
-
-
-def make_reminder_step(policy: Policy):
-    from slotwise.operators.reminder_state import live_reminders
-
-    zone, leads = policy.zone, policy.reminder_leads
-
-    def clean(v):
-        return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-    def step(key, batches, state):
-        booking_id = key[0]
-        changes, emitted = [], []
-        if state.exists:
-            saved, sent = state.get
-            changes, emitted = _decode(saved), json.loads(sent)
-        seen = {c["change_seq"] for c in changes}
-        for pdf in batches:
-            for r in pdf.to_dict("records"):
-                c = {k: clean(r[k]) for k in FIELDS}
-                c["changed_at"] = _as_utc(c["changed_at"])
-                for k in ("old_date", "new_date"):
-                    c[k] = None if c[k] is None else pd.Timestamp(c[k]).date()
-                for k in ("old_slot_min", "new_slot_min", "change_seq"):
-                    c[k] = None if c[k] is None else int(c[k])
-                c["site_id"], c["ext"] = int(r["site_id"]), clean(r["ext"])
-                if c["change_seq"] not in seen:
-                    seen.add(c["change_seq"])
-                    changes.append(c)
-        if not changes:
-            return
-        site_id, ext = changes[0]["site_id"], changes[0]["ext"]
-        watermark_ms = state.getCurrentWatermarkMs()
-        now = dt.datetime.fromtimestamp(watermark_ms / 1000, tz=dt.timezone.utc) if watermark_ms > 0 else None
-        out, waiting = [], []
-        for r in live_reminders(changes, ext, zone, leads):
-            if r["dedupe_key"] in emitted:
-                continue
-            if now is not None and r["scheduled_for"] <= now:
-                emitted.append(r["dedupe_key"])
-                out.append((r["dedupe_key"], site_id, booking_id, r["kind"], ext,
-                            r["scheduled_for"].replace(tzinfo=None), now.replace(tzinfo=None)))
-            else:
-                waiting.append(r["scheduled_for"])
-        if state.hasTimedOut and not waiting:
-            state.remove()
-        else:
-            state.update((_encode(changes), json.dumps(emitted)))
-            if waiting:
-                state.setTimeoutTimestamp(int(min(waiting).timestamp() * 1000))
-        if out:
-            yield pd.DataFrame(out, columns=["dedupe_key", "site_id", "booking_id", "kind", "recipient_external_id",
-                                             "scheduled_for", "emitted_at"])
-
-    return step
+from slotwise.streaming.outbox import OutboxSink
+
+EMITTED = ["dedupe_key", "site_id", "booking_id", "kind", "recipient_external_id", "scheduled_for", "emitted_at"]
+
+
+class DueReminderSink(OutboxSink):
+    def __init__(self, customers: DataFrame, root: str, policy: Policy = DEFAULT_POLICY,
+                 delay: dt.timedelta = dt.timedelta(minutes=10)):
+        super().__init__(customers, root, policy)
+        self.delay = delay
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        jobs = self.rebuild(batch, batch_id)
+        base = latest_version(spark, self.root, before=batch_id)
+        seen = batch.agg(F.max("received_at").alias("t"))
+        if base is not None:
+            seen = seen.unionByName(read_version(spark, self.root, "clock", base).select("t"))
+        clock = seen.agg(F.max("t").alias("t"))
+        latest = clock.collect()[0].t  # one aggregated value: the stream clock
+        now = None if latest is None else F.lit(latest - self.delay).cast("timestamp")
+        due = jobs.where(F.col("kind").isin(*REMINDER_KINDS) & (F.col("status") == "pending")
+                         & (F.col("scheduled_for") <= now if now is not None else F.lit(False))) \
+            .withColumn("now", now if now is not None else F.lit(None).cast("timestamp"))
+        try:
+            before = spark.read.parquet(f"{self.root}/emitted").where(F.col("batch") < batch_id).select("dedupe_key")
+            due = due.join(before, "dedupe_key", "left_anti")
+        except Exception:
+            pass
+        write_table(due.select(*EMITTED[:-1], F.col("now").alias("emitted_at")), f"{self.root}/emitted/batch={batch_id}")
+        publish_version(spark, self.root, batch_id, {"jobs": jobs, "clock": clock})
 
 
 def start_due_reminder_stream(spark: SparkSession, changes_path: str, customers: DataFrame, out: str,
-                              policy: Policy = DEFAULT_POLICY, delay: str = "10 minutes",
+                              policy: Policy = DEFAULT_POLICY, delay: dt.timedelta = dt.timedelta(minutes=10),
                               files_per_trigger: int | None = None, available_now: bool = True):
-    """Emitted reminders are appended as Parquet to ``out``."""
-    people = customers.select("customer_id", external_id(F.col("phone"), policy).alias("ext"))
-    stream = change_stream(spark, changes_path, files_per_trigger).withWatermark("received_at", delay) \
-        .join(people, "customer_id", "inner")
-    emitted = stream.select("site_id", "ext", "received_at", *FIELDS).groupBy("booking_id").applyInPandasWithState(
-        make_reminder_step(policy), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    writer = emitted.writeStream.format("parquet").option("path", f"{out}/reminders") \
-        .option("checkpointLocation", f"{out}/_checkpoint").outputMode("append")
+    """Emitted reminders are appended under ``out/emitted``."""
+    stream = change_stream(spark, changes_path, files_per_trigger)
+    writer = stream.writeStream.foreachBatch(DueReminderSink(customers, out, policy, delay)) \
+        .option("checkpointLocation", f"{out}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def emitted_reminders(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/emitted").select(*EMITTED)

@@ -109,20 +109,29 @@ def test_admission_stream_never_redecides_after_restart(spark, odd):
     assert seats and max(seats.values()) <= 2
 
 
-def test_due_reminders_are_live_replay_reminders(spark, odd):
-    from slotwise.streaming.reminders import start_due_reminder_stream
+def test_due_reminders_match_the_clock(spark, odd):
+    import datetime as dt
+
+    from slotwise.streaming.reminders import emitted_reminders, start_due_reminder_stream
+
+    customers = read_table(spark, odd, "customers")
+    changes = read_table(spark, odd, "booking_changes")
+    replay = replay_notifications(changes, customers).where("kind like 'reminder%'").collect()
+    clock = changes.agg({"received_at": "max"}).collect()[0][0] - dt.timedelta(minutes=10)
+
+    out = tempfile.mkdtemp(prefix="reminders-")
+    run_available(start_due_reminder_stream(spark, f"{odd}/booking_changes.parquet", customers, out))
+    one = {r.dedupe_key: r.scheduled_for for r in emitted_reminders(spark, out).collect()}
+    live = {r.dedupe_key: r.scheduled_for for r in replay if r.status == "pending" and r.scheduled_for <= clock}
+    assert one == live and one
 
     parts = split_files(odd, "booking_changes", 2)
     src = feed(parts)
-    out = tempfile.mkdtemp(prefix="reminders-")
-    customers = read_table(spark, odd, "customers")
     add_files(src, parts)
-    run_available(start_due_reminder_stream(spark, src, customers, out, files_per_trigger=1))
-    emitted = spark.read.parquet(f"{out}/reminders").collect()
-    keys = [r.dedupe_key for r in emitted]
-    assert keys and len(keys) == len(set(keys))
-    live = {r.dedupe_key: r.scheduled_for for r in replay_notifications(
-        read_table(spark, odd, "booking_changes"), customers).where(
-        "kind like 'reminder%' and status = 'pending'").collect()}
-    assert all(r.dedupe_key in live and live[r.dedupe_key] == r.scheduled_for for r in emitted)
-    assert all(r.scheduled_for <= r.emitted_at for r in emitted)
+    out2 = tempfile.mkdtemp(prefix="reminders-")
+    run_available(start_due_reminder_stream(spark, src, customers, out2, files_per_trigger=1))
+    two = emitted_reminders(spark, out2).collect()
+    keys = [r.dedupe_key for r in two]
+    produced = {r.dedupe_key: r.scheduled_for for r in replay}
+    assert len(keys) == len(set(keys)) and set(one) <= set(keys)
+    assert all(r.dedupe_key in produced and r.scheduled_for <= r.emitted_at for r in two)
