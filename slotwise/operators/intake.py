@@ -334,7 +334,7 @@ def customer_booking_intake(parsed: DataFrame, customers: DataFrame, bookings: D
         ("malformed", malformed()),
         ("unknown_customer", F.col("token_customer").isNull()),
     ], customer=True)
-    decided = materialize(_decide_bookings(req, first_failure(rules, _no_failure()), policy))
+    decided = _decide_bookings(req, first_failure(rules, _no_failure()), policy)
     known = ~F.col("outcome").isin("malformed", "unknown_customer")
     outcomes = decided.select(
         "request_id", "site_id", "outcome",
@@ -377,7 +377,7 @@ def cancellation_intake(parsed: DataFrame, customers: DataFrame, bookings: DataF
         F.when(F.col("is_first") & (F.col("b_status") == "confirmed"), F.lit("cancelled")).otherwise(F.lit("unchanged")),
     )
     out = decided.join(eligible, "request_id", "left").withColumn("outcome", outcome)
-    outcomes = materialize(out.select("request_id", "site_id", "booking_id", "outcome",
+    outcomes = (out.select("request_id", "site_id", "booking_id", "outcome",
                           (F.col("outcome") == "cancelled").alias("changed"), "requested_at", "received_at"))
     done = outcomes.where(F.col("changed"))
     new_bookings = bookings.join(done.select("booking_id", F.lit(True).alias("__c")), "booking_id", "left") \
@@ -427,7 +427,7 @@ def reschedule_intake(parsed: DataFrame, customers: DataFrame, bookings: DataFra
         ("closure", F.col("closed")),
         ("blocked", F.col("blocked")),
     ], _no_failure())
-    req = materialize(req.withColumn("static_pre", static_pre).withColumn("static_post", static_post))
+    req = req.withColumn("static_pre", static_pre).withColumn("static_post", static_post)
     unfound = req.where(~found).select(
         "request_id", "site_id", "booking_id", F.coalesce("static_pre", F.lit("not_found")).alias("outcome"),
         F.lit(None).cast("int").alias("old_slot_min"), F.col("new_time_min").alias("new_slot_min"), "requested_at")
@@ -439,7 +439,7 @@ def reschedule_intake(parsed: DataFrame, customers: DataFrame, bookings: DataFra
         .groupBy("site_id", "b_date", "slot_min").agg(F.count(F.lit(1)).alias("occupied"))
     folded = located.groupBy("site_id", "b_date").cogroup(occ.groupBy("site_id", "b_date")) \
         .applyInPandas(fold_reschedule_day, RESCHEDULE_SCHEMA)
-    outcomes = materialize(folded.unionByName(unfound))
+    outcomes = folded.unionByName(unfound)
     moves = outcomes.where(F.col("outcome") == "moved")
     last_move = moves.groupBy("booking_id").agg(F.max_by("new_slot_min", F.struct(*ORDER)).alias("__slot"))
     new_bookings = bookings.join(last_move, "booking_id", "left").withColumn(
@@ -461,7 +461,7 @@ def registration_intake(parsed: DataFrame, customers: DataFrame, admin_grants: D
     """Register customers with a PIN by phone per site: new phones insert,
     staff-entered customers without a PIN are claimed, registered phones are
     refused.  The first valid request of a site and phone decides."""
-    checked = materialize(validate_registrations(parsed, policy))
+    checked = validate_registrations(parsed, policy)
     valid = first_per_key(checked.where(F.col("verdict") == "ok"), ["site_id", "phone_digits"])
     known = customers.where(F.col("phone").isNotNull()).groupBy(
         "site_id", F.col("phone").alias("phone_digits")).agg(F.min(F.struct("customer_id", "has_pin", "is_admin")).alias("k"))
@@ -483,7 +483,7 @@ def registration_intake(parsed: DataFrame, customers: DataFrame, admin_grants: D
         "request_id", "site_id", F.col("verdict").alias("outcome"), "phone_digits",
         F.lit(None).cast("string").alias("customer_id"), F.lit(False).alias("is_admin"),
         "first_clean", "last_clean", "requested_at")
-    outcomes = materialize(v.unionByName(rejected))
+    outcomes = v.unionByName(rejected)
     claims = outcomes.where(F.col("outcome") == "claimed").select(
         "customer_id", F.col("first_clean").alias("__fn"), F.col("last_clean").alias("__ln"))
     kept = customers.join(claims, "customer_id", "left").select(
@@ -549,7 +549,7 @@ def unavailability_decisions(parsed: DataFrame, customers: DataFrame, closures:
 def unavailability_intake(parsed: DataFrame, customers: DataFrame, closures: DataFrame,
                           time_blocks: DataFrame) -> dict[str, DataFrame]:
     """Apply closure, block and removal requests; existing bookings are left alone."""
-    d = materialize(unavailability_decisions(parsed, customers, closures, time_blocks))
+    d = unavailability_decisions(parsed, customers, closures, time_blocks)
     added_c = d.where((F.col("kind") == "closure") & (F.col("outcome") == "added")).select(
         F.col("new_item_id").alias("closure_id"), "site_id", "start_date", F.col("end_or_start").alias("end_date"),
         blank_to_null(F.col("reason")).alias("reason"), F.col("requested_at").alias("created_at"))

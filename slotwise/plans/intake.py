@@ -18,10 +18,11 @@ from slotwise.sources.requests import INGESTED_COLUMNS, ingest_requests
 from slotwise.sources.tables import read_table
 
 
-def _parsed(spark: SparkSession, root: str, *kinds: str) -> DataFrame:
-    """Typed requests of the given kinds, parsed once and written, since
-    every intake reads them from several branches."""
-    return materialize(ingest_requests(read_table(spark, root, "requests"), kinds or None), "requests")
+def _parsed(spark: SparkSession, root: str, *kinds: str, shared: bool = True) -> DataFrame:
+    """Typed requests of the given kinds.  ``shared`` parses them once into a
+    written stage, for intakes that read them from several branches."""
+    parsed = ingest_requests(read_table(spark, root, "requests"), kinds or None)
+    return materialize(parsed, "requests") if shared else parsed
 
 
 BOOKING_KINDS = ("staff_booking", "customer_booking")
@@ -50,31 +51,31 @@ def request_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def validate_registrations(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """First broken rule of each registration request; no PIN in the output."""
     pin_utc(spark)
-    return va.validate_registrations(_parsed(spark, root, "registration"), policy).drop("requested_at")
+    return va.validate_registrations(_parsed(spark, root, "registration", shared=False), policy).drop("requested_at")
 
 
 def price_requests(spark: SparkSession, root: str) -> DataFrame:
     """Price each booking request by exact service name, or bad_service."""
     pin_utc(spark)
-    return va.price_requests(_parsed(spark, root, *BOOKING_KINDS), read_table(spark, root, "services"))
+    return va.price_requests(_parsed(spark, root, *BOOKING_KINDS, shared=False), read_table(spark, root, "services"))
 
 
 def check_opening_hours(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Booking requests against open weekdays and the half-hour grid."""
     pin_utc(spark)
-    return va.check_opening_hours(_parsed(spark, root, *BOOKING_KINDS), policy)
+    return va.check_opening_hours(_parsed(spark, root, *BOOKING_KINDS, shared=False), policy)
 
 
 def validate_broadcasts(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Missing or over-long broadcast title and message."""
     pin_utc(spark)
-    return va.validate_broadcasts(_parsed(spark, root, "broadcast"), policy)
+    return va.validate_broadcasts(_parsed(spark, root, "broadcast", shared=False), policy)
 
 
 def authorize_requests(spark: SparkSession, root: str) -> DataFrame:
     """Staff requests split by whether their token is an admin's."""
     pin_utc(spark)
-    return it.authorize_requests(_parsed(spark, root, *it.STAFF_KINDS), read_table(spark, root, "customers"))
+    return it.authorize_requests(_parsed(spark, root, *it.STAFF_KINDS, shared=False), read_table(spark, root, "customers"))
 
 
 # ---------------------------------------------------------------- bookings
