@@ -149,3 +149,36 @@ def monthly_active_customers_approx(bookings: DataFrame, rsd: float = 0.01) -> D
     return bookings.groupBy("site_id", F.trunc("booking_date", "month").alias("month")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers")
     )
+
+
+def booking_source_mix(bookings: DataFrame) -> DataFrame:
+    """Confirmed bookings per site and month by how they were made: entered
+    by staff (salon) or by the customer, with the staff share."""
+    conf = bookings.where(F.col("status") == "confirmed")
+    agg = conf.groupBy("site_id", F.trunc("booking_date", "month").alias("month")).agg(
+        F.count_if(F.col("booking_source") == "salon").alias("salon"),
+        F.count_if(F.col("booking_source") == "customer").alias("customer"),
+        F.count(F.lit(1)).alias("confirmed"),
+    )
+    return agg.withColumn("salon_share", F.col("salon") / F.col("confirmed"))
+
+
+def cancellation_lead_time(changes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How long before the appointment bookings were cancelled, per site:
+    cancellations (distinct changes that turn a booking to cancelled), how
+    many came under 24 hours before the appointment or after it, and the
+    average lead in hours."""
+    from slotwise.functions.clock import local_instant
+
+    cancels = distinct_changes(changes).where(
+        (F.col("op") == "UPDATE") & (F.col("new_status") == "cancelled")
+        & ~F.col("old_status").eqNullSafe(F.col("new_status"))
+    )
+    lead = (F.unix_micros(local_instant(F.col("new_date"), F.col("new_slot_min"), policy.zone))
+            - F.unix_micros("changed_at")) / F.lit(3_600_000_000)
+    return cancels.withColumn("lead_h", lead).groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("cancellations"),
+        F.count_if(F.col("lead_h") < 24).alias("under_24h"),
+        F.count_if(F.col("lead_h") < 0).alias("after_start"),
+        F.avg("lead_h").alias("avg_lead_hours"),
+    )

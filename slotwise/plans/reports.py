@@ -65,3 +65,16 @@ def monthly_active_customers_approx(spark: SparkSession, root: str) -> DataFrame
     """Estimated distinct customers with a booking per site and month."""
     pin_utc(spark)
     return rp.monthly_active_customers_approx(read_table(spark, root, "bookings", ["site_id", "booking_date", "customer_id"]))
+
+
+def booking_source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Staff-entered versus self-service confirmed bookings per site and month."""
+    pin_utc(spark)
+    return rp.booking_source_mix(read_table(spark, root, "bookings", ["site_id", "booking_date", "status",
+                                                                      "booking_source"]))
+
+
+def cancellation_lead_time(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How long before their appointment bookings are cancelled, per site."""
+    pin_utc(spark)
+    return rp.cancellation_lead_time(read_table(spark, root, "booking_changes"), policy)
