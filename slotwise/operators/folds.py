@@ -1,6 +1,7 @@
 """Ordered per-group folds run inside Python workers on Arrow batches.
 
-This module imports nothing from Spark, so workers load it cheaply.
+The fold is built by a factory, so it travels to the workers by value and
+needs nothing but pandas there.
 """
 
 from __future__ import annotations
@@ -9,32 +10,38 @@ RESCHEDULE_SCHEMA = ("request_id BIGINT, site_id BIGINT, booking_id STRING, outc
                      "old_slot_min INT, new_slot_min INT, requested_at TIMESTAMP")
 
 
-def fold_reschedule_day(key, reqs, occ):
-    """Apply one day's move requests of one site in arrival order.  Seats
-    freed or taken by earlier moves change what later requests see."""
-    import pandas as pd
-
-    counts = {int(s): int(n) for s, n in zip(occ["slot_min"], occ["occupied"])}
-    current: dict[str, int] = {}
-    reqs = reqs.sort_values(["requested_at", "request_id"], kind="mergesort")
-    out = []
-    for r in reqs.itertuples(index=False):
-        cur = current.get(r.booking_id, int(r.b_slot))
-        new = None if pd.isna(r.new_time_min) else int(r.new_time_min)
-        if isinstance(r.static_pre, str):
-            outcome = r.static_pre
-        elif new == cur:
-            outcome = "unchanged"
-        elif isinstance(r.static_post, str):
-            outcome = r.static_post
-        elif counts.get(new, 0) >= 2:
-            outcome = "slot_full"
-        else:
-            outcome = "moved"
-            counts[cur] = counts.get(cur, 0) - 1
-            counts[new] = counts.get(new, 0) + 1
-            current[r.booking_id] = new
-        out.append((r.request_id, r.site_id, r.booking_id, outcome, cur, new, r.requested_at))
-    return pd.DataFrame(out, columns=["request_id", "site_id", "booking_id", "outcome", "old_slot_min",
-                                      "new_slot_min", "requested_at"]).astype(
-        {"old_slot_min": "Int32", "new_slot_min": "Int32"})
+def make_reschedule_fold(seats: int = 2):
+    """The per-day fold: apply one day's move requests of one site in
+    arrival order.  Seats freed or taken by earlier moves change what later
+    requests see.  Its whole body is local, so nothing of this package needs
+    to be importable on the workers."""
+
+    def fold(key, reqs, occ):
+        import pandas as pd
+
+        counts = {int(s): int(n) for s, n in zip(occ["slot_min"], occ["occupied"])}
+        current: dict[str, int] = {}
+        reqs = reqs.sort_values(["requested_at", "request_id"], kind="mergesort")
+        out = []
+        for r in reqs.itertuples(index=False):
+            cur = current.get(r.booking_id, int(r.b_slot))
+            new = None if pd.isna(r.new_time_min) else int(r.new_time_min)
+            if isinstance(r.static_pre, str):
+                outcome = r.static_pre
+            elif new == cur:
+                outcome = "unchanged"
+            elif isinstance(r.static_post, str):
+                outcome = r.static_post
+            elif counts.get(new, 0) >= seats:
+                outcome = "slot_full"
+            else:
+                outcome = "moved"
+                counts[cur] = counts.get(cur, 0) - 1
+                counts[new] = counts.get(new, 0) + 1
+                current[r.booking_id] = new
+            out.append((r.request_id, r.site_id, r.booking_id, outcome, cur, new, r.requested_at))
+        return pd.DataFrame(out, columns=["request_id", "site_id", "booking_id", "outcome", "old_slot_min",
+                                          "new_slot_min", "requested_at"]).astype(
+            {"old_slot_min": "Int32", "new_slot_min": "Int32"})
+
+    return fold

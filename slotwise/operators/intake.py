@@ -21,7 +21,7 @@ from slotwise.functions.clock import local_date
 from slotwise.functions.ids import placeholder_phone, stable_uuid
 from slotwise.functions.text import blank_to_null, digits_only, title_case, trim_white
 from slotwise.operators.availability import confirmed
-from slotwise.operators.folds import RESCHEDULE_SCHEMA, fold_reschedule_day
+from slotwise.operators.folds import RESCHEDULE_SCHEMA, make_reschedule_fold
 from slotwise.operators.grid import closure_days, hidden_grid_slots, on_grid, slot_starts
 from slotwise.operators.validation import (
     absent,
@@ -438,7 +438,7 @@ def reschedule_intake(parsed: DataFrame, customers: DataFrame, bookings: DataFra
         .join(days, ["site_id", "b_date"], "left_semi") \
         .groupBy("site_id", "b_date", "slot_min").agg(F.count(F.lit(1)).alias("occupied"))
     folded = located.groupBy("site_id", "b_date").cogroup(occ.groupBy("site_id", "b_date")) \
-        .applyInPandas(fold_reschedule_day, RESCHEDULE_SCHEMA)
+        .applyInPandas(make_reschedule_fold(policy.seats_per_slot), RESCHEDULE_SCHEMA)
     outcomes = folded.unionByName(unfound)
     moves = outcomes.where(F.col("outcome") == "moved")
     last_move = moves.groupBy("booking_id").agg(F.max_by("new_slot_min", F.struct(*ORDER)).alias("__slot"))
