@@ -1,9 +1,10 @@
 """Slot availability, booking-rule conflicts and slot statistics.
 
-The per-slot views are built as one union of tagged rows (grid, bookings,
-closed days, blocked slots) followed by one aggregation on
-(site_id, booking_date, slot_min): a single shuffle with map-side partial
-aggregation, instead of a chain of joins onto the generated grid.
+The per-slot views aggregate their facts (bookings, blocked slots, closed
+days) with map-side partial aggregation, fold them into one small slot map
+per site and day, and join that to the generated site-day rows before the
+22-fold explode: the grid is generated where it is used and never shuffled,
+and no join runs per slot.
 """
 
 from __future__ import annotations
@@ -38,16 +39,6 @@ def slot_occupancy(bookings: DataFrame) -> DataFrame:
     return confirmed(bookings).groupBy(*_KEY).agg(F.count(F.lit(1)).alias("occupied"))
 
 
-def _tagged(df: DataFrame, grid: int, occ: int, closed: int, blocked: int) -> DataFrame:
-    return df.select(
-        *_KEY,
-        F.lit(grid).cast("byte").alias("g"),
-        F.lit(occ).cast("int").alias("occ"),
-        F.lit(closed).cast("byte").alias("closed"),
-        F.lit(blocked).cast("byte").alias("blocked"),
-    )
-
-
 def slot_states(
     bookings: DataFrame,
     closures: DataFrame,
@@ -59,34 +50,44 @@ def slot_states(
 ) -> DataFrame:
     """Per site (of bookings), day in [start, end] and grid slot:
     ``occupied`` confirmed bookings at that exact minute, and whether a
-    closure covers the day or a block hides the slot."""
+    closure covers the day or a block hides the slot.
+
+    The facts (bookings, blocked slots, closed days) are aggregated first,
+    then folded into one small slot map per site and day; the site-day rows
+    are joined to those maps on their own partitioning and only then
+    exploded into the 22 slots, so the grid itself never crosses a shuffle."""
     in_range = F.col("booking_date").between(F.lit(start), F.lit(end))
-    grid = slot_grid(site_days(booking_sites(bookings), start, end, partitions), policy)
+    no_slot = F.lit(-1)
+
+    def tag(df, occ, blocked, closed):
+        return df.select("site_id", "booking_date", "slot_min", F.lit(occ).alias("occ"),
+                         F.lit(blocked).cast("byte").alias("blocked"), F.lit(closed).cast("byte").alias("closed"))
+
     occ = confirmed(bookings).where(in_range & on_grid(F.col("slot_min"), policy))
-    closed = closure_days(closures, start, end).select(
-        "site_id", F.col("day").alias("booking_date"), F.explode(slot_starts(policy)).alias("slot_min")
-    )
     blocked = (
         blocked_slots(time_blocks, policy)
         .withColumnRenamed("block_date", "booking_date")
         .where(in_range & on_grid(F.col("slot_min"), policy))
     )
-    rows = (
-        _tagged(grid, 1, 0, 0, 0)
-        .unionByName(_tagged(occ, 0, 1, 0, 0))
-        .unionByName(_tagged(closed, 0, 0, 1, 0))
-        .unionByName(_tagged(blocked, 0, 0, 0, 1))
+    closed = closure_days(closures, start, end).select(
+        "site_id", F.col("day").alias("booking_date"), no_slot.alias("slot_min"))
+    facts = tag(occ, 1, 0, 0).unionByName(tag(blocked, 0, 1, 0)).unionByName(tag(closed, 0, 0, 1))
+    per_slot = facts.groupBy(*_KEY).agg(
+        F.sum("occ").cast("bigint").alias("occ"), F.max("blocked").alias("blocked"), F.max("closed").alias("closed"))
+    per_day = per_slot.groupBy("site_id", "booking_date").agg(
+        (F.max("closed") > 0).alias("is_closure"),
+        F.map_from_entries(F.collect_list(F.when(
+            F.col("slot_min") >= 0, F.struct("slot_min", F.struct("occ", "blocked"))))).alias("slots"),
     )
-    return (
-        rows.groupBy(*_KEY)
-        .agg(
-            F.max("g").alias("g"),
-            F.sum("occ").cast("bigint").alias("occupied"),
-            (F.max("closed") > 0).alias("is_closure"),
-            (F.max("blocked") > 0).alias("is_blocked"),
-        )
-        .where(F.col("g") == 1)
-        .drop("g")
+    days = site_days(booking_sites(bookings), start, end, partitions)
+    joined = days.join(per_day, ["site_id", "booking_date"], "left")
+    cell = F.try_element_at("slots", F.col("slot_min"))
+    return joined.select("site_id", "booking_date", "is_closure", "slots",
+                         F.explode(slot_starts(policy)).alias("slot_min")).select(
+        *_KEY,
+        F.coalesce(cell.getField("occ"), F.lit(0).cast("bigint")).alias("occupied"),
+        F.coalesce(F.col("is_closure"), F.lit(False)).alias("is_closure"),
+        F.coalesce(cell.getField("blocked") > 0, F.lit(False)).alias("is_blocked"),
     )
 
 
