@@ -77,24 +77,31 @@ def daily_summary(bookings: DataFrame, customers: DataFrame, policy: Policy = DE
 def agenda_grid(bookings: DataFrame, customers: DataFrame, policy: Policy = DEFAULT_POLICY,
                 partitions: int | None = None) -> DataFrame:
     """Seats 1 and 2 of every grid slot of every site and day, filled by the
-    slot's agenda bookings in creation order; later bookings are not shown."""
-    seats = F.sequence(F.lit(1), F.lit(policy.seats_per_slot))
-    days = site_days(booking_sites(bookings), policy.range_start, policy.range_end, partitions)
-    grid = days.select("site_id", "booking_date", F.explode(slot_starts(policy)).alias("slot_min")) \
-        .select("*", F.explode(seats).alias("seat"))
+    slot's agenda bookings in creation order; later bookings are not shown.
+
+    Only the first two bookings of each slot are kept (a literal top-k per
+    slot), folded into one small (slot, seat) map per day and joined to the
+    site-day rows; the 44 seats of a day are exploded after the join.  Map
+    keys are slot * 1000 + seat, so up to 999 seats per slot."""
+    seats = policy.seats_per_slot
     w = Window.partitionBy("site_id", "booking_date", "slot_min").orderBy("created_at", "booking_id")
     seated = (
         _agenda_rows(bookings, customers)
         .where(on_grid(F.col("slot_min"), policy)
                & F.col("booking_date").between(F.lit(policy.range_start), F.lit(policy.range_end)))
         .withColumn("seat", F.row_number().over(w))
-        .where(F.col("seat") <= policy.seats_per_slot)
+        .where(F.col("seat") <= seats)
+    )
+    per_day = seated.groupBy("site_id", "booking_date").agg(F.map_from_entries(F.collect_list(F.struct(
+        (F.col("slot_min") * 1000 + F.col("seat")).alias("k"), F.col("booking_id")))).alias("taken"))
+    days = site_days(booking_sites(bookings), policy.range_start, policy.range_end, partitions)
+    return days.join(per_day, ["site_id", "booking_date"], "left").select(
+        "site_id", "booking_date", "taken", F.explode(slot_starts(policy)).alias("slot_min")
+    ).select("site_id", "booking_date", "slot_min", "taken",
+             F.explode(F.sequence(F.lit(1), F.lit(seats))).alias("seat")).select(
+        "site_id", "booking_date", "slot_min", "seat",
+        F.try_element_at("taken", F.col("slot_min") * 1000 + F.col("seat")).alias("booking_id"),
     )
-    key = ["site_id", "booking_date", "slot_min", "seat"]
-    rows = grid.select(*key, F.lit(1).cast("byte").alias("g"), F.lit(None).cast("string").alias("booking_id")) \
-        .unionByName(seated.select(*key, F.lit(0).cast("byte").alias("g"), "booking_id"))
-    return rows.groupBy(*key).agg(F.max("g").alias("g"), F.max("booking_id").alias("booking_id")) \
-        .where(F.col("g") == 1).drop("g")
 
 
 def next_client(bookings: DataFrame, customers: DataFrame, policy: Policy = DEFAULT_POLICY,
