@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.clock import iso_weekday, local_date
 from slotwise.operators.grid import (
     blocked_slots,
+    hidden_grid_slots,
     booking_sites,
     closure_days,
     on_grid,
@@ -47,6 +48,7 @@ def slot_states(
     end: dt.date,
     policy: Policy = DEFAULT_POLICY,
     partitions: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Per site (of bookings), day in [start, end] and grid slot:
     ``occupied`` confirmed bookings at that exact minute, and whether a
@@ -64,9 +66,9 @@ def slot_states(
                          F.lit(blocked).cast("byte").alias("blocked"), F.lit(closed).cast("byte").alias("closed"))
 
     occ = confirmed(bookings).where(in_range & on_grid(F.col("slot_min"), policy))
+    hidden = hidden_grid_slots(time_blocks, policy) if strict else blocked_slots(time_blocks, policy)
     blocked = (
-        blocked_slots(time_blocks, policy)
-        .withColumnRenamed("block_date", "booking_date")
+        hidden.withColumnRenamed("block_date", "booking_date")
         .where(in_range & on_grid(F.col("slot_min"), policy))
     )
     closed = closure_days(closures, start, end).select(
@@ -99,12 +101,18 @@ def slot_availability(
     start: dt.date | None = None,
     end: dt.date | None = None,
     partitions: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Occupancy, remaining seats and the first state that holds of
-    closed_weekday, closure, blocked, full and open, per site, day and slot."""
+    closed_weekday, closure, blocked, full and open, per site, day and slot.
+
+    By default a block hides the slot starts of the booking view (start,
+    start + 30, ... up to end - 30); ``strict`` uses the admission rule
+    instead (start <= slot < end), which also hides slots of blocks that
+    start off the half hour."""
     start = start or policy.range_start
     end = end or policy.range_end
-    states = slot_states(bookings, closures, time_blocks, start, end, policy, partitions)
+    states = slot_states(bookings, closures, time_blocks, start, end, policy, partitions, strict)
     seats = F.lit(policy.seats_per_slot)
     state = (
         F.when(iso_weekday(F.col("booking_date")).isin(*policy.closed_iso_weekdays), "closed_weekday")

@@ -105,8 +105,10 @@ def change_notices(classified: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
         *CANDIDATE_COLUMNS, "title", "message", "changed_at")
 
 
-def reminder_candidates(classified: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Reminders of creations and moves whose send time is still ahead."""
+def reminder_candidates(classified: DataFrame, policy: Policy = DEFAULT_POLICY, revive: bool = False) -> DataFrame:
+    """Reminders of creations and moves whose send time is still ahead.
+    ``revive`` adds the change number to the key, so a booking moved away
+    and back gets live reminders again instead of none."""
     rows = classified.where(F.col("change_type").isin("created", "moved") & F.col("ext").isNotNull())
     appointment = local_instant(F.col("new_date"), F.col("new_slot_min"), policy.zone)
     leads = F.array(*[
@@ -118,9 +120,10 @@ def reminder_candidates(classified: DataFrame, policy: Policy = DEFAULT_POLICY)
     out = exploded.withColumn("send_at", send).where(F.col("send_at") > F.col("changed_at"))
     titles = F.create_map(*[x for k, _, _ in policy.reminder_leads for x in (F.lit(k), _message(k, policy)[0])])
     texts = F.create_map(*[x for k, _, _ in policy.reminder_leads for x in (F.lit(k), _message(k, policy)[1])])
+    parts = [F.col("lead.prefix"), F.col("booking_id"), F.date_format("new_date", "yyyy-MM-dd"),
+             hhmmss(F.col("new_slot_min"))] + ([F.col("change_seq").cast("string")] if revive else [])
     return out.select(
-        F.concat_ws("-", F.col("lead.prefix"), F.col("booking_id"), F.date_format("new_date", "yyyy-MM-dd"),
-                    hhmmss(F.col("new_slot_min"))).alias("dedupe_key"),
+        F.concat_ws("-", *parts).alias("dedupe_key"),
         "site_id", F.col("lead.kind").alias("kind"), "booking_id", F.lit("customer").alias("recipient_type"),
         F.col("ext").alias("recipient_external_id"), F.col("send_at").alias("scheduled_for"), "change_seq",
         titles[F.col("lead.kind")].alias("title"), texts[F.col("lead.kind")].alias("message"), "changed_at",
@@ -133,9 +136,10 @@ def schedule_reminders(classified: DataFrame, policy: Policy = DEFAULT_POLICY) -
         *CANDIDATE_COLUMNS, "title", "message", "changed_at")
 
 
-def job_candidates(classified: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def job_candidates(classified: DataFrame, policy: Policy = DEFAULT_POLICY, revive: bool = False) -> DataFrame:
     """Notices and reminders of all changes, first writer per dedupe key."""
-    return _first_per_key(notice_candidates(classified, policy).unionByName(reminder_candidates(classified, policy)))
+    return _first_per_key(notice_candidates(classified, policy).unionByName(
+        reminder_candidates(classified, policy, revive)))
 
 
 def enqueue_jobs(jobs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -163,11 +167,12 @@ def superseding(jobs: DataFrame, classified: DataFrame, policy: Policy = DEFAULT
     )
 
 
-def replay_notifications(changes: DataFrame, customers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def replay_notifications(changes: DataFrame, customers: DataFrame, policy: Policy = DEFAULT_POLICY,
+                         revive: bool = False) -> DataFrame:
     """The outbox after the whole change log, as if each change had queued
     its notices and reminders when it happened."""
     classified = classify_changes(changes, customers, policy)
-    kept = job_candidates(classified, policy)
+    kept = job_candidates(classified, policy, revive)
     as_jobs = kept.select(
         F.col("dedupe_key").alias("job_id"), "booking_id", "kind", F.lit("pending").alias("status"),
         F.col("change_seq").alias("created_seq"), F.col("changed_at").alias("created_at"))

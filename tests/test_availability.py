@@ -18,3 +18,25 @@ def test_flagship_has_no_python_or_cartesian(spark, sf001):
     plan = jobs.slot_availability(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_strict_blocks_hide_admission_slots(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from slotwise.operators.availability import slot_availability
+    from slotwise.sources.tables import SCHEMAS
+
+    day = dt.date(2024, 3, 5)
+    bookings = spark.createDataFrame(
+        [("b", 1, "c", "Taglio", Decimal("17.00"), day, 540, "confirmed", "salon", None, dt.datetime(2024, 3, 1))],
+        SCHEMAS["bookings"])
+    blocks = spark.createDataFrame([("k", 1, day, 615, 675, None, dt.datetime(2024, 3, 1))], SCHEMAS["time_blocks"])
+    closures = spark.createDataFrame([], SCHEMAS["closures"])
+
+    def blocked(strict):
+        rows = slot_availability(bookings, closures, blocks, start=day, end=day, strict=strict).collect()
+        return sorted(r.slot_min for r in rows if r.state == "blocked")
+
+    assert blocked(False) == []
+    assert blocked(True) == [630, 660]

@@ -119,3 +119,14 @@ def test_retry_ladder_and_missing_recipient(spark):
 def test_due_limit_clamp():
     from slotwise.policy import DEFAULT_POLICY
     assert [DEFAULT_POLICY.clamp_limit(x) for x in (None, 0, 500)] == [50, 1, 100]
+
+
+def test_revive_gives_move_back_live_reminders(spark):
+    log = changes(spark, [
+        change(0, T0, "INSERT", None, (D, 600), None, "confirmed"),
+        change(1, T0 + dt.timedelta(hours=1), "UPDATE", (D, 600), (D, 660), "confirmed", "confirmed"),
+        change(2, T0 + dt.timedelta(hours=2), "UPDATE", (D, 660), (D, 600), "confirmed", "confirmed"),
+    ])
+    out = nt.replay_notifications(log, customers(spark), revive=True).collect()
+    live = [r for r in out if r.kind.startswith("reminder") and r.status == "pending"]
+    assert len(live) == 2 and all(r.created_seq == 2 for r in live)
