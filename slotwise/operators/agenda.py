@@ -17,6 +17,7 @@ from slotwise.functions.clock import (
     local_minute,
 )
 from slotwise.operators.grid import booking_sites, on_grid, site_days, slot_starts
+from slotwise.operators.sequence import rank_within
 from slotwise.policy import DEFAULT_POLICY, Policy
 
 
@@ -30,10 +31,9 @@ def day_agenda(bookings: DataFrame, customers: DataFrame, policy: Policy = DEFAU
     ranked within site and day by slot, creation time and id."""
     people = customers.select("customer_id", "first_name", "last_name", "phone")
     rows = bookings.where(F.col("status") == "confirmed").join(people, "customer_id", "inner")
-    w = Window.partitionBy("site_id", "booking_date").orderBy("slot_min", "created_at", "booking_id")
-    return rows.select(
-        "site_id", "booking_date",
-        F.row_number().over(w).alias("position"),
+    ranked = rank_within(rows, ["site_id", "booking_date"], ["slot_min", "created_at", "booking_id"])
+    return ranked.select(
+        "site_id", "booking_date", "position",
         "booking_id", "slot_min", "first_name", "last_name",
         shown_phone(F.col("phone"), policy).alias("phone"),
         "service", "price", "status", "booking_source",
@@ -139,9 +139,9 @@ def booking_receipts(bookings: DataFrame, customers: DataFrame, policy: Policy =
 def customer_bookings(bookings: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer's confirmed bookings by date, slot and id, past ones
     kept (the list a customer sees; inferred from the client's call)."""
-    w = Window.partitionBy("customer_id").orderBy("booking_date", "slot_min", "booking_id")
-    return _agenda_rows(bookings, customers).select(
-        "customer_id", F.row_number().over(w).alias("position"), "booking_id", "site_id",
+    ranked = rank_within(_agenda_rows(bookings, customers), ["customer_id"], ["booking_date", "slot_min", "booking_id"])
+    return ranked.select(
+        "customer_id", "position", "booking_id", "site_id",
         "booking_date", "slot_min", "service", "price",
     )
 
@@ -168,8 +168,8 @@ def unavailability_list(closures: DataFrame, time_blocks: DataFrame) -> DataFram
         F.col("block_date").alias("start_date"), F.col("block_date").alias("end_date"),
         "start_min", "end_min", "reason",
     ))
-    w = Window.partitionBy("site_id").orderBy("start_date", F.asc_nulls_first("start_min"), "item_type", "item_id")
-    return rows.select("site_id", F.row_number().over(w).alias("position"), "item_type", "item_id",
+    ranked = rank_within(rows, ["site_id"], ["start_date", F.asc_nulls_first("start_min"), "item_type", "item_id"])
+    return ranked.select("site_id", "position", "item_type", "item_id",
                        "start_date", "end_date", "start_min", "end_min", "reason")
 
 

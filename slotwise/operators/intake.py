@@ -36,6 +36,7 @@ from slotwise.operators.validation import (
     validate_registrations,
     with_prices,
 )
+from slotwise.operators.sequence import rank_within
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import materialize
 
@@ -205,8 +206,7 @@ def capacity_candidates(parsed: DataFrame, customers: DataFrame, facts: DataFram
         ("bad_phone", bad_phone(F.col("phone"), policy, allow_empty=True)),
     ], customer=False)
     passing = req.where(first_failure(rules, _no_failure()).isNull()).withColumnRenamed("booking_time_min", "slot_min")
-    w = Window.partitionBy("site_id", "booking_date", "slot_min").orderBy(*ORDER)
-    ranked = passing.withColumn("rank", F.row_number().over(w))
+    ranked = rank_within(passing, ["site_id", "booking_date", "slot_min"], ORDER, "rank")
     return ranked.select(
         "request_id", "site_id", "booking_date", "slot_min", "existing", "rank",
         F.when(F.col("existing") + F.col("rank") <= policy.seats_per_slot, "accepted").otherwise("slot_full").alias("verdict"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.clock import local_date
@@ -87,9 +87,9 @@ def change_log_dedupe(changes: DataFrame) -> DataFrame:
     per = changes.groupBy("booking_id", "change_seq").agg(
         *[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies")
     )
-    w = Window.partitionBy("booking_id")
-    gaps = (F.count(F.lit(1)).over(w) != F.max("change_seq").over(w) + 1) | (F.min("change_seq").over(w) != 0)
-    return per.select("booking_id", "change_seq", *cols, "copies", gaps.alias("missing_seq"))
+    span = per.groupBy("booking_id").agg(
+        ((F.count(F.lit(1)) != F.max("change_seq") + 1) | (F.min("change_seq") != 0)).alias("missing_seq"))
+    return per.join(span, "booking_id", "inner").select("booking_id", "change_seq", *cols, "copies", "missing_seq")
 
 
 def booking_state_reconcile(bookings: DataFrame, changes: DataFrame) -> DataFrame:

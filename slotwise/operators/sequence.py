@@ -37,3 +37,26 @@ def max_id(df: DataFrame, id_col: str = "job_id") -> int:
     """The largest id in use (one aggregated value), 0 for an empty table."""
     value = df.agg(F.max(id_col).alias("m")).collect()[0].m
     return 0 if value is None else int(value)
+
+
+def rank_within(df: DataFrame, group_cols: list[str], order: list, name: str = "position") -> DataFrame:
+    """``df`` with ``name`` = 1-based rank of each row within its group by
+    ``order`` (columns or sort expressions, unique within a group).
+
+    A plain window would sort a whole group in one task, so a group holding
+    a third of all rows would hold up the job.  Instead rows are range
+    partitioned by (group, order), so a large group spans many partitions;
+    each partition's share of a group is counted, and a row's rank is its
+    place in its partition plus the group's rows in earlier partitions.  The
+    window that adds those counts sees one row per group and partition."""
+    keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order]
+    parts = shuffle_partitions(df.sparkSession)
+    placed = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys) \
+        .withColumn("__pid", F.spark_partition_id()).withColumn("__pos", F.monotonically_increasing_id())
+    placed = materialize(placed, "rank")
+    counts = placed.groupBy(*group_cols, "__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
+    before = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    out = placed.join(offsets, [*group_cols, "__pid"], "inner")
+    return out.withColumn(name, (F.col("__before") + F.col("__pos") - F.col("__first") + 1).cast("int")) \
+        .drop("__pid", "__pos", "__n", "__first", "__before")
