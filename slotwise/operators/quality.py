@@ -84,3 +84,28 @@ def split_clean(df: DataFrame, table: str, violations: DataFrame) -> tuple[DataF
     clean = keyed.join(bad, keyed["__row_id"].eqNullSafe(bad["row_id"]), "left_anti").drop("__row_id")
     quarantined = keyed.join(bad, keyed["__row_id"].eqNullSafe(bad["row_id"]), "left_semi").drop("__row_id")
     return clean, quarantined
+
+
+# Column defaults of the source schema; columns added by later schema
+# versions are filled with these when an older snapshot lacks them.
+DEFAULTS = {
+    "customers": {"has_pin": "false", "is_admin": "false"},
+    "bookings": {"status": "'confirmed'", "booking_source": "'customer'"},
+    "notification_jobs": {"status": "'pending'", "attempts": "0", "created_seq": "-1"},
+}
+
+
+def with_defaults(df: DataFrame, table: str) -> DataFrame:
+    """The table in its declared schema: missing columns are added (with the
+    declared default, else null) and null values of defaulted columns take
+    the default.  Column order follows the declaration."""
+    from slotwise.sources.tables import SCHEMAS
+
+    defaults = DEFAULTS.get(table, {})
+    cols = []
+    for spec in SCHEMAS[table].split(", "):
+        name, kind = spec.split(" ", 1)
+        default = F.expr(defaults[name]).cast(kind) if name in defaults else F.lit(None).cast(kind)
+        value = F.col(name).cast(kind) if name in df.columns else default
+        cols.append((F.coalesce(value, default) if name in defaults else value).alias(name))
+    return df.select(*cols)

@@ -12,3 +12,18 @@ def test_active_customer_estimate_within_five_percent(spark, sf001):
     rows = est.join(exact, ["site_id", "month"], "full_outer").collect()
     assert rows and all(r.exact is not None and r.active_customers is not None for r in rows)
     assert all(abs(r.active_customers - r.exact) <= 0.05 * r.exact for r in rows)
+
+
+def test_older_snapshots_get_declared_defaults(spark):
+    import datetime as dt
+
+    from slotwise.operators.quality import with_defaults
+
+    # A made-up booking row from before the source and notes columns existed.
+    old = spark.createDataFrame([("b1", 1, "c1", "Taglio", 17.0, dt.date(2024, 3, 5), 600, None,
+                                  dt.datetime(2024, 3, 1))],
+                                "booking_id string, site_id long, customer_id string, service string, price double, "
+                                "booking_date date, slot_min int, status string, created_at timestamp")
+    row = with_defaults(old, "bookings").collect()[0]
+    assert row.booking_source == "customer" and row.status == "confirmed" and row.notes is None
+    assert str(row.price) == "17.00"
