@@ -22,7 +22,6 @@ from slotwise.operators.grid import (
     closure_days,
     on_grid,
     site_days,
-    slot_grid,
     slot_starts,
 )
 from slotwise.policy import DEFAULT_POLICY, Policy

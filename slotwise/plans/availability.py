@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotwise.operators import availability as av
 from slotwise.operators.grid import blocked_slots as _blocked_slots

@@ -5,9 +5,6 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-import pytest
-from pyspark.sql import functions as F
-
 from slotwise.operators import agenda, availability, contacts, intake, validation
 from slotwise.sources.requests import ingest_requests
 from slotwise.sources.tables import SCHEMAS

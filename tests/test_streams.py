@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from slotwise.operators.notifications import replay_notifications
 from slotwise.sources.tables import read_table
