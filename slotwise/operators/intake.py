@@ -266,11 +266,13 @@ def upsert_walk_ins(customers: DataFrame, accepted: DataFrame, policy: Policy =
 
 
 def staff_booking_intake(parsed: DataFrame, customers: DataFrame, bookings: DataFrame, closures: DataFrame,
-                         time_blocks: DataFrame, services: DataFrame, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
+                         time_blocks: DataFrame, services: DataFrame, policy: Policy = DEFAULT_POLICY,
+                         facts: DataFrame | None = None) -> dict[str, DataFrame]:
     """Admit staff booking requests.  Returns ``outcomes`` (one per request),
     ``customers`` and ``bookings`` (new snapshots) and ``changes`` (INSERT
-    rows of the accepted bookings).  Rejected requests change no table."""
-    facts = slot_facts(bookings, closures, time_blocks, policy)
+    rows of the accepted bookings).  Rejected requests change no table.
+    ``facts`` (from ``slot_facts``) may be passed when several intakes share it."""
+    facts = facts if facts is not None else slot_facts(bookings, closures, time_blocks, policy)
     decided = materialize(staff_booking_decisions(parsed, customers, facts, services, policy))
     accepted = decided.where(F.col("outcome") == "accepted")
     merged, new_customers = upsert_walk_ins(customers, accepted, policy)
@@ -321,11 +323,11 @@ def insert_changes(new_rows: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def customer_booking_intake(parsed: DataFrame, customers: DataFrame, bookings: DataFrame, closures: DataFrame,
                             time_blocks: DataFrame, services: DataFrame,
-                            policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
+                            policy: Policy = DEFAULT_POLICY, facts: DataFrame | None = None) -> dict[str, DataFrame]:
     """Admit self-service bookings of customers identified by their token
     (the booking call of the client; its server body is not published, so
     the rules follow the client and the staff path)."""
-    facts = slot_facts(bookings, closures, time_blocks, policy)
+    facts = facts if facts is not None else slot_facts(bookings, closures, time_blocks, policy)
     req = parsed.where(F.col("kind") == "customer_booking")
     req = with_token_customer(req, customers)
     req = with_prices(req, services)

@@ -227,19 +227,20 @@ def request_reject_breakdown(spark: SparkSession, root: str, policy: Policy = DE
     customers, bookings, closures, blocks, services, grants, results = _t(
         spark, root, "customers", "bookings", "closures", "time_blocks", "services", "admin_grants",
         "broadcast_results")
-    kinds = parsed.select("request_id", "kind")
+    facts = materialize(it.slot_facts(bookings, closures, blocks, policy), "facts")
     parts = [
-        it.staff_booking_intake(parsed, customers, bookings, closures, blocks, services, policy)["outcomes"],
-        it.customer_booking_intake(parsed, customers, bookings, closures, blocks, services, policy)["outcomes"],
-        it.reschedule_intake(parsed, customers, bookings, closures, blocks, policy)["outcomes"],
-        it.cancellation_intake(parsed, customers, bookings, policy)["outcomes"],
-        it.registration_intake(parsed, customers, grants, policy)["outcomes"],
-        it.unavailability_intake(parsed, customers, closures, blocks)["outcomes"],
-        it.broadcast_intake(parsed, customers, results, policy)["outcomes"],
+        ("staff_booking", it.staff_booking_intake(parsed, customers, bookings, closures, blocks, services, policy,
+                                                  facts)["outcomes"]),
+        ("customer_booking", it.customer_booking_intake(parsed, customers, bookings, closures, blocks, services,
+                                                        policy, facts)["outcomes"]),
+        ("reschedule", it.reschedule_intake(parsed, customers, bookings, closures, blocks, policy)["outcomes"]),
+        ("cancel", it.cancellation_intake(parsed, customers, bookings, policy)["outcomes"]),
+        ("registration", it.registration_intake(parsed, customers, grants, policy)["outcomes"]),
+        (None, it.unavailability_intake(parsed, customers, closures, blocks)["outcomes"]),
+        ("broadcast", it.broadcast_intake(parsed, customers, results, policy)["outcomes"]),
     ]
     rows = None
-    for p in parts:
-        p = p.select("request_id", "site_id", "outcome")
+    for kind, p in parts:
+        p = p.select("site_id", F.lit(kind).alias("kind") if kind else F.col("kind"), "outcome")
         rows = p if rows is None else rows.unionByName(p)
-    return rows.join(kinds, "request_id", "inner").groupBy("site_id", "kind", "outcome") \
-        .agg(F.count(F.lit(1)).alias("requests"))
+    return rows.groupBy("site_id", "kind", "outcome").agg(F.count(F.lit(1)).alias("requests"))

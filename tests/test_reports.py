@@ -27,3 +27,23 @@ def test_older_snapshots_get_declared_defaults(spark):
     row = with_defaults(old, "bookings").collect()[0]
     assert row.booking_source == "customer" and row.status == "confirmed" and row.notes is None
     assert str(row.price) == "17.00"
+
+
+def test_reject_breakdown_counts_every_request_once(spark, odd):
+    from collections import Counter
+
+    from slotwise.plans import intake
+
+    got = {(r.site_id, r.kind, r.outcome): r.requests for r in intake.request_reject_breakdown(spark, odd).collect()}
+    expected = Counter()
+    singles = [("staff_booking", intake.staff_booking_intake), ("customer_booking", intake.customer_booking_intake),
+               ("reschedule", intake.reschedule_intake), ("cancel", intake.cancellation_intake),
+               ("registration", intake.registration_intake), ("broadcast", intake.broadcast_intake)]
+    for kind, job in singles:
+        for r in job(spark, odd).collect():
+            expected[(r.site_id, kind, r.outcome)] += 1
+    for r in intake.unavailability_intake(spark, odd).collect():
+        expected[(r.site_id, r.kind, r.outcome)] += 1
+    assert got == dict(expected)
+    distinct = read_table(spark, odd, "requests").select("request_id").distinct().count()
+    assert sum(got.values()) == distinct
