@@ -138,7 +138,7 @@ def booking_receipts(bookings: DataFrame, customers: DataFrame, policy: Policy =
 
 def customer_bookings(bookings: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer's confirmed bookings by date, slot and id, past ones
-    kept (the list a customer sees; inferred from the client's call)."""
+    kept (the list a customer sees)."""
     ranked = rank_within(_agenda_rows(bookings, customers), ["customer_id"], ["booking_date", "slot_min", "booking_id"])
     return ranked.select(
         "customer_id", "position", "booking_id", "site_id",

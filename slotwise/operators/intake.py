@@ -324,9 +324,9 @@ def insert_changes(new_rows: DataFrame, outcomes: DataFrame) -> DataFrame:
 def customer_booking_intake(parsed: DataFrame, customers: DataFrame, bookings: DataFrame, closures: DataFrame,
                             time_blocks: DataFrame, services: DataFrame,
                             policy: Policy = DEFAULT_POLICY, facts: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Admit self-service bookings of customers identified by their token
-    (the booking call of the client; its server body is not published, so
-    the rules follow the client and the staff path)."""
+    """Admit self-service bookings of customers identified by their token:
+    unknown_customer and past_date, then the staff rules from the service
+    check on, with the capacity rank taken within this batch."""
     facts = facts if facts is not None else slot_facts(bookings, closures, time_blocks, policy)
     req = parsed.where(F.col("kind") == "customer_booking")
     req = with_token_customer(req, customers)
@@ -398,9 +398,9 @@ def cancellation_intake(parsed: DataFrame, customers: DataFrame, bookings: DataF
 
 def reschedule_intake(parsed: DataFrame, customers: DataFrame, bookings: DataFrame, closures: DataFrame,
                       time_blocks: DataFrame, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
-    """Customers move their own confirmed booking within its day (the move
-    call of the client; its server body is not published, so the rules
-    follow the client's options and the booking-rule trigger).
+    """Customers move their own confirmed booking within its day, subject to
+    ownership, the half-hour grid, closed weekdays, closures, blocks and the
+    seats left once earlier moves are applied.
 
     Requests are folded in arrival order per site and day with
     ``cogroup.applyInPandas``: moves never leave their day, so days are

@@ -1,12 +1,11 @@
 """From booking changes to a deduplicated outbox of notices and reminders.
 
-The trigger of the original app queued notices row by row.  Here the whole
-change log is replayed as a set: classify every change, derive its
+Notices are defined per change, as a database trigger would queue them row
+by row.  Here the whole change log is replayed as a set: classify every change, derive its
 candidate jobs, keep the first candidate of each dedupe key (by change
 time, then change number), then cancel reminders that a later move or
-cancellation superseded.  Keeping the first writer per key reproduces the
-trigger's behaviour, including a booking moved away and back getting no new
-reminder.
+cancellation superseded.  Keeping the first writer per key gives the row-by-row
+result, including a booking moved away and back getting no new reminder.
 """
 
 from __future__ import annotations

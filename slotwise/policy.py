@@ -1,7 +1,8 @@
 """Business rules of a booking site, gathered in one frozen object.
 
-Every operator takes a ``Policy``; the defaults are the rules of the
-original single-shop booking app, so a constant ``site_id`` reproduces it.
+Every operator takes a ``Policy``.  The defaults describe one shop: 22
+half-hour slots from 09:00, two seats each, open Tuesday to Saturday in
+Europe/Rome.  Every table carries ``site_id``, so many shops share a run.
 """
 
 from __future__ import annotations
