@@ -146,6 +146,7 @@ def test_own_seat_and_next_client(spark):
 
 
 def test_malformed_bodies_never_fail(spark):
+    # Deliberately broken bodies, made up for the test.
     bodies = [None, "", "[1, 2]", '{"p_booking_date": "2024-02-30"', '{"p_booking_date": "2024-02-30", "p_booking_time": 900}']
     got = requests(spark, "staff_booking", bodies).orderBy("request_id").collect()
     assert [r.parse_status for r in got] == ["malformed"] * 4 + ["ok"]
