@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import fingerprints, language, near_duplicates, pieces, quality, toxicity
+from slotwise.llm import decontamination, fingerprints, language, near_duplicates, pieces, pseudonyms, quality, repeats, secrets, toxicity
 from slotwise.llm.training import is_held_out
 
 
@@ -59,3 +59,37 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds secrets: counts of the known forms, a digest
+    of their places, and all places as ``kind:start:end``."""
+    found = secrets.find_secrets(table(spark, root, "documents"))
+    named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.element_at(F.array(*map(F.lit, secrets.KINDS)), s["kind"] + 1), s["start"].cast("string"), s["stop"].cast("string"))), ",")
+    return found.select(
+        "doc_id", *[F.size(F.filter("spans", lambda s: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(secrets.KINDS[:3])],
+        F.sha2(named(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"), named(F.col("spans")).alias("spans"))
+
+
+def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's text with personal data replaced, and counts by kind.
+    Set ``spark.slotwise.pseudonymKey`` to a secret of your own."""
+    key = spark.conf.get("spark.slotwise.pseudonymKey", "slotwise")
+    found = pseudonyms.pseudonymize(table(spark, root, "documents"), key)
+    return found.select("doc_id", "text", *[F.col("found")[k].cast("long").alias(f"n_{k}") for k in pseudonyms.KINDS])
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how much of each."""
+    found = decontamination.contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+                        F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of each document without passages of 50 bytes or more that
+    earlier documents have."""
+    found = repeats.remove_repeats(table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

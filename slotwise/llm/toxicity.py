@@ -123,8 +123,7 @@ def learn_lexicon(sample: DataFrame, size: int = 3000, least: int = 6, odds: flo
     heaviest, with their log odds."""
     words = F.array_distinct(F.filter(F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\s]", ""), r"\s+"),
                                       lambda w: F.length(w) > 2))
-    stems = [F.transform(F.filter(F.col("words"), lambda w, k=k: F.length(w) >= k),
-                         lambda w, k=k: F.concat(F.substring(w, 1, k), F.lit("…"))) for k in STEMS]
+    stems = [F.transform(F.filter("words", lambda w: F.length(w) >= k), lambda w: F.concat(F.substring(w, 1, k), F.lit("…"))) for k in STEMS]
     terms = (sample.select("label", words.alias("words"))
              .select("label", F.explode(F.array_distinct(F.concat("words", *stems))).alias("term"))
              .groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
