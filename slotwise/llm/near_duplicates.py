@@ -96,20 +96,21 @@ def least_matches(compared: int, threshold: float) -> int:
     return int(np.argmax(chance[:, s >= threshold].sum(axis=1) >= MISS * chance.sum(axis=1)))
 
 
-def verify(signatures: np.ndarray, sets: list[np.ndarray], left: int, threshold: float) -> list[tuple[int, int]]:
+def verify(signatures: np.ndarray, sets: list[np.ndarray], left: int, threshold: float, least: list[int]) -> list[tuple[int, int]]:
     """A spanning forest of the links between the first ``left`` nodes and the
-    others, or among all of them if ``left`` is their number."""
+    others, or among all of them if ``left`` is their number.  ``least`` tells
+    how many equal values a pair needs after each batch."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
     one, two = np.triu_indices(n, 1) if left == n else (a.ravel() for a in np.meshgrid(np.arange(left), np.arange(left, n), indexing="ij"))
     fits = np.minimum(sizes[one], sizes[two]) >= threshold * np.maximum(sizes[one], sizes[two]) - 1e-9
     one, two = one[fits], two[fits]
     matches = np.zeros(len(one), np.int32)
-    for k in range(0, signatures.shape[1], BATCH):
+    for k, needed in zip(range(0, signatures.shape[1], BATCH), least):
         for at in range(0, len(one), 100_000):
             part = slice(at, at + 100_000)
             matches[part] += (signatures[one[part], k:k + BATCH] == signatures[two[part], k:k + BATCH]).sum(axis=1, dtype=np.int32)
-        alive = matches >= least_matches(min(k + BATCH, signatures.shape[1]), threshold)
+        alive = matches >= needed
         one, two, matches = one[alive], two[alive], matches[alive]
     group, links = np.arange(n), []
     for i in np.argsort(-matches, kind="stable"):  # the likeliest first: they make most of the others needless
@@ -142,12 +143,14 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, size: int, threshold: flo
     dealt = texts.select("root", "set_key", "signature", "text", "block", other).select(
         "root", "set_key", "signature", "text", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
+    least = [least_matches(k, threshold) for k in range(BATCH, BANDS * ROWS + 1, BATCH)]
+
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("set_key").sort_values(["block", "set_key"])
         left = int((group["block"] == group["low"]).sum())
         signatures = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(len(group), -1)
         sets, keys = [shingle_set(t, size) for t in group["text"]], group["set_key"].to_numpy()
-        found = verify(signatures, sets, left, threshold)
+        found = verify(signatures, sets, left, threshold, least)
         return pd.DataFrame([(keys[a], keys[b]) for a, b in found], columns=["a", "b"])
 
     return dealt.groupBy("root", "low", "high").applyInPandas(compare, "a binary, b binary")
