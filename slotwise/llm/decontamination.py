@@ -42,7 +42,12 @@ def around(words: str, at: Column, reach: int) -> Column:
     return F.transform(F.sequence(F.lit(-reach), F.lit(reach)), lambda d: F.when(at + d >= 0, F.get(words, (at + d).cast("int"))))
 
 
-def rarest_terms(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
+def tokenized(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text_key, words)``, written once and read by every later step."""
+    return materialize(docs.select("doc_id", F.md5("text").alias("text_key"), words_of(F.col("text")).alias("words")), "tokens")
+
+
+def rarest_terms(items: DataFrame, tokens: DataFrame, window: int) -> DataFrame:
     """``(term, item_id, least, item_around)``: for each window of each item
     its rarest term in the corpus.  Windows with a term that the corpus lacks
     can't occur and are left out.  ``least`` words must agree in a row."""
@@ -50,7 +55,7 @@ def rarest_terms(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
     words = words.withColumn("item", F.xxhash64("item_id", "words"))
     places = materialize(words.dropDuplicates(["item"]).select("item", "item_id", "words", F.posexplode("words").alias("at", "term")), "benchmark-terms")
     terms = sent_if_small(materialize(places.select("term").distinct(), "benchmark-vocabulary"))
-    counts = (docs.select(F.explode(words_of(F.col("text"))).alias("term")).join(terms, "term").groupBy("term").count())
+    counts = (tokens.select(F.explode("words").alias("term")).join(terms, "term").groupBy("term").count())
     counted = places.join(counts, "term", "left").select("*", F.struct(F.coalesce("count", F.lit(0)).alias("count"), F.col("at").alias("at")).alias("rank"))
     ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, window - 1)
     least = F.least(F.lit(window), F.size("words"))
@@ -60,19 +65,18 @@ def rarest_terms(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
             .select(F.get("words", F.col("at")).alias("term"), "item_id", "least", around("words", F.col("at"), window - 1).alias("item_around")))
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 13, near_share: float = 0.7) -> DataFrame:
+def benchmark_matches(tokens: DataFrame, items: DataFrame, window: int = 13, near_share: float = 0.7) -> DataFrame:
     """``(text_key, item_id, exact, first, last)``, a row for each aligned
     posting: words ``first`` to ``last`` of the text with that md5 are an exact
     phrase of at least ``window`` words of the item (all of it, if it is
     shorter), or, where ``exact`` is false, hold at least ``near_share`` of a
     window's terms close to its rarest one.  Items without words match nothing."""
-    keys = sent_if_small(materialize(rarest_terms(items, docs, window), "rarest-terms"))
+    keys = sent_if_small(materialize(rarest_terms(items, tokens, window), "rarest-terms"))
     reach = window - 1
     agree = F.array_join(F.zip_with("around", "item_around", lambda a, b: F.when(a == b, "1").otherwise("0")), "")
     close = F.size(F.array_intersect(F.array_compact("around"), F.array_compact("item_around")))
     postings = materialize(
-        docs.select(F.md5("text").alias("text_key"), words_of(F.col("text")).alias("words"))
-        .select("text_key", "words", F.posexplode("words").alias("at", "term")).join(keys, "term")
+        tokens.select("text_key", "words", F.posexplode("words").alias("at", "term")).join(keys, "term")
         .select("text_key", "term", "item_id", "least", "at", "item_around", around("words", F.col("at"), reach).alias("around"))
         .select("text_key", "term", "item_id", "least", "at", agree.alias("agree"), close.alias("close"),
                 F.size(F.array_distinct(F.array_compact("item_around"))).alias("terms")), "postings")
@@ -92,13 +96,14 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, least_sha
     ``items`` are the ids of their items, ``near_items`` those with proximity
     matches only.  A document is contaminated if at least ``least_share`` of its
     words are hit.  Null and empty texts have no words and aren't."""
-    found = benchmark_matches(docs, items, window)
+    tokens = tokenized(docs)
+    found = benchmark_matches(tokens, items, window)
     ids = lambda exact: F.array_compact(F.collect_set(F.when(F.col("exact") == exact, F.coalesce(F.col("item_id").cast("string"), F.lit("")))))
     by_text = found.groupBy("text_key").agg(
         F.collect_set(F.when(F.col("exact"), F.sequence("first", "last"))).alias("runs"), ids(True).alias("items"), ids(False).alias("near"))
     by_text = by_text.select("text_key", F.size(F.array_distinct(F.flatten("runs"))).cast("long").alias("n_hit"), F.array_sort("items").alias("items"),
                              F.array_sort(F.array_except("near", "items")).alias("near_items"))
-    words = docs.select("doc_id", F.md5("text").alias("text_key"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    words = tokens.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
     return (words.join(by_text, "text_key", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", none).alias("items"),
