@@ -110,9 +110,10 @@ def push_payloads(resolved: DataFrame, app_id: str, site_url: str, policy: Polic
 
 def winning_results(jobs: DataFrame, results: DataFrame) -> DataFrame:
     """One result per processing job: repeated rows count once; among
-    distinct results the greatest run_id wins, then ok true."""
+    distinct results the greatest run_id wins, then ok true, then the
+    greatest provider id and error text."""
     best = results.groupBy("job_id").agg(
-        F.max_by(F.struct("run_id", "ok", "provider_message_id", "error"), F.struct("run_id", "ok")).alias("r")
+        F.max(F.struct("run_id", "ok", "provider_message_id", "error")).alias("r")
     ).select("job_id", "r.*")
     processing = jobs.where(F.col("status") == "processing").select("job_id")
     return best.join(processing, "job_id", "left_semi")

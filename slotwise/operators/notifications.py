@@ -158,11 +158,12 @@ def superseding(jobs: DataFrame, classified: DataFrame, policy: Policy = DEFAULT
         F.col("changed_at").alias("c_at"), "change_type")
     hits = waiting.join(later, (F.col("booking_id") == F.col("c_booking")) & (F.col("c_seq") > F.col("created_seq"))
                         & (F.col("c_at") > F.col("job_created_at")), "inner")
-    first = hits.groupBy("job_id", "booking_id").agg(F.min_by("change_type", "c_seq").alias("by"))
+    first = hits.groupBy("job_id", "booking_id").agg(F.min_by("change_type", "c_seq").alias("by"),
+                                                     F.min("c_at").alias("superseded_at"))
     return first.select(
         "job_id", "booking_id", F.lit("cancelled").alias("status"),
         F.when(F.col("by") == "moved", F.lit(policy.superseded_by_move))
-        .otherwise(F.lit(policy.superseded_by_cancel)).alias("last_error"),
+        .otherwise(F.lit(policy.superseded_by_cancel)).alias("last_error"), "superseded_at",
     )
 
 
@@ -176,11 +177,12 @@ def replay_notifications(changes: DataFrame, customers: DataFrame, policy: Polic
         F.col("dedupe_key").alias("job_id"), "booking_id", "kind", F.lit("pending").alias("status"),
         F.col("change_seq").alias("created_seq"), F.col("changed_at").alias("created_at"))
     cancelled = superseding(as_jobs, classified, policy).select(
-        F.col("job_id").alias("dedupe_key"), F.col("status").alias("__status"), F.col("last_error").alias("__err"))
+        F.col("job_id").alias("dedupe_key"), F.col("status").alias("__status"), F.col("last_error").alias("__err"),
+        "superseded_at")
     return kept.join(cancelled, "dedupe_key", "left").select(
         "dedupe_key", "site_id", "kind", "booking_id", "recipient_type", "recipient_external_id", "scheduled_for",
         F.coalesce("__status", F.lit("pending")).alias("status"), F.col("__err").alias("last_error"),
-        F.col("change_seq").alias("created_seq"), "title", "message", "changed_at",
+        F.col("change_seq").alias("created_seq"), "title", "message", "changed_at", "superseded_at",
     )
 
 

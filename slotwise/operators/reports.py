@@ -143,11 +143,12 @@ def no_admin_sites(customers: DataFrame, jobs: DataFrame, policy: Policy = DEFAU
     )
 
 
-def monthly_active_customers_approx(bookings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per site and month (HyperLogLog++; the
-    default relative error of 1% keeps estimates well inside 5%)."""
+def monthly_active_customers_approx(bookings: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Estimated distinct customers per site and month (a
+    HyperLogLog sketch, which counts small groups exactly and stays well
+    inside 5% on large ones)."""
     return bookings.groupBy("site_id", F.trunc("booking_date", "month").alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_registers)).cast("double").alias("active_customers")
     )
 
 

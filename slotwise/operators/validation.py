@@ -65,10 +65,9 @@ def bad_time(minute: Column, key: str, policy: Policy = DEFAULT_POLICY) -> Colum
 
 
 def with_prices(df: DataFrame, services: DataFrame, service_col: str = "service") -> DataFrame:
-    """Attach ``list_price`` by exact, case-sensitive service name.  The
-    price list is a fixed, tiny table, so it is broadcast."""
+    """Attach ``list_price`` by exact, case-sensitive service name."""
     prices = services.select(F.col("service").alias("__svc"), F.col("price").alias("list_price"))
-    return df.join(F.broadcast(prices), F.col(service_col) == F.col("__svc"), "left").drop("__svc")
+    return df.join(prices, F.col(service_col) == F.col("__svc"), "left").drop("__svc")
 
 
 def check_opening_hours(parsed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -95,8 +94,19 @@ def price_requests(parsed: DataFrame, services: DataFrame) -> DataFrame:
     )
 
 
+def with_pin_problem(parsed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Replaces the PIN and its confirmation by what is wrong with them
+    (``bad_pin``, ``pin_mismatch`` or null), so that nothing written later
+    holds a PIN."""
+    problem = (F.when(bad_pin(F.col("pin"), policy), "bad_pin")
+               .when(~F.col("pin_confirm").eqNullSafe(F.col("pin")), "pin_mismatch"))
+    return parsed.withColumn("pin_problem", problem).drop("pin", "pin_confirm")
+
+
 def validate_registrations(parsed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """First broken rule of each registration; the PIN never leaves."""
+    if "pin_problem" not in parsed.columns:
+        parsed = with_pin_problem(parsed, policy)
     rows = parsed.where(F.col("kind") == "registration")
     verdict = first_failure(
         [
@@ -104,8 +114,8 @@ def validate_registrations(parsed: DataFrame, policy: Policy = DEFAULT_POLICY) -
             ("bad_phone", bad_phone(F.col("phone"), policy)),
             ("bad_first_name", short_name(F.col("first_name"), policy)),
             ("bad_last_name", short_name(F.col("last_name"), policy)),
-            ("bad_pin", bad_pin(F.col("pin"), policy)),
-            ("pin_mismatch", ~F.col("pin_confirm").eqNullSafe(F.col("pin"))),
+            ("bad_pin", F.col("pin_problem").eqNullSafe("bad_pin")),
+            ("pin_mismatch", F.col("pin_problem").eqNullSafe("pin_mismatch")),
         ],
         "ok",
     )

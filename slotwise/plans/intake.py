@@ -20,9 +20,10 @@ from slotwise.sources.tables import read_table
 
 def _parsed(spark: SparkSession, root: str, *kinds: str, shared: bool = True) -> DataFrame:
     """Typed requests of the given kinds.  ``shared`` parses them once into a
-    written stage, for intakes that read them from several branches."""
+    written stage, for intakes that read them from several branches; PINs are
+    checked and dropped before."""
     parsed = ingest_requests(read_table(spark, root, "requests"), kinds or None)
-    return materialize(parsed, "requests") if shared else parsed
+    return materialize(va.with_pin_problem(parsed), "requests") if shared else parsed
 
 
 BOOKING_KINDS = ("staff_booking", "customer_booking")

@@ -42,7 +42,8 @@ def schedule_reminders(spark: SparkSession, root: str, policy: Policy = DEFAULT_
 def supersede_reminders(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Waiting reminders cancelled by a later move or cancellation."""
     pin_utc(spark)
-    return nt.superseding(read_table(spark, root, "notification_jobs"), _classified(spark, root, policy), policy)
+    return nt.superseding(read_table(spark, root, "notification_jobs"), _classified(spark, root, policy),
+                          policy).drop("superseded_at")
 
 
 def enqueue_jobs(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

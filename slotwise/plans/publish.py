@@ -21,6 +21,7 @@ from slotwise.operators.sequence import assign_ids, max_id
 from slotwise.plans import intake as ip
 from slotwise.plans import outbox as op
 from slotwise.policy import DEFAULT_POLICY, Policy
+from slotwise.session import materialize
 from slotwise.sources.sinks import publish_version, write_payload_folder
 from slotwise.sources.tables import SCHEMAS, read_table
 
@@ -48,9 +49,9 @@ def _queue_for_changes(spark: SparkSession, root: str, new_changes: DataFrame, c
     jobs = read_table(spark, root, "notification_jobs")
     classified = nt.classify_changes(new_changes, customers, policy)
     candidates = nt.job_candidates(classified, policy)
-    added = _as_jobs(candidates, jobs)
-    cancelled = nt.superseding(jobs, classified, policy)
-    return dp.replace_rows(jobs, cancelled).unionByName(added.select(*JOB_COLUMNS))
+    added = materialize(_as_jobs(candidates, jobs).select(*JOB_COLUMNS), "queued-jobs")
+    queued = jobs.unionByName(added)  # a later change of the same batch supersedes reminders of an earlier one
+    return dp.replace_rows(queued, nt.superseding(queued, classified, policy).drop("superseded_at"))
 
 
 def publish_staff_bookings(spark: SparkSession, root: str, out: str, version: int,

@@ -40,12 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Compute ``df`` once, write it as Parquet to a new folder under the
-    shared checkpoint root and read it back, cutting its lineage for a table
+    shared checkpoint root (until the session ends) and read it back, cutting its lineage for a table
     that several later branches read.  A lost executor only loses work that
     the written table already holds."""
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
+    # the folder was made here; it goes when the session's file system closes
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -91,7 +91,11 @@ def parse_bodies(requests: DataFrame, kinds: tuple[str, ...] | None = None) -> D
     plain = "kind IN (" + ", ".join(f"'{k}'" for k in UNPREFIXED_KINDS) + ")"
     base = ["request_id", "site_id", "kind", "requested_at", "received_at"]
 
-    parsed = requests.selectExpr(*base, "try_parse_json(body) AS __v").selectExpr(
+    # The parser ignores text after a value.  So each body is followed by its own
+    # hash in an array: only if it is one JSON value by itself is the hash second.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last of repeated keys counts
+    parsed = requests.selectExpr(*base, "xxhash64(body) AS __h", "try_parse_json(concat('[', body, ',', xxhash64(body), ']')) AS __a").selectExpr(
+        *base, "CASE WHEN try_variant_get(__a, '$[1]', 'bigint') = __h THEN try_variant_get(__a, '$[0]', 'variant') END AS __v").selectExpr(
         *base,
         "coalesce(startswith(schema_of_variant(__v), 'OBJECT'), false) AS __obj",
         f"try_variant_get(__v, '$', '{struct_type}') AS __j",

@@ -4,13 +4,14 @@ Parquet has no in-place update, so every change is written as a new
 snapshot.  A batch that changes several tables writes them all under one
 new version folder and then records the version in a commit log; readers
 take the newest committed version, so a half-written batch is never seen.
-A replayed batch writes the same version folder again and overwrites its
-own output.
+A replayed batch writes a folder of its own, so committed files never change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,33 +22,54 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there; a fault of the storage is raised, never taken for an absent folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def publish_version(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame],
                     partition_by: dict[str, list[str]] | None = None) -> None:
-    """Write ``tables`` under ``root/v=<version>/<name>`` and commit the
-    version last."""
+    """Write ``tables`` to a new folder of ``version`` and commit it last.  A
+    replay writes another folder and another commit, which readers prefer."""
     partition_by = partition_by or {}
+    folder = f"v={int(version)}/attempt-{uuid.uuid4().hex}"
     for name, df in tables.items():
-        write_table(df, f"{root}/v={version}/{name}", partition_by.get(name))
-    spark.createDataFrame([(sorted(tables),)], "tables ARRAY<STRING>") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{root}/_commits/version={int(version)}")
+        write_table(df, f"{root}/{folder}/{name}", partition_by.get(name))
+    spark.range(1).select(F.lit(folder).alias("folder"), F.array(*[F.lit(t) for t in sorted(tables)]).alias("tables"),
+                          F.current_timestamp().alias("committed_at")) \
+        .coalesce(1).write.mode("append").parquet(f"{root}/_commits/version={int(version)}")
+
+
+def _newest(spark: SparkSession, root: str, condition: Column) -> Row | None:
+    """The newest commit that meets a condition; None before any commit."""
+    if not folder_exists(spark, f"{root}/_commits"):
+        return None
+    commits = spark.read.schema("folder STRING, tables ARRAY<STRING>, committed_at TIMESTAMP, version BIGINT") \
+        .parquet(f"{root}/_commits")
+    return commits.where(condition).orderBy(F.desc("version"), F.desc("committed_at")).first()
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """The newest committed version under ``root`` (below ``before`` when
     given), or None when nothing is committed yet."""
-    try:
-        commits = spark.read.parquet(f"{root}/_commits")
-    except Exception:
-        return None
-    if before is not None:
-        commits = commits.where(F.col("version") < before)
-    row = commits.agg(F.max("version").alias("v")).collect()[0]
-    return None if row.v is None else int(row.v)
+    row = _newest(spark, root, F.lit(True) if before is None else F.col("version") < before)
+    return None if row is None else int(row.version)
+
+
+def published_path(spark: SparkSession, root: str, name: str, version: int | None = None) -> str | None:
+    """Where the newest committed state of a table is, up to ``version`` when
+    given; None if no commit holds the table."""
+    held = F.array_contains("tables", name)
+    row = _newest(spark, root, held if version is None else held & (F.col("version") <= version))
+    return None if row is None else f"{root}/{row.folder}/{name}"
 
 
 def read_version(spark: SparkSession, root: str, name: str, version: int | None = None) -> DataFrame:
-    version = latest_version(spark, root) if version is None else version
-    return spark.read.parquet(f"{root}/v={version}/{name}")
+    path = published_path(spark, root, name, version)
+    if path is None:
+        raise LookupError(f"no committed version under {root} holds {name}")
+    return spark.read.parquet(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotwise.sources.sinks import published_path
+
 SCHEMAS: dict[str, str] = {
     "customers": (
         "customer_id STRING, site_id BIGINT, access_token STRING, first_name STRING, last_name STRING, "
@@ -59,8 +61,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read one snapshot table with its declared schema, optionally projected."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one table with its declared schema, optionally projected: its
+    newest state published under ``root``, or else the snapshot there."""
+    path = published_path(spark, root.rstrip("/"), name) or table_path(root, name)
+    df = spark.read.schema(SCHEMAS[name]).parquet(path)
     return df.select(*columns) if columns else df
 
 

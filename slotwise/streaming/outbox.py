@@ -21,7 +21,7 @@ from slotwise.sources.tables import SCHEMAS
 from slotwise.streaming.common import change_stream
 
 JOB_COLUMNS = ["dedupe_key", "site_id", "kind", "booking_id", "recipient_type", "recipient_external_id",
-               "scheduled_for", "status", "last_error", "created_seq", "title", "message", "changed_at"]
+               "scheduled_for", "status", "last_error", "created_seq", "title", "message", "changed_at", "superseded_at"]
 
 
 class OutboxSink:

@@ -6,7 +6,8 @@ jobs of every touched booking rebuilt from its whole logged history), and
 keeps a stream clock: the latest arrival time seen (``received_at``) minus a
 delay.  Each micro-batch then emits the waiting reminders whose send time
 the clock has passed and that were not emitted before.  A move or a
-cancellation that arrives after a reminder was emitted cannot take it back.
+cancellation counts only if it was made by the send time, whenever it
+arrives; after the reminder was emitted it cannot take it back.
 Event time only advances with data, so a quiet stream needs heartbeat rows
 to release reminders.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from slotwise.operators.notifications import REMINDER_KINDS
 from slotwise.policy import DEFAULT_POLICY, Policy
-from slotwise.sources.sinks import latest_version, publish_version, read_version, write_table
+from slotwise.sources.sinks import folder_exists, latest_version, publish_version, read_version, write_table
 from slotwise.streaming.common import change_stream
 from slotwise.streaming.outbox import OutboxSink
 
@@ -43,14 +44,13 @@ class DueReminderSink(OutboxSink):
         clock = seen.agg(F.max("t").alias("t"))
         latest = clock.collect()[0].t  # one aggregated value: the stream clock
         now = None if latest is None else F.lit(latest - self.delay).cast("timestamp")
-        due = jobs.where(F.col("kind").isin(*REMINDER_KINDS) & (F.col("status") == "pending")
+        stood = (F.col("status") == "pending") | (F.col("superseded_at") > F.col("scheduled_for"))
+        due = jobs.where(F.col("kind").isin(*REMINDER_KINDS) & stood
                          & (F.col("scheduled_for") <= now if now is not None else F.lit(False))) \
             .withColumn("now", now if now is not None else F.lit(None).cast("timestamp"))
-        try:
+        if folder_exists(spark, f"{self.root}/emitted"):
             before = spark.read.parquet(f"{self.root}/emitted").where(F.col("batch") < batch_id).select("dedupe_key")
             due = due.join(before, "dedupe_key", "left_anti")
-        except Exception:
-            pass
         write_table(due.select(*EMITTED[:-1], F.col("now").alias("emitted_at")), f"{self.root}/emitted/batch={batch_id}")
         publish_version(spark, self.root, batch_id, {"jobs": jobs, "clock": clock})
 

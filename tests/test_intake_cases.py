@@ -151,3 +151,14 @@ def test_malformed_bodies_never_fail(spark):
     got = requests(spark, "staff_booking", bodies).orderBy("request_id").collect()
     assert [r.parse_status for r in got] == ["malformed"] * 4 + ["ok"]
     assert got[4].bad_fields == ["p_booking_date", "p_booking_time"] and got[4].booking_date is None
+
+
+def test_bodies_must_be_one_json_object(spark):
+    """Made-up bodies: text after the object breaks it, repeated keys don't."""
+    from slotwise.sources.requests import ingest_requests
+
+    bodies = ['{"p_phone":"1"} x', '{"p_phone":"1","p_phone":"2"}', '{"p_phone":"3"},0', '{"p_phone":"4"},0],[1', ' {"p_phone":"5"} ', "[1]", "", None]
+    rows = spark.createDataFrame([(i, 1, "registration", None, None, b) for i, b in enumerate(bodies)],
+                                 "request_id BIGINT, site_id BIGINT, kind STRING, requested_at TIMESTAMP, received_at TIMESTAMP, body STRING")
+    found = {r.request_id: (r.parse_status, r.phone) for r in ingest_requests(rows).collect()}
+    assert {i: p for i, (s, p) in found.items() if s == "ok"} == {1: "2", 4: "5"}

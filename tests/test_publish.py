@@ -48,3 +48,50 @@ def test_claim_run_writes_payload_lines(spark, sf001):
     deliverable = claimed.where(F.col("resolution").isin("segment", "aliases")).count()
     assert len(lines) == deliverable
     assert all(r.payload.target_channel == "push" and r.idempotency_key for r in lines)
+
+
+def test_tables_are_read_back_and_replays_leave_committed_files_alone(spark, scratch_dir):
+    import glob
+
+    import pytest
+
+    from slotwise.sources.sinks import publish_version
+    from slotwise.sources.tables import SCHEMAS, read_table
+
+    rows = lambda *names: spark.createDataFrame([(n, None, None) for n in names], SCHEMAS["services"])
+    rows("old").write.parquet(f"{scratch_dir}/services.parquet")
+    assert [r.service for r in read_table(spark, scratch_dir, "services").collect()] == ["old"]
+    publish_version(spark, scratch_dir, 1, {"services": rows("first")})
+    files = set(glob.glob(f"{scratch_dir}/v=1/**/*.parquet", recursive=True))
+    publish_version(spark, scratch_dir, 1, {"services": rows("again")})
+    publish_version(spark, scratch_dir, 2, {"outcomes": rows("x")})
+    assert files < set(glob.glob(f"{scratch_dir}/v=1/**/*.parquet", recursive=True))
+    assert latest_version(spark, scratch_dir) == 2
+    assert [r.service for r in read_table(spark, scratch_dir, "services").collect()] == ["again"]
+    with pytest.raises(LookupError):
+        read_version(spark, scratch_dir, "customers")
+
+
+def test_no_pin_is_written(spark, sf0001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from slotwise.plans.intake import registration_intake
+    from slotwise.session import checkpoint_root
+
+    before = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/**/*.parquet", recursive=True))
+    assert registration_intake(spark, sf0001).count()
+    new = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/**/*.parquet", recursive=True)) - before
+    names = {c for f in new for c in pq.read_schema(f).names}
+    assert "phone" in names and not names & {"pin", "pin_confirm"}
+
+
+def test_a_booking_moved_twice_in_a_batch_keeps_its_last_reminders(spark, odd, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from slotwise.plans.publish import publish_reschedules
+
+    publish_reschedules(spark, odd, scratch_dir, 1)
+    live = read_version(spark, scratch_dir, "notification_jobs").where("kind like 'reminder%' and status = 'pending' and created_seq > 0")
+    assert live.groupBy("booking_id", "kind").agg(F.count("*").alias("n"), F.max("created_at").alias("t")).where("n > 1 and t >= '2025-07-01'").count() == 0

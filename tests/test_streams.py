@@ -121,7 +121,8 @@ def test_due_reminders_match_the_clock(spark, odd):
     out = tempfile.mkdtemp(prefix="reminders-")
     run_available(start_due_reminder_stream(spark, f"{odd}/booking_changes.parquet", customers, out))
     one = {r.dedupe_key: r.scheduled_for for r in emitted_reminders(spark, out).collect()}
-    live = {r.dedupe_key: r.scheduled_for for r in replay if r.status == "pending" and r.scheduled_for <= clock}
+    live = {r.dedupe_key: r.scheduled_for for r in replay if r.scheduled_for <= clock
+            and (r.status == "pending" or r.superseded_at > r.scheduled_for)}
     assert one == live and one
 
     parts = split_files(odd, "booking_changes", 2)
@@ -134,3 +135,30 @@ def test_due_reminders_match_the_clock(spark, odd):
     produced = {r.dedupe_key: r.scheduled_for for r in replay}
     assert len(keys) == len(set(keys)) and set(one) <= set(keys)
     assert all(r.dedupe_key in produced and r.scheduled_for <= r.emitted_at for r in two)
+
+
+def test_only_a_cancellation_before_the_send_time_stops_a_reminder(spark):
+    """Made-up changes: one booking cancelled before its 24-hour reminder is
+    due, one after; in one micro-batch and in several the result is the same."""
+    import datetime as dt
+
+    from slotwise.sources.tables import SCHEMAS
+    from slotwise.streaming.reminders import emitted_reminders, start_due_reminder_stream
+
+    def change(booking, seq, at, status, old=None):
+        day = dt.date(2025, 3, 10)
+        return (booking, 1, seq, at, at, "UPDATE" if old else "INSERT", "c1", None, day if old else None,
+                600 if old else None, old, day, 600, status)
+
+    made, due = dt.datetime(2025, 3, 1, 9), dt.datetime(2025, 3, 9, 9)  # 10:00 in Rome is 09:00 UTC
+    rows = [change("late", 0, made, "confirmed"), change("early", 0, made, "confirmed"),
+            change("early", 1, due - dt.timedelta(hours=1), "cancelled", "confirmed"),
+            change("late", 1, due + dt.timedelta(hours=6), "cancelled", "confirmed"),
+            change("clock", 0, dt.datetime(2025, 3, 12), "cancelled")]
+    customers = spark.createDataFrame([("c1", 1, "t", "Ada", "Rossi", "3331234567", True, False, made)], SCHEMAS["customers"])
+    for size in (len(rows), 2):
+        src, out = tempfile.mkdtemp(prefix="changes-"), tempfile.mkdtemp(prefix="reminders-")
+        for k in range(0, len(rows), size):
+            spark.createDataFrame(rows[k:k + size], SCHEMAS["booking_changes"]).coalesce(1).write.mode("append").parquet(src)
+        run_available(start_due_reminder_stream(spark, src, customers, out, files_per_trigger=1))
+        assert [(r.booking_id, r.kind) for r in emitted_reminders(spark, out).collect()] == [("late", "reminder_24h")]
