@@ -91,7 +91,8 @@ def with_next_text(docs: DataFrame) -> tuple[DataFrame, int]:
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
     ids = docs.select(key.alias("k"))
     parts = shuffle_partitions(docs.sparkSession)
-    low, cuts = ids.agg(F.min("k"), F.percentile_approx("k", [i / parts for i in range(1, parts)] or [0.5], 10_000)).first()
+    ranges = 4 * parts  # several to a task, which evens out their sizes
+    low, cuts = ids.agg(F.min("k"), F.percentile_approx("k", [i / ranges for i in range(1, ranges)], 10_000)).first()
     borders = sorted({low, *(cuts or [])} - {None})
     last = len(borders) - 1
     starts = F.array(*[F.lit(b) for b in borders]) if borders else F.array(F.lit(0))
