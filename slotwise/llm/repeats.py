@@ -9,6 +9,7 @@ of those bytes stands for the suffix and long ties need no further comparison.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 from collections.abc import Iterator
 from functools import reduce
@@ -81,13 +82,14 @@ def repeated_places(blocks: DataFrame, buckets: int, step: int, steps: int) -> D
                 if len(data) < LENGTH:
                     continue
                 name = names(np.frombuffer(data, np.uint8))
-                bucket = (name >> np.uint64(40)) % np.uint64(buckets * steps)
+                bucket = ((name >> np.uint64(32)) * np.uint64(buckets * steps)) >> np.uint64(32)
                 inside = np.ones(len(name), bool)
                 for end in ends[:-1]:  # strings don't cross documents
                     inside[max(0, end - LENGTH + 1):end] = False
-                at = np.flatnonzero(inside & (bucket // np.uint64(buckets) == step))
-                at = at[np.argsort(bucket[at], kind="stable")]
-                cuts = np.searchsorted(bucket[at], np.arange(buckets + 1, dtype=np.uint64) + np.uint64(buckets * step))
+                at = np.flatnonzero(inside & (bucket >= buckets * step) & (bucket < buckets * (step + 1)))
+                bucket = (bucket[at] - np.uint64(buckets * step)).astype(np.uint16 if buckets < 2**16 else np.uint32)
+                order = np.argsort(bucket, kind="stable")
+                at, cuts = at[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
                 parts = [at[a:b] for a, b in zip(cuts, cuts[1:])]
                 yield pd.DataFrame({"bucket": range(buckets), "block": block, "ids": [ids] * buckets, "ends": [ends] * buckets,
                                     "names": [name[p].tobytes() for p in parts], "places": [p.astype(np.uint32).tobytes() for p in parts]})
@@ -109,17 +111,20 @@ def repeated_places(blocks: DataFrame, buckets: int, step: int, steps: int) -> D
     return dealt.groupBy("bucket").applyInPandas(sort, "block long, places binary")
 
 
-def remove_repeats(docs: DataFrame, step_bytes: int = 100_000_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, steps: int = 12) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row of
     ``docs``: ``kept`` are the bytes that no smaller document has in a string
     of ``LENGTH`` bytes, ``n_spans`` counts the removed runs.
 
-    Each step sorts the suffixes of about ``step_bytes`` bytes.  Null texts
-    count as empty; repeated ids don't remove from each other."""
+    Suffixes are sorted in ``steps`` shares, one after the other: more steps
+    need less disk at a time.  Null texts count as empty; repeated ids don't
+    remove from each other."""
     blocks = materialize(pack(docs), "text-blocks")
-    total = blocks.agg(F.coalesce(F.sum(F.length("data")), F.lit(0))).first()[0]
-    steps, buckets = max(1, -(-total // step_bytes)), shuffle_partitions(docs.sparkSession)
-    parts = [materialize(repeated_places(blocks, buckets, k, steps), "repeated-places") for k in range(steps)]
+    buckets, parts = shuffle_partitions(docs.sparkSession), []
+    for step in range(steps):
+        parts.append(materialize(repeated_places(blocks, buckets, step, steps), "repeated-places"))
+        gc.collect()  # Spark deletes a step's shuffle files once nothing refers to them any more
+        docs.sparkSession._jvm.System.gc()
     places = reduce(DataFrame.unionByName, parts).groupBy("block").agg(F.collect_list("places").alias("places"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
