@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 NONE = np.iinfo(np.int32).max
-CHUNK = 200  # texts encoded together
+CHUNK = 100  # texts encoded together
 
 
 @dataclass(frozen=True)
@@ -126,7 +126,7 @@ def encode_words(words: list[str], v: Vocabulary) -> list[bytes]:
 class Encoder:
     """Encodes texts; keeps the encodings of up to ``most`` words."""
 
-    def __init__(self, vocabulary: Vocabulary, most: int = 300_000):
+    def __init__(self, vocabulary: Vocabulary, most: int = 150_000):
         self.vocabulary, self.most, self.known = vocabulary, most, {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:

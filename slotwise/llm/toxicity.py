@@ -52,7 +52,7 @@ class TokenMarks(dict):
     distinct token: flags in the low bits, punctuation marks above them, the
     lexicon weight (in sixteenths) on top."""
 
-    def __init__(self, lexicon: dict[str, float], most: int = 200_000):
+    def __init__(self, lexicon: dict[str, float], most: int = 100_000):
         super().__init__()
         self.lexicon, self.most = lexicon, most
 
