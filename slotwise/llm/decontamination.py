@@ -37,9 +37,17 @@ def sent_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def around(words: str, at: Column, reach: int) -> Column:
-    """The terms from ``reach`` before to ``reach`` after a position; null beyond the ends."""
-    return F.transform(F.sequence(F.lit(-reach), F.lit(reach)), lambda d: F.when(at + d >= 0, F.get(words, (at + d).cast("int"))))
+def postings(rows: DataFrame, reach: int, beyond: str) -> DataFrame:
+    """A row for each word of ``rows.words``, in its place: ``at``, ``term`` and
+    ``around``, the ``reach`` terms before it, itself and those after it, with
+    ``beyond`` outside the text.  Only these few terms travel with a posting,
+    not the whole text."""
+    edge = F.array_repeat(F.lit(beyond), reach)
+    padded = rows.withColumn("padded", F.concat(edge, "words", edge)).withColumn("n_words", F.size("words"))
+    posting = F.transform("words", lambda term, at: F.struct(at.alias("at"), term.alias("term"), F.slice("padded", at + 1, 2 * reach + 1).alias("around")))
+    kept = [c for c in padded.columns if c not in ("words", "padded")]
+    # the outer form, as the plain one would work out all postings twice to skip empty texts
+    return padded.select(*kept, F.explode_outer(posting).alias("posting")).select(*kept, "posting.*").where("term is not null")
 
 
 def tokenized(docs: DataFrame) -> DataFrame:
@@ -51,18 +59,17 @@ def rarest_terms(items: DataFrame, tokens: DataFrame, window: int) -> DataFrame:
     """``(term, item_id, least, item_around)``: for each window of each item
     its rarest term in the corpus.  Windows with a term that the corpus lacks
     can't occur and are left out.  ``least`` words must agree in a row."""
-    words = items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
-    words = words.withColumn("item", F.xxhash64("item_id", "words"))
-    places = materialize(words.dropDuplicates(["item"]).select("item", "item_id", "words", F.posexplode("words").alias("at", "term")), "benchmark-terms")
+    words = items.select("item_id", words_of(F.col("text")).alias("words")).withColumn("item", F.xxhash64("item_id", "words")).dropDuplicates(["item"])
+    places = materialize(postings(words, window - 1, " "), "benchmark-terms")
     terms = sent_if_small(materialize(places.select("term").distinct(), "benchmark-vocabulary"))
-    counts = (tokens.select(F.explode("words").alias("term")).join(terms, "term").groupBy("term").count())
-    counted = places.join(counts, "term", "left").select("*", F.struct(F.coalesce("count", F.lit(0)).alias("count"), F.col("at").alias("at")).alias("rank"))
+    counts = tokens.select(F.explode("words").alias("term")).join(terms, "term").groupBy("term").count()
+    rank = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "at", "term", "around")
     ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, window - 1)
-    least = F.least(F.lit(window), F.size("words"))
-    picked = (counted.select("item", "item_id", "words", "at", F.min("rank").over(ahead).alias("rarest"), least.alias("least"))
-              .where((F.col("at") <= F.size("words") - F.col("least")) & (F.col("rarest.count") > 0)))
-    return (picked.select("item", "item_id", "words", "least", F.col("rarest.at").alias("at")).dropDuplicates(["item", "at"])
-            .select(F.get("words", F.col("at")).alias("term"), "item_id", "least", around("words", F.col("at"), window - 1).alias("item_around")))
+    least = F.least(F.lit(window), F.col("n_words"))
+    picked = (places.join(counts, "term", "left").select("item_id", "at", "n_words", least.alias("least"), F.min(rank).over(ahead).alias("rarest"))
+              .where("at <= n_words - least and rarest.count > 0"))
+    # a passage that repeats inside an item is looked up once
+    return picked.select("rarest.term", "item_id", "least", F.col("rarest.around").alias("item_around")).distinct()
 
 
 def benchmark_matches(tokens: DataFrame, items: DataFrame, window: int = 13, near_share: float = 0.7) -> DataFrame:
@@ -74,15 +81,14 @@ def benchmark_matches(tokens: DataFrame, items: DataFrame, window: int = 13, nea
     keys = sent_if_small(materialize(rarest_terms(items, tokens, window), "rarest-terms"))
     reach = window - 1
     agree = F.array_join(F.zip_with("around", "item_around", lambda a, b: F.when(a == b, "1").otherwise("0")), "")
-    close = F.size(F.array_intersect(F.array_compact("around"), F.array_compact("item_around")))
-    postings = materialize(
-        tokens.select("text_key", "words", F.posexplode("words").alias("at", "term")).join(keys, "term")
-        .select("text_key", "term", "item_id", "least", "at", "item_around", around("words", F.col("at"), reach).alias("around"))
+    close = F.size(F.array_intersect("around", "item_around"))
+    found = materialize(
+        postings(tokens.select("text_key", "words"), reach, "").join(keys, "term")
         .select("text_key", "term", "item_id", "least", "at", agree.alias("agree"), close.alias("close"),
-                F.size(F.array_distinct(F.array_compact("item_around"))).alias("terms")), "postings")
+                (F.size(F.array_distinct("item_around")) - F.array_contains("item_around", " ").cast("int")).alias("terms")), "postings")
     before = F.length(F.regexp_extract(F.substring("agree", 1, reach), "1*$", 0))
     after = F.length(F.regexp_extract(F.substring("agree", reach + 2, reach), "^1*", 0))
-    found = postings.select("*", before.alias("before"), after.alias("after"))
+    found = found.select("*", before.alias("before"), after.alias("after"))
     exact = F.col("before") + 1 + F.col("after") >= F.col("least")
     return (found.where(exact | (F.col("close") >= near_share * F.least("terms", "least")))
             .select("text_key", "item_id", exact.alias("exact"),

@@ -129,11 +129,12 @@ def candidates(docs: DataFrame) -> DataFrame:
 def accepted_steps(counts: dict[str, dict[int, int]]) -> dict[str, int]:
     """For each family the lowest step of p-values to accept.  Random strings
     fill all steps evenly, so the upper half of the steps tells their number
-    (one more, for small counts), and what lies above that is ordinary."""
+    (one more, for small counts), and what lies above that is ordinary.  The
+    lowest step is never accepted: there the tests speak against randomness."""
     found = {}
     for family, steps in counts.items():
         per_step = 2 * (1 + sum(n for k, n in steps.items() if k >= STEPS // 2)) / STEPS
-        for low in range(STEPS):
+        for low in range(1, STEPS):
             above = sum(n for k, n in steps.items() if k >= low)
             if above and 1 - per_step * (STEPS - low) / above <= FALSE_SHARE:
                 found[family] = low
