@@ -1,10 +1,21 @@
 """Passages that repeat across documents, removed byte by byte.
 
 A byte goes if it lies in a string of ``LENGTH`` bytes that also starts in a
-document with a smaller id.  As in blockwise suffix sorting, the suffixes of all
-texts are split into buckets and only some buckets are sorted at a time, which
-bounds memory and disk.  Suffixes matter up to ``LENGTH`` bytes, so a 64-bit name
-of those bytes stands for the suffix and long ties need no further comparison.
+document with a smaller id.  Sorting every suffix would shuffle many times the
+input, so, as with a difference cover, only a sample of places is sorted, chosen
+so that equal strings hold equal sample places:
+
+1. Every string is represented by the part of ``PART`` bytes in it with the
+   smallest hash.  Neighbouring strings mostly share that part and form a run,
+   about one for ten bytes.
+2. Parts are sorted bucket by bucket.  If all runs with the same part are equal,
+   the smallest id among them settles all their strings at once; this holds
+   inside of any copied passage.
+3. Where runs with the same part differ, which is at the edges of copied
+   passages, their strings are sorted one by one in the same way.
+
+Texts are handled in blocks of some MB.  A block sends each part or string once,
+with its smallest id, so one that is in every document is no hot key.
 """
 
 from __future__ import annotations
@@ -12,7 +23,7 @@ from __future__ import annotations
 import gc
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,32 +32,122 @@ from pyspark.sql import functions as F
 
 from slotwise.session import materialize, shuffle_partitions
 
-LENGTH = 50
+LENGTH, PART = 50, 32
 BLOCK_BYTES = 4_000_000
+TILE = 1 << 17  # places hashed at a time: keeps the arrays in the processor's cache
 LAST = 2**63 - 1  # stands for a null id: such documents come last
-BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE = 0x9E3779B97F4A7C15
+SYMBOLS = np.random.default_rng(50).integers(0, 2**64, (2, 256), dtype=np.uint64)  # two hash functions
+LOW = np.uint64(2**32 - 1)
 
 
-def powers(n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(n, BASE)])
+def powers(base: int, n: int) -> np.ndarray:
+    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(n, base % 2**64, np.uint64)])
 
 
-def names(data: np.ndarray) -> np.ndarray:
-    """A 64-bit name for the ``LENGTH`` bytes from each place on: a polynomial
-    over them, built by doubling, and mixed."""
-    h, size, out, taken = data.astype(np.uint64) + np.uint64(1), 1, None, 0
-    weight = powers(LENGTH)
-    while True:
-        if LENGTH & size:  # this power of two is part of LENGTH
-            out = h.copy() if out is None else out[:len(h) - taken] * weight[size] + h[taken:taken + len(out)][:len(h) - taken]
-            taken += size
-        if 2 * size > LENGTH:
-            break
-        h = h[:-size] * weight[size] + h[size:]
-        size *= 2
-    out = out[:len(data) - LENGTH + 1]
-    out = (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return out ^ (out >> np.uint64(32))
+class Hasher:
+    """64-bit hashes of any strings of a tile, from sums over its beginnings."""
+
+    def __init__(self):
+        self.weights, self.inverse = powers(BASE, TILE + 2 * LENGTH), powers(pow(BASE, -1, 2**64), TILE + 2 * LENGTH)
+
+    def sums(self, tile: np.ndarray, function: int) -> np.ndarray:
+        return np.r_[np.uint64(0), np.cumsum(SYMBOLS[function][tile] * self.weights[:len(tile)])]
+
+    def finish(self, difference: np.ndarray, start: np.ndarray | slice) -> np.ndarray:
+        h = difference * self.inverse[start]
+        h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return h ^ (h >> np.uint64(32))
+
+    def strings(self, tile: np.ndarray, function: int, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        total = self.sums(tile, function)
+        return self.finish(total[stop] - total[start], start)
+
+
+@dataclass
+class Runs:
+    """Runs of neighbouring strings of a block: where the first and the last of
+    them start, a name to sort by, a check that tells different runs with the
+    same name apart, and the document's id."""
+
+    first: np.ndarray
+    last: np.ndarray
+    name: np.ndarray
+    check: np.ndarray
+    owner: np.ndarray
+
+    def distinct(self) -> Distinct:
+        return Distinct(self.name, self.check, self.owner)
+
+
+class Distinct:
+    """The distinct names in order: the smallest owner of each, its check (0 if
+    there are several), and the ``number`` of the name of each row."""
+
+    def __init__(self, name: np.ndarray, check: np.ndarray, owner: np.ndarray):
+        order = np.argsort(name)
+        ordered = name[order]
+        starts = np.flatnonzero(np.r_[len(name) > 0, ordered[1:] != ordered[:-1]][:len(name)])
+        self.number = np.empty(len(name), np.int64)
+        self.number[order] = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(name)]))
+        self.name = ordered[starts]
+        if not len(starts):
+            self.owner, self.check = owner, check
+            return
+        self.owner, check = np.minimum.reduceat(owner[order], starts), check[order]
+        least = np.minimum.reduceat(check, starts)
+        self.check = np.where(least == np.maximum.reduceat(check, starts), least, np.uint64(0))
+
+
+def runs_of(data: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> Runs:
+    """All strings of a block, in runs that share a part.  Strings don't cross
+    documents.  A run that is cut by the edge of a tile is only a shorter run."""
+    hasher, found = Hasher(), []
+    inside = np.ones(max(0, len(data) - LENGTH + 1), bool)
+    for end in ends[:-1]:
+        inside[max(0, end - LENGTH + 1):end] = False
+    for at in range(0, len(inside), TILE):
+        tile = data[at:at + TILE + LENGTH - 1]
+        total = hasher.sums(tile, 0)
+        parts = hasher.finish(total[PART:] - total[:-PART], slice(0, len(tile) - PART + 1))
+        best, size = (parts & ~LOW) | np.arange(len(parts), dtype=np.uint64), 1
+        while size < LENGTH - PART + 1:  # the smallest of the parts in each string, the leftmost if equal
+            step = min(size, LENGTH - PART + 1 - size)
+            best, size = np.minimum(best[:-step], best[step:]), size + step
+        strings = np.flatnonzero(inside[at:at + TILE])
+        if not len(strings):
+            continue
+        chosen = (best & LOW).astype(np.int64)[strings]
+        starts = np.flatnonzero(np.r_[True, (chosen[1:] != chosen[:-1]) | (np.diff(strings) > 1)])
+        first, last = strings[starts], strings[np.r_[starts[1:] - 1, len(strings) - 1]]
+        found.append((at + first, at + last, parts[chosen[starts]], hasher.strings(tile, 1, first, last + LENGTH) | np.uint64(1)))
+    first, last, name, check = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, t) for t in (int, int, np.uint64, np.uint64))
+    return Runs(first, last, name, check, ids[np.searchsorted(ends, first, side="right")])
+
+
+def single_strings(data: np.ndarray, runs: Runs, chosen: np.ndarray) -> Runs:
+    """The strings of the ``chosen`` runs, one by one."""
+    first, size = runs.first[chosen], (runs.last - runs.first)[chosen] + 1
+    at = np.repeat(first - np.r_[0, np.cumsum(size)[:-1]], size) + np.arange(size.sum()) if len(first) else first
+    hasher, found = Hasher(), [np.zeros((2, 0), np.uint64)]
+    for tile in range(0, len(data), TILE):
+        start = at[slice(*np.searchsorted(at, (tile, tile + TILE)))] - tile
+        if len(start):
+            part = data[tile:tile + TILE + LENGTH - 1]
+            found.append(np.stack([hasher.strings(part, k, start, start + LENGTH) for k in (0, 1)]))
+    name, check = np.concatenate(found, axis=1)
+    return Runs(at, at, name, check | np.uint64(1), np.repeat(runs.owner[chosen], size))
+
+
+def settle(runs: Runs, earlier: bytes | None, differing: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """Which runs a smaller document has too, and which are still open, given
+    the numbers of names that ``compared`` found."""
+    names = runs.distinct()
+    before, is_open = np.zeros((2, len(names.name)), bool)
+    before[np.frombuffer(earlier or b"", np.uint32)] = True
+    is_open[np.frombuffer(differing or b"", np.uint32)] = True
+    is_open = is_open[names.number]
+    return ~is_open & (before[names.number] | (runs.owner > names.owner[names.number])), is_open
 
 
 def pack(docs: DataFrame) -> DataFrame:
@@ -73,75 +174,74 @@ def pack(docs: DataFrame) -> DataFrame:
     return rows.mapInPandas(apply, "block long, ids array<long>, ends array<long>, data binary")
 
 
-def repeated_places(blocks: DataFrame, buckets: int, step: int, steps: int) -> DataFrame:
-    """``(block, places)``: where strings start that a smaller document has too,
-    for one of ``steps`` shares of the buckets."""
+def compared(blocks: DataFrame, singly: bool) -> DataFrame:
+    """``(block, earlier, differing)``: numbers of the block's names that a
+    smaller document of another block has too, and of those that stand for
+    different runs.  Names are those of runs or, if ``singly``, of the strings
+    of runs that were left open."""
+    buckets = shuffle_partitions(blocks.sparkSession)
+
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for block, ids, ends, data in zip(batch["block"], batch["ids"], batch["ends"], batch["data"]):
-                if len(data) < LENGTH:
-                    continue
-                name = names(np.frombuffer(data, np.uint8))
-                bucket = ((name >> np.uint64(32)) * np.uint64(buckets * steps)) >> np.uint64(32)
-                inside = np.ones(len(name), bool)
-                for end in ends[:-1]:  # strings don't cross documents
-                    inside[max(0, end - LENGTH + 1):end] = False
-                at = np.flatnonzero(inside & (bucket >= buckets * step) & (bucket < buckets * (step + 1)))
-                bucket = (bucket[at] - np.uint64(buckets * step)).astype(np.uint16 if buckets < 2**16 else np.uint32)
-                order = np.argsort(bucket, kind="stable")
-                at, cuts = at[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
-                parts = [at[a:b] for a, b in zip(cuts, cuts[1:])]
-                yield pd.DataFrame({"bucket": range(buckets), "block": block, "ids": [ids] * buckets, "ends": [ends] * buckets,
-                                    "names": [name[p].tobytes() for p in parts], "places": [p.astype(np.uint32).tobytes() for p in parts]})
+            for row in batch.itertuples():
+                data = np.frombuffer(row.data, np.uint8)
+                runs = runs_of(data, row.ids, row.ends)
+                if singly:
+                    runs = single_strings(data, runs, settle(runs, row.earlier, row.differing)[1])
+                names = runs.distinct()
+                cuts = np.searchsorted(names.name >> np.uint64(32), [(k << 32) // buckets for k in range(buckets + 1)])
+                parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+                yield pd.DataFrame({"bucket": range(buckets), "block": row.block, "first": cuts[:-1], "names": [names.name[p].tobytes() for p in parts],
+                                    "checks": [names.check[p].tobytes() for p in parts], "owners": [names.owner[p].tobytes() for p in parts]})
 
     def sort(group: pd.DataFrame) -> pd.DataFrame:
-        name = np.frombuffer(b"".join(group["names"]), np.uint64)
-        places = [np.frombuffer(p, np.uint32) for p in group["places"]]
-        owner = np.concatenate([np.asarray(i)[np.searchsorted(e, p, side="right")] for i, e, p in zip(group["ids"], group["ends"], places)])
-        order = np.argsort(name)
-        starts = np.flatnonzero(np.r_[True, name[order][1:] != name[order][:-1]])
-        least = np.minimum.reduceat(owner[order], starts) if len(order) else owner
-        later = np.zeros(len(name), bool)
-        later[order] = owner[order] > np.repeat(least, np.diff(np.r_[starts, len(order)])) if len(order) else False
-        split = np.split(later, np.cumsum([len(p) for p in places])[:-1])
-        found = [(b, p[s].tobytes()) for b, p, s in zip(group["block"], places, split) if s.any()]
-        return pd.DataFrame(found, columns=["block", "places"])
-
-    dealt = blocks.mapInPandas(deal, "bucket int, block long, ids array<long>, ends array<long>, names binary, places binary")
-    return dealt.groupBy("bucket").applyInPandas(sort, "block long, places binary")
-
-
-def remove_repeats(docs: DataFrame, steps: int = 12) -> DataFrame:
+        name, check, owner = (np.frombuffer(b"".join(group[c]), t) for c, t in (("names", np.uint64), ("checks", np.uint64), ("owners", np.int64)))
+        names = Distinct(name, check, owner)
+        differing = (names.check == 0)[names.number]
+        earlier = ~differing & (owner > names.owner[names.number])
+        out, at = [], 0
+        for block, first, size in zip(group["block"], group["first"], group["names"].map(len) // 8):
+            found = [(np.flatnonzero(x[at:at + size]) + first).astype(np.uint32).tobytes() for x in (earlier, differing)]
+            at += size
+            if any(found):
+                out.append((block, *found))
+        return pd.DataFrame(out, columns=["block", "earlier", "differing"])
+
+    dealt = blocks.mapInPandas(deal, "bucket int, block long, first long, names binary, checks binary, owners binary")
+    found = materialize(dealt.groupBy("bucket").applyInPandas(sort, "block long, earlier binary, differing binary"), "repeated-places")
+    gc.collect()  # Spark deletes the shuffle's files once nothing refers to them any more
+    blocks.sparkSession._jvm.System.gc()
+    joined = lambda c: F.unhex(F.array_join(F.transform(F.collect_list(c), F.hex), "")).alias(c)
+    return found.groupBy("block").agg(joined("earlier"), joined("differing"))
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row of
     ``docs``: ``kept`` are the bytes that no smaller document has in a string
     of ``LENGTH`` bytes, ``n_spans`` counts the removed runs.
 
-    Suffixes are sorted in ``steps`` shares, one after the other: more steps
-    need less disk at a time.  Null texts count as empty; repeated ids don't
-    remove from each other."""
+    Null texts count as empty; repeated ids don't remove from each other.
+    Strings are told apart by 128 bits of hashes."""
     blocks = materialize(pack(docs), "text-blocks")
-    buckets, parts = shuffle_partitions(docs.sparkSession), []
-    for step in range(steps):
-        parts.append(materialize(repeated_places(blocks, buckets, step, steps), "repeated-places"))
-        gc.collect()  # Spark deletes a step's shuffle files once nothing refers to them any more
-        docs.sparkSession._jvm.System.gc()
-    places = reduce(DataFrame.unionByName, parts).groupBy("block").agg(F.collect_list("places").alias("places"))
+    by_run = blocks.join(compared(blocks, singly=False), "block", "left")
+    by_string = compared(by_run, singly=True).select("block", F.col("earlier").alias("earlier_strings"), F.col("differing").alias("differing_strings"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for ids, ends, data, places in zip(batch["ids"], batch["ends"], batch["data"], batch["places"]):
+            for row in batch.itertuples():
+                data = np.frombuffer(row.data, np.uint8)
+                runs = runs_of(data, row.ids, row.ends)
+                repeated, is_open = settle(runs, row.earlier, row.differing)
+                strings = single_strings(data, runs, is_open)
                 change = np.zeros(len(data) + 1, np.int32)
-                if places is not None:
-                    at = np.frombuffer(b"".join(places), np.uint32).astype(np.int64)
-                    change[at] += 1
-                    change[at + LENGTH] -= 1
-                gone, raw = np.cumsum(change[:-1]) > 0, np.frombuffer(data, np.uint8)
-                out = []
-                for doc_id, a, b in zip(ids, np.r_[0, ends[:-1]], ends):
+                for found, chosen in ((runs, repeated), (strings, settle(strings, row.earlier_strings, row.differing_strings)[0])):
+                    change[found.first[chosen]] += 1
+                    change[found.last[chosen] + LENGTH] -= 1
+                gone, out = np.cumsum(change[:-1]) > 0, []
+                for doc_id, a, b in zip(row.ids, np.r_[0, row.ends[:-1]], row.ends):
                     g = gone[a:b]
-                    out.append((doc_id, b - a, int(g.sum()), int(np.count_nonzero(g[1:] & ~g[:-1]) + g[:1].sum()), raw[a:b][~g].tobytes()))
+                    out.append((doc_id, b - a, int(g.sum()), int(np.count_nonzero(g[1:] & ~g[:-1]) + g[:1].sum()), data[a:b][~g].tobytes()))
                 yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = blocks.join(places, "block", "left").select("ids", "ends", "data", "places")
-    return (found.mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return (by_run.join(by_string, "block", "left").mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumn("doc_id", F.nullif("doc_id", F.lit(LAST))))

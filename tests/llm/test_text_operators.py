@@ -36,7 +36,7 @@ OPERATORS = {
     "secrets": secrets.find_secrets,
     "pseudonyms": lambda d: pseudonyms.pseudonymize(d, "key"),
     "near duplicates": near_duplicates.near_duplicates,
-    "repeats": lambda d: repeats.remove_repeats(d, steps=2),
+    "repeats": repeats.remove_repeats,
     "fingerprints": fingerprints.edit_fingerprints,
     "language": lambda d: language.identify_language(d, None),
     "quality": lambda d: quality.score_quality(d, None),
@@ -118,7 +118,7 @@ def test_repeats_match_brute_force(spark):
             if first.setdefault(b[p:p + 50], i) < i:
                 gone |= set(range(p, p + 50))
         expected[i] = (len(gone), bytes(c for k, c in enumerate(b) if k not in gone))
-    assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(table(spark, texts, 0), steps=3).collect()} == expected
+    assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(table(spark, texts, 0)).collect()} == expected
 
 
 def test_fingerprints_add_up():
