@@ -20,7 +20,6 @@ with its smallest id, so one that is in every document is no hot key.
 
 from __future__ import annotations
 
-import gc
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 from slotwise.session import materialize, shuffle_partitions
 
 LENGTH, PART = 50, 32
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 TILE = 1 << 17  # places hashed at a time: keeps the arrays in the processor's cache
 LAST = 2**63 - 1  # stands for a null id: such documents come last
 BASE = 0x9E3779B97F4A7C15
@@ -41,6 +40,11 @@ SYMBOLS = np.random.default_rng(50).integers(0, 2**64, (2, 256), dtype=np.uint64
 LOW = np.uint64(2**32 - 1)
 
 
+def check_of(h: np.ndarray) -> np.ndarray:
+    """The upper half of a hash, never 0."""
+    return (h >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+
 def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(np.r_[np.uint64(1), np.full(n, base % 2**64, np.uint64)])
 
@@ -96,7 +100,7 @@ class Distinct:
             return
         self.owner, check = np.minimum.reduceat(owner[order], starts), check[order]
         least = np.minimum.reduceat(check, starts)
-        self.check = np.where(least == np.maximum.reduceat(check, starts), least, np.uint64(0))
+        self.check = np.where(least == np.maximum.reduceat(check, starts), least, np.uint32(0))
 
 
 def runs_of(data: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> Runs:
@@ -120,8 +124,8 @@ def runs_of(data: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> Runs:
         chosen = (best & LOW).astype(np.int64)[strings]
         starts = np.flatnonzero(np.r_[True, (chosen[1:] != chosen[:-1]) | (np.diff(strings) > 1)])
         first, last = strings[starts], strings[np.r_[starts[1:] - 1, len(strings) - 1]]
-        found.append((at + first, at + last, parts[chosen[starts]], hasher.strings(tile, 1, first, last + LENGTH) | np.uint64(1)))
-    first, last, name, check = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, t) for t in (int, int, np.uint64, np.uint64))
+        found.append((at + first, at + last, parts[chosen[starts]], check_of(hasher.strings(tile, 1, first, last + LENGTH))))
+    first, last, name, check = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, t) for t in (int, int, np.uint64, np.uint32))
     return Runs(first, last, name, check, ids[np.searchsorted(ends, first, side="right")])
 
 
@@ -136,7 +140,7 @@ def single_strings(data: np.ndarray, runs: Runs, chosen: np.ndarray) -> Runs:
             part = data[tile:tile + TILE + LENGTH - 1]
             found.append(np.stack([hasher.strings(part, k, start, start + LENGTH) for k in (0, 1)]))
     name, check = np.concatenate(found, axis=1)
-    return Runs(at, at, name, check | np.uint64(1), np.repeat(runs.owner[chosen], size))
+    return Runs(at, at, name, check_of(check), np.repeat(runs.owner[chosen], size))
 
 
 def settle(runs: Runs, earlier: bytes | None, differing: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -174,12 +178,9 @@ def pack(docs: DataFrame) -> DataFrame:
     return rows.mapInPandas(apply, "block long, ids array<long>, ends array<long>, data binary")
 
 
-def compared(blocks: DataFrame, singly: bool) -> DataFrame:
-    """``(block, earlier, differing)``: numbers of the block's names that a
-    smaller document of another block has too, and of those that stand for
-    different runs.  Names are those of runs or, if ``singly``, of the strings
-    of runs that were left open."""
-    buckets = shuffle_partitions(blocks.sparkSession)
+def sorted_names(blocks: DataFrame, singly: bool) -> DataFrame:
+    """``compared`` before numbers are gathered by block: a row for each block and bucket."""
+    buckets = 4 * shuffle_partitions(blocks.sparkSession)  # small groups, as a worker holds one at a time
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -191,11 +192,16 @@ def compared(blocks: DataFrame, singly: bool) -> DataFrame:
                 names = runs.distinct()
                 cuts = np.searchsorted(names.name >> np.uint64(32), [(k << 32) // buckets for k in range(buckets + 1)])
                 parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+                base = names.owner.min(initial=LAST)
+                owner = names.owner - base  # small numbers, as ids of a block are mostly close to each other
+                owner = owner.astype(np.min_scalar_type(owner.max(initial=0)))
                 yield pd.DataFrame({"bucket": range(buckets), "block": row.block, "first": cuts[:-1], "names": [names.name[p].tobytes() for p in parts],
-                                    "checks": [names.check[p].tobytes() for p in parts], "owners": [names.owner[p].tobytes() for p in parts]})
+                                    "checks": [names.check[p].tobytes() for p in parts], "owners": [owner[p].tobytes() for p in parts],
+                                    "base": base, "width": owner.itemsize})
 
     def sort(group: pd.DataFrame) -> pd.DataFrame:
-        name, check, owner = (np.frombuffer(b"".join(group[c]), t) for c, t in (("names", np.uint64), ("checks", np.uint64), ("owners", np.int64)))
+        name, check = (np.frombuffer(b"".join(group[c]), t) for c, t in (("names", np.uint64), ("checks", np.uint32)))
+        owner = np.concatenate([np.frombuffer(x, f"u{w}").astype(np.int64) + b for x, w, b in zip(group["owners"], group["width"], group["base"])])
         names = Distinct(name, check, owner)
         differing = (names.check == 0)[names.number]
         earlier = ~differing & (owner > names.owner[names.number])
@@ -207,10 +213,16 @@ def compared(blocks: DataFrame, singly: bool) -> DataFrame:
                 out.append((block, *found))
         return pd.DataFrame(out, columns=["block", "earlier", "differing"])
 
-    dealt = blocks.mapInPandas(deal, "bucket int, block long, first long, names binary, checks binary, owners binary")
-    found = materialize(dealt.groupBy("bucket").applyInPandas(sort, "block long, earlier binary, differing binary"), "repeated-places")
-    gc.collect()  # Spark deletes the shuffle's files once nothing refers to them any more
-    blocks.sparkSession._jvm.System.gc()
+    dealt = blocks.mapInPandas(deal, "bucket int, block long, first long, names binary, checks binary, owners binary, base long, width int")
+    return dealt.groupBy("bucket").applyInPandas(sort, "block long, earlier binary, differing binary")
+
+
+def compared(blocks: DataFrame, singly: bool) -> DataFrame:
+    """``(block, earlier, differing)``: numbers of the block's names that a
+    smaller document of another block has too, and of those that stand for
+    different runs.  Names are those of runs or, if ``singly``, of the strings
+    of runs that were left open."""
+    found = materialize(sorted_names(blocks, singly), "repeated-places")
     joined = lambda c: F.unhex(F.array_join(F.transform(F.collect_list(c), F.hex), "")).alias(c)
     return found.groupBy("block").agg(joined("earlier"), joined("differing"))
 
@@ -221,7 +233,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     of ``LENGTH`` bytes, ``n_spans`` counts the removed runs.
 
     Null texts count as empty; repeated ids don't remove from each other.
-    Strings are told apart by 128 bits of hashes."""
+    Strings are told apart by 96 bits of hashes."""
     blocks = materialize(pack(docs), "text-blocks")
     by_run = blocks.join(compared(blocks, singly=False), "block", "left")
     by_string = compared(by_run, singly=True).select("block", F.col("earlier").alias("earlier_strings"), F.col("differing").alias("differing_strings"))
