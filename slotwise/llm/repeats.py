@@ -21,6 +21,7 @@ with its smallest id, so one that is in every document is no hot key.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -155,14 +156,14 @@ def settle(runs: Runs, earlier: bytes | None, differing: bytes | None) -> tuple[
 
 
 def pack(docs: DataFrame) -> DataFrame:
-    """``(block, ids, ends, data)``: texts joined to blocks of some MB."""
+    """``(block, ids, ends, data)``: texts joined to blocks of some MB, compressed."""
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, texts, size = [], [], 0
 
         def block() -> pd.DataFrame:
             data = b"".join(texts)
             key = hashlib.blake2b(data + repr(ids).encode(), digest_size=8).digest()
-            return pd.DataFrame({"block": [int.from_bytes(key, "little", signed=True)], "ids": [ids], "ends": [np.cumsum([len(t) for t in texts])], "data": [data]})
+            return pd.DataFrame({"block": [int.from_bytes(key, "little", signed=True)], "ids": [ids], "ends": [np.cumsum([len(t) for t in texts])], "data": [zlib.compress(data, 1)]})
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -185,7 +186,7 @@ def sorted_names(blocks: DataFrame, singly: bool) -> DataFrame:
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                data = np.frombuffer(row.data, np.uint8)
+                data = np.frombuffer(zlib.decompress(row.data), np.uint8)
                 runs = runs_of(data, row.ids, row.ends)
                 if singly:
                     runs = single_strings(data, runs, settle(runs, row.earlier, row.differing)[1])
@@ -241,7 +242,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                data = np.frombuffer(row.data, np.uint8)
+                data = np.frombuffer(zlib.decompress(row.data), np.uint8)
                 runs = runs_of(data, row.ids, row.ends)
                 repeated, is_open = settle(runs, row.earlier, row.differing)
                 strings = single_strings(data, runs, is_open)
