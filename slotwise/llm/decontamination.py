@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from slotwise.session import materialize
 
 # Words are runs of ASCII letters and digits and of characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BROADCAST_ROWS = 200_000
 
@@ -28,26 +28,34 @@ BROADCAST_ROWS = 200_000
 def words_of(text: Column) -> Column:
     """The words of a text in order, A-Z lower-cased; none for null."""
     lower = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.split(lower, BETWEEN_WORDS, -1), ""), F.array().cast("array<string>"))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether a written table has few enough rows to be broadcast."""
+    return df.count() <= BROADCAST_ROWS
 
 
 def sent_if_small(df: DataFrame) -> DataFrame:
     """Marks a written table for broadcasting if it has few rows; a larger one
     is joined by a shuffle."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    return F.broadcast(df) if is_small(df) else df
 
 
-def postings(rows: DataFrame, reach: int, beyond: str) -> DataFrame:
-    """A row for each word of ``rows.words``, in its place: ``at``, ``term`` and
-    ``around``, the ``reach`` terms before it, itself and those after it, with
-    ``beyond`` outside the text.  Only these few terms travel with a posting,
-    not the whole text."""
+def placed(rows: DataFrame, reach: int, beyond: str) -> DataFrame:
+    """A row for each word of ``rows.words``: its place ``at``, the ``term``,
+    and the text ``padded`` by ``reach`` times ``beyond`` on both sides.
+    ``with_around`` must follow before rows are moved or written."""
     edge = F.array_repeat(F.lit(beyond), reach)
     padded = rows.withColumn("padded", F.concat(edge, "words", edge)).withColumn("n_words", F.size("words"))
-    posting = F.transform("words", lambda term, at: F.struct(at.alias("at"), term.alias("term"), F.slice("padded", at + 1, 2 * reach + 1).alias("around")))
-    kept = [c for c in padded.columns if c not in ("words", "padded")]
-    # the outer form, as the plain one would work out all postings twice to skip empty texts
-    return padded.select(*kept, F.explode_outer(posting).alias("posting")).select(*kept, "posting.*").where("term is not null")
+    return padded.select(*[c for c in padded.columns if c != "words"], F.posexplode("words").alias("at", "term"))
+
+
+def with_around(places: DataFrame, reach: int) -> DataFrame:
+    """Replaces ``padded`` by ``around``: the ``reach`` terms before a word,
+    itself and those after it.  Only these few terms travel with a posting, not
+    the whole text."""
+    return places.withColumn("around", F.slice("padded", F.col("at") + 1, 2 * reach + 1)).drop("padded")
 
 
 def tokenized(docs: DataFrame) -> DataFrame:
@@ -60,7 +68,7 @@ def rarest_terms(items: DataFrame, tokens: DataFrame, window: int) -> DataFrame:
     its rarest term in the corpus.  Windows with a term that the corpus lacks
     can't occur and are left out.  ``least`` words must agree in a row."""
     words = items.select("item_id", words_of(F.col("text")).alias("words")).withColumn("item", F.xxhash64("item_id", "words")).dropDuplicates(["item"])
-    places = materialize(postings(words, window - 1, " "), "benchmark-terms")
+    places = materialize(with_around(placed(words, window - 1, " "), window - 1), "benchmark-terms")
     terms = sent_if_small(materialize(places.select("term").distinct(), "benchmark-vocabulary"))
     counts = tokens.select(F.explode("words").alias("term")).join(terms, "term").groupBy("term").count()
     rank = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "at", "term", "around")
@@ -78,14 +86,16 @@ def benchmark_matches(tokens: DataFrame, items: DataFrame, window: int = 13, nea
     phrase of at least ``window`` words of the item (all of it, if it is
     shorter), or, where ``exact`` is false, hold at least ``near_share`` of a
     window's terms close to its rarest one.  Items without words match nothing."""
-    keys = sent_if_small(materialize(rarest_terms(items, tokens, window), "rarest-terms"))
+    keys = materialize(rarest_terms(items, tokens, window), "rarest-terms")
     reach = window - 1
+    places = placed(tokens.select("text_key", "words"), reach, "")
+    # a broadcast join moves no rows, so the terms around a word are cut out for the looked-up ones alone
+    postings = with_around(places.join(F.broadcast(keys), "term"), reach) if is_small(keys) else with_around(places, reach).join(keys, "term")
     agree = F.array_join(F.zip_with("around", "item_around", lambda a, b: F.when(a == b, "1").otherwise("0")), "")
     close = F.size(F.array_intersect("around", "item_around"))
     found = materialize(
-        postings(tokens.select("text_key", "words"), reach, "").join(keys, "term")
-        .select("text_key", "term", "item_id", "least", "at", agree.alias("agree"), close.alias("close"),
-                (F.size(F.array_distinct("item_around")) - F.array_contains("item_around", " ").cast("int")).alias("terms")), "postings")
+        postings.select("text_key", "term", "item_id", "least", "at", agree.alias("agree"), close.alias("close"),
+                        (F.size(F.array_distinct("item_around")) - F.array_contains("item_around", " ").cast("int")).alias("terms")), "postings")
     before = F.length(F.regexp_extract(F.substring("agree", 1, reach), "1*$", 0))
     after = F.length(F.regexp_extract(F.substring("agree", reach + 2, reach), "^1*", 0))
     found = found.select("*", before.alias("before"), after.alias("after"))
