@@ -117,8 +117,10 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, least_sha
     ids = lambda exact: F.array_compact(F.collect_set(F.when(F.col("exact") == exact, F.coalesce(F.col("item_id").cast("string"), F.lit("")))))
     by_text = found.groupBy("text_key").agg(
         F.collect_set(F.when(F.col("exact"), F.sequence("first", "last"))).alias("runs"), ids(True).alias("items"), ids(False).alias("near"))
-    by_text = by_text.select("text_key", F.size(F.array_distinct(F.flatten("runs"))).cast("long").alias("n_hit"), F.array_sort("items").alias("items"),
-                             F.array_sort(F.array_except("near", "items")).alias("near_items"))
+    # written first, so that the join below can broadcast it or split a text that has very many copies
+    by_text = materialize(by_text.select(
+        "text_key", F.size(F.array_distinct(F.flatten("runs"))).cast("long").alias("n_hit"), F.array_sort("items").alias("items"),
+        F.array_sort(F.array_except("near", "items")).alias("near_items")), "passages")
     words = tokens.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
     return (words.join(by_text, "text_key", "left")
