@@ -20,6 +20,7 @@ from slotwise.operators.grid import (
     hidden_grid_slots,
     booking_sites,
     closure_days,
+    covered_days,
     on_grid,
     site_days,
     slot_starts,
@@ -172,7 +173,7 @@ def day_rules(
 def closure_conflicts(bookings: DataFrame, closures: DataFrame) -> DataFrame:
     """Confirmed bookings on a day a closure of their site covers; the count
     of distinct covering closures, never a repeated booking."""
-    days = closure_days(closures).select("site_id", F.col("day").alias("booking_date"), "closure_id")
+    days = covered_days(confirmed(bookings), closures)
     return (
         confirmed(bookings)
         .select("booking_id", "site_id", "booking_date")
@@ -204,7 +205,7 @@ def block_conflicts(bookings: DataFrame, time_blocks: DataFrame) -> DataFrame:
 def booking_rule_check(bookings: DataFrame, closures: DataFrame, time_blocks: DataFrame) -> DataFrame:
     """Verdict per stored booking: 'ok' when cancelled, else 'closure' before
     'blocked' before 'ok'.  Opening hours and capacity are not checked."""
-    closed = closure_days(closures).select("site_id", F.col("day").alias("booking_date")).distinct() \
+    closed = covered_days(bookings, closures).select("site_id", "booking_date").distinct() \
         .withColumn("in_closure", F.lit(True))
     blocked = block_conflicts(bookings, time_blocks).select("booking_id", F.lit(True).alias("in_block"))
     verdict = (

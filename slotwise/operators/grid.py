@@ -64,6 +64,16 @@ def closure_days(closures: DataFrame, start: dt.date | None = None, end: dt.date
     )
 
 
+def covered_days(rows: DataFrame, closures: DataFrame) -> DataFrame:
+    """(site_id, booking_date, closure_id) for each site and date that occurs
+    in ``rows`` and each closure covering it.  Closures are never spread over
+    their days, so one that ends in the year 9999 costs no more than another."""
+    days = rows.select("site_id", "booking_date").distinct()
+    spans = closures.select(F.col("site_id").alias("__c_site"), "closure_id", "start_date", "end_date")
+    covers = (F.col("site_id") == F.col("__c_site")) & F.col("booking_date").between(F.col("start_date"), F.col("end_date"))
+    return days.join(spans, covers).select("site_id", "booking_date", "closure_id")
+
+
 def blocked_slots(time_blocks: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Slot starts a block hides from the booking view: start_min,
     start_min + 30, ... up to end_min - 30, distinct per site and day.

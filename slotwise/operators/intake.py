@@ -22,7 +22,7 @@ from slotwise.functions.ids import placeholder_phone, stable_uuid
 from slotwise.functions.text import blank_to_null, digits_only, title_case, trim_white
 from slotwise.operators.availability import confirmed
 from slotwise.operators.folds import RESCHEDULE_SCHEMA, make_reschedule_fold
-from slotwise.operators.grid import closure_days, hidden_grid_slots, on_grid, slot_starts
+from slotwise.operators.grid import closure_days, covered_days, hidden_grid_slots, on_grid, slot_starts
 from slotwise.operators.validation import (
     absent,
     bad_phone,
@@ -71,22 +71,29 @@ def with_token_customer(df: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def slot_facts(bookings: DataFrame | None, closures: DataFrame, time_blocks: DataFrame,
-               policy: Policy = DEFAULT_POLICY) -> DataFrame:
+               policy: Policy = DEFAULT_POLICY, asked: DataFrame | None = None) -> DataFrame:
     """Per site, date and grid slot: confirmed bookings already there
     (``existing``), and whether a closure covers the day or a block the slot.
-    One union and one aggregation give all three facts a single join key."""
+    One union and one aggregation give all three facts a single join key.
+
+    With ``asked``, rows with a ``site_id`` and ``booking_date``, bookings and
+    closures count on those site-days only: a batch of requests then neither
+    counts the whole history nor spreads closures over all their days."""
     key = ["site_id", "booking_date", "slot_min"]
 
     def tag(df, occ, closed, blocked):
         return df.select(*key, F.lit(occ).alias("occ"), F.lit(closed).cast("byte").alias("closed"),
                          F.lit(blocked).cast("byte").alias("blocked"))
 
-    clo = closure_days(closures).select("site_id", F.col("day").alias("booking_date"),
-                                        F.explode(slot_starts(policy)).alias("slot_min"))
+    closed_days = (closure_days(closures).withColumnRenamed("day", "booking_date") if asked is None
+                   else covered_days(asked, closures))
+    clo = closed_days.select("site_id", "booking_date").distinct().withColumn("slot_min", F.explode(slot_starts(policy)))
     blk = hidden_grid_slots(time_blocks, policy).withColumnRenamed("block_date", "booking_date")
     rows = tag(clo, 0, 1, 0).unionByName(tag(blk, 0, 0, 1))
     if bookings is not None:
         occ = confirmed(bookings).where(on_grid(F.col("slot_min"), policy)).select(*key)
+        if asked is not None:
+            occ = occ.join(asked.select("site_id", "booking_date").distinct(), ["site_id", "booking_date"], "left_semi")
         rows = rows.unionByName(tag(occ, 1, 0, 0))
     return (
         rows.groupBy(*key)
@@ -272,7 +279,7 @@ def staff_booking_intake(parsed: DataFrame, customers: DataFrame, bookings: Data
     ``customers`` and ``bookings`` (new snapshots) and ``changes`` (INSERT
     rows of the accepted bookings).  Rejected requests change no table.
     ``facts`` (from ``slot_facts``) may be passed when several intakes share it."""
-    facts = facts if facts is not None else slot_facts(bookings, closures, time_blocks, policy)
+    facts = facts if facts is not None else slot_facts(bookings, closures, time_blocks, policy, parsed)
     decided = materialize(staff_booking_decisions(parsed, customers, facts, services, policy))
     accepted = decided.where(F.col("outcome") == "accepted")
     merged, new_customers = upsert_walk_ins(customers, accepted, policy)
@@ -327,7 +334,7 @@ def customer_booking_intake(parsed: DataFrame, customers: DataFrame, bookings: D
     """Admit self-service bookings of customers identified by their token:
     unknown_customer and past_date, then the staff rules from the service
     check on, with the capacity rank taken within this batch."""
-    facts = facts if facts is not None else slot_facts(bookings, closures, time_blocks, policy)
+    facts = facts if facts is not None else slot_facts(bookings, closures, time_blocks, policy, parsed)
     req = parsed.where(F.col("kind") == "customer_booking")
     req = with_token_customer(req, customers)
     req = with_prices(req, services)
@@ -412,7 +419,7 @@ def reschedule_intake(parsed: DataFrame, customers: DataFrame, bookings: DataFra
     owners = customers.select(F.col("customer_id").alias("b_customer"), F.col("access_token").alias("owner_token"))
     req = req.join(bk, (F.col("booking_id") == F.col("__bid")) & (F.col("site_id") == F.col("__bsite")), "left") \
         .drop("__bid", "__bsite").join(owners, "b_customer", "left")
-    facts = slot_facts(None, closures, time_blocks, policy)
+    facts = slot_facts(None, closures, time_blocks, policy, req.select("site_id", F.col("b_date").alias("booking_date")))
     req = with_slot_facts(req, facts, "b_date", "new_time_min")
     found = F.col("b_status").isNotNull()
     static_pre = first_failure([

@@ -105,8 +105,9 @@ def admit_by_capacity(spark: SparkSession, root: str, policy: Policy = DEFAULT_P
     pin_utc(spark)
     customers, bookings, closures, blocks, services = _t(spark, root, "customers", "bookings", "closures",
                                                          "time_blocks", "services")
-    facts = it.slot_facts(bookings, closures, blocks, policy)
-    return it.capacity_candidates(_parsed(spark, root, "staff_booking"), customers, facts, services, policy)
+    parsed = _parsed(spark, root, "staff_booking")
+    facts = it.slot_facts(bookings, closures, blocks, policy, parsed)
+    return it.capacity_candidates(parsed, customers, facts, services, policy)
 
 
 def apply_customer_bookings(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
@@ -228,7 +229,7 @@ def request_reject_breakdown(spark: SparkSession, root: str, policy: Policy = DE
     customers, bookings, closures, blocks, services, grants, results = _t(
         spark, root, "customers", "bookings", "closures", "time_blocks", "services", "admin_grants",
         "broadcast_results")
-    facts = materialize(it.slot_facts(bookings, closures, blocks, policy), "facts")
+    facts = materialize(it.slot_facts(bookings, closures, blocks, policy, parsed), "facts")
     parts = [
         ("staff_booking", it.staff_booking_intake(parsed, customers, bookings, closures, blocks, services, policy,
                                                   facts)["outcomes"]),

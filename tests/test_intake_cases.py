@@ -80,6 +80,20 @@ def test_rule_order_and_closures_blocks(spark):
     assert got == ["bad_service", "closure", "closure", "accepted", "blocked", "blocked", "accepted"]
 
 
+def test_closures_without_end_cover_every_later_day(spark):
+    closures = [dict(closure_id=f"c{i}", site_id=1, start_date=dt.date(2024, 3, 6), end_date=dt.date(9999, 12, 31),
+                     created_at=AT) for i in range(50)]
+    _, got = run_staff(spark, [staff("2024-03-05", "10:00"), staff("2024-03-06", "10:00"), staff("2025-03-06", "10:00")],
+                       closures=closures)
+    assert got == ["accepted", "closure", "closure"]
+    booked = frame(spark, "bookings", [
+        dict(booking_id=f"b{i}", site_id=1, customer_id="walk", service="Taglio", price=Decimal("17.00"), booking_date=day,
+             slot_min=600, status="confirmed", booking_source="salon", created_at=AT)
+        for i, day in enumerate([dt.date(2024, 3, 5), dt.date(2024, 3, 6), dt.date(2030, 1, 1)])])
+    found = availability.closure_conflicts(booked, frame(spark, "closures", closures)).collect()
+    assert {r.booking_id: r.closures for r in found} == {"b1": 50, "b2": 50}
+
+
 def test_capacity_counts_confirmed_only(spark):
     day = dt.date(2024, 3, 13)
     booked = [dict(booking_id=f"b{i}", site_id=1, customer_id="walk", service="Taglio", price=Decimal("17.00"),
