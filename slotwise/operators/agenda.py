@@ -81,9 +81,9 @@ def agenda_grid(bookings: DataFrame, customers: DataFrame, policy: Policy = DEFA
 
     Only the first two bookings of each slot are kept (a literal top-k per
     slot), folded into one small (slot, seat) map per day and joined to the
-    site-day rows; the 44 seats of a day are exploded after the join.  Map
-    keys are slot * 1000 + seat, so up to 999 seats per slot."""
+    site-day rows; the 44 seats of a day are exploded after the join."""
     seats = policy.seats_per_slot
+    place = F.col("slot_min") * (seats + 1) + F.col("seat")  # one number for each seat of each slot
     w = Window.partitionBy("site_id", "booking_date", "slot_min").orderBy("created_at", "booking_id")
     seated = (
         _agenda_rows(bookings, customers)
@@ -93,14 +93,14 @@ def agenda_grid(bookings: DataFrame, customers: DataFrame, policy: Policy = DEFA
         .where(F.col("seat") <= seats)
     )
     per_day = seated.groupBy("site_id", "booking_date").agg(F.map_from_entries(F.collect_list(F.struct(
-        (F.col("slot_min") * 1000 + F.col("seat")).alias("k"), F.col("booking_id")))).alias("taken"))
+        place.alias("k"), F.col("booking_id")))).alias("taken"))
     days = site_days(booking_sites(bookings), policy.range_start, policy.range_end, partitions)
     return days.join(per_day, ["site_id", "booking_date"], "left").select(
         "site_id", "booking_date", "taken", F.explode(slot_starts(policy)).alias("slot_min")
     ).select("site_id", "booking_date", "slot_min", "taken",
              F.explode(F.sequence(F.lit(1), F.lit(seats))).alias("seat")).select(
         "site_id", "booking_date", "slot_min", "seat",
-        F.try_element_at("taken", F.col("slot_min") * 1000 + F.col("seat")).alias("booking_id"),
+        F.try_element_at("taken", place).alias("booking_id"),
     )
 
 
