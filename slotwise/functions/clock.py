@@ -20,8 +20,6 @@ ITALIAN_MONTHS = [
     "luglio", "agosto", "settembre", "ottobre", "novembre", "dicembre",
 ]
 
-_TIME_TEXT = r"^([0-9]:[0-9]{2}|[0-9]{2}:[0-9]{2}|[0-9]{2}:[0-9]{2}:[0-9]{2})\z"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def lit_ts(value: dt.datetime) -> Column:
@@ -84,18 +82,3 @@ def italian_long_date(day: Column) -> Column:
         F.element_at(months, F.month(day)),
         F.year(day).cast("string"),
     )
-
-
-def parse_time_min(text: Column) -> Column:
-    """Minutes after midnight for H:MM, HH:MM or HH:MM:SS with hours under 24,
-    minutes under 60 and zero seconds; null otherwise."""
-    hours = F.split_part(text, F.lit(":"), F.lit(1)).cast("int")
-    minutes = F.split_part(text, F.lit(":"), F.lit(2)).cast("int")
-    seconds = F.coalesce(F.nullif(F.split_part(text, F.lit(":"), F.lit(3)), F.lit("")).cast("int"), F.lit(0))
-    ok = text.rlike(_TIME_TEXT) & (hours < 24) & (minutes < 60) & (seconds == 0)
-    return F.when(ok, hours * 60 + minutes)
-
-
-def parse_iso_date(text: Column) -> Column:
-    """A real calendar date written YYYY-MM-DD; null otherwise."""
-    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))

@@ -17,11 +17,6 @@ def digits_only(phone: Column) -> Column:
     return F.regexp_replace(F.coalesce(phone, F.lit("")), "[^0-9]", "")
 
 
-def trim_spaces(c: Column) -> Column:
-    """Trim ASCII spaces at both ends, as SQL trim does."""
-    return F.trim(c)
-
-
 def trim_white(c: Column) -> Column:
     """Trim all leading and trailing white space, as JavaScript trim does."""
     return F.regexp_replace(c, rf"^{_JS_SPACE}+|{_JS_SPACE}+\z", "")
