@@ -2,12 +2,14 @@
 
 Assignments to password-like names, access key ids and long hexadecimal
 strings are found by their form.  Any other long run of letters and digits gets
-three tests of randomness in the encoding it seems to use: chi-squared for
-equally frequent symbols, runs above and below the middle of the alphabet, and
-correlation of neighbouring symbols.  Random strings have evenly spread
-p-values and ordinary ones have values near 0, so for each encoding and length
-the counts of the whole corpus tell how small a p-value can be accepted with
-at most ``FALSE_SHARE`` ordinary strings among the findings.
+four tests of randomness in the encoding it seems to use: chi-squared for
+equally frequent symbols, runs above and below the middle of the alphabet,
+correlation of neighbouring symbols, and pairs of characters that are no more
+usual in words than chance makes them.  Random strings have evenly spread
+p-values and ordinary ones have values near 0.  For each encoding and length
+the counts of the whole corpus, held against strings made of its own pairs of
+characters, tell how small a p-value can be accepted with at most
+``FALSE_SHARE`` ordinary strings among the findings.
 
 All work is done with built-in column functions.
 """
@@ -17,9 +19,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.llm.ordinary import SYMBOLS, ordinary_strings, pair_chances, random_moments, scores_of
 from slotwise.llm.spans import located, with_matches
 
 ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -30,8 +34,10 @@ UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz
 # The narrowest alphabet that holds all symbols of a string is the encoding it seems to use.
 ALPHABETS = {"base16": DIGITS + "abcdef", "base16u": DIGITS + "ABCDEF", "base32": UPPER + "234567", "base36": DIGITS + LOWER,
              "base62": UPPER + LOWER + DIGITS, "base64": UPPER + LOWER + DIGITS + "+/", "base64url": UPPER + LOWER + DIGITS + "-_"}
-STEPS = 50
+STEPS = 500
 FALSE_SHARE = 0.05
+SAMPLES = 2000  # ordinary strings made for each encoding and length
+LONGEST_FAMILY = 6  # longer ordinary strings than 64 symbols look even less random
 
 
 def upper_tail(z: Column) -> Column:
@@ -59,9 +65,10 @@ def encoding_of(token: Column) -> Column:
 def chi_squared(c: Column) -> Column:
     """Uniformity, with the Wilson-Hilferty approximation of the tail."""
     free = c["k"] - 1
-    squares = total(F.transform(F.array_distinct(c["places"]), lambda p: F.pow(F.size(F.filter(c["places"], lambda q: p == q)).cast("double"), F.lit(2.0))))
+    often = lambda p: c["n"] - F.length(F.replace(c["value"], F.substring(c["alphabet"], p.cast("int"), F.lit(1)), F.lit("")))
+    squares = total(F.transform(F.array_distinct(c["places"]), lambda p: often(p) * often(p)))
     ratio = (c["k"] / c["n"] * squares - c["n"]) / free
-    return upper_tail((F.pow(F.greatest(ratio, F.lit(0.0)), F.lit(1 / 3)) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free)))
+    return (F.pow(F.greatest(ratio, F.lit(0.0)), F.lit(1 / 3)) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
 
 
 def runs(c: Column) -> Column:
@@ -69,7 +76,7 @@ def runs(c: Column) -> Column:
     high = F.length(F.regexp_replace(c["halves"], "L", "")).cast("double")
     expected = 1 + 2 * high * (c["n"] - high) / c["n"]
     spread = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (c["n"] - 1), F.lit(1e-6)))
-    return 2 * upper_tail(F.abs(F.length(F.regexp_replace(c["halves"], "L+|H+", ".")) - expected) / spread)
+    return F.abs(F.length(F.regexp_replace(c["halves"], "L+|H+", ".")) - expected) / spread
 
 
 def serial_correlation(c: Column) -> Column:
@@ -77,35 +84,61 @@ def serial_correlation(c: Column) -> Column:
     last = F.size(c["off"]) - 1
     products = total(F.zip_with(F.slice(c["off"], 1, last), F.slice(c["off"], 2, last), lambda a, b: a * b))
     squares = F.greatest(total(F.transform(c["off"], lambda a: a * a)), F.lit(1e-6))
-    return 2 * upper_tail(F.abs(products / squares * F.sqrt(c["n"])))
+    return F.abs(products / squares * F.sqrt(c["n"]))
+
+
+def by_encoding(values: dict[str, object], c: Column) -> Column:
+    return F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), c["encoding"])
+
+
+def unfamiliar(chances: np.ndarray) -> Callable[[Column], Column]:
+    """Pairs of characters: near 0 if they are those of words, by ``chances``."""
+    scores = F.lit(scores_of(chances).ravel())
+    moments = {name: random_moments(chances, symbols) for name, symbols in ALPHABETS.items()}
+
+    def test(c: Column) -> Column:
+        last = F.size(c["folded"]) - 1
+        seen = total(F.zip_with(F.slice(c["folded"], 1, last), F.slice(c["folded"], 2, last), lambda a, b: F.element_at(scores, a * len(SYMBOLS) + b + 1)))
+        mean, spread = (by_encoding({name: m[i] for name, m in moments.items()}, c) for i in (0, 1))
+        return (seen - last * mean) / F.sqrt(last * spread)
+
+    return test
+
+
+def surprise(c: Column) -> Column:
+    """Minus the logarithms of the four p-values.  Runs and correlation count in both directions."""
+    tails = {"uniform": 1, "runs": 2, "serial": 2, "pairs": 1}
+    return -sum(F.log(F.greatest(sides * upper_tail(c[name]), F.lit(1e-99))) for name, sides in tails.items())
 
 
 def fisher(c: Column) -> Column:
-    """One p-value of the three tests together (chi-squared with six degrees of freedom)."""
-    half = -(F.log(F.greatest(c["uniform"], F.lit(1e-99))) + F.log(F.greatest(c["runs"], F.lit(1e-99))) + F.log(F.greatest(c["serial"], F.lit(1e-99))))
-    return F.exp(-half) * (1 + half + half * half / 2)
+    """One p-value of the four tests together (chi-squared with eight degrees of freedom)."""
+    half = c["surprise"]
+    return F.exp(-half) * (1 + half + half * half / 2 + half * half * half / 6)
 
 
 # What the tests need of a candidate, in order: each step may use the ones before.
-BATTERY: dict[str, Callable[[Column], Column]] = {
-    "alphabet": lambda c: F.element_at(F.create_map(*[F.lit(x) for pair in ALPHABETS.items() for x in pair]), c["encoding"]),
+# The four tests give standard normal values; "pairs" is the one that ``unfamiliar`` makes for a corpus.
+BATTERY: dict[str, Callable[[Column], Column] | None] = {
+    "alphabet": lambda c: by_encoding(ALPHABETS, c),
     "places": lambda c: F.transform(F.filter(F.split(c["value"], ""), lambda x: x != ""), lambda x: F.instr(c["alphabet"], x).cast("double")),
     "n": lambda c: F.size(c["places"]).cast("double"),
     "k": lambda c: F.length(c["alphabet"]).cast("double"),
     "halves": lambda c: F.array_join(F.transform(c["places"], lambda p: F.when(p > c["k"] / 2, "H").otherwise("L")), ""),
     "mean": lambda c: total(c["places"]) / c["n"],
     "off": lambda c: F.transform(c["places"], lambda p: p - c["mean"]),
-    "uniform": chi_squared, "runs": runs, "serial": serial_correlation, "p": fisher,
+    "folded": lambda c: F.transform(F.filter(F.split(F.lower(c["value"]), ""), lambda x: x != ""), lambda x: F.greatest(F.instr(F.lit(SYMBOLS), x) - 1, F.lit(0))),
+    "uniform": chi_squared, "runs": runs, "serial": serial_correlation, "pairs": None, "surprise": surprise, "p": fisher,
     # strings of similar length are judged together: 20 to 31 symbols, 32 to 63, and so on
     "family": lambda c: F.concat_ws(":", c["encoding"], F.floor(F.log2(c["n"])).cast("string")),
     "step": lambda c: F.least(F.lit(STEPS - 1), F.floor(c["p"] * STEPS)).cast("int"),
 }
 
 
-def tested(rows: DataFrame, name: str) -> DataFrame:
+def tested(rows: DataFrame, name: str, chances: np.ndarray) -> DataFrame:
     """Replaces an array of spans by those with an encoding, with their test results."""
     found = F.filter(F.transform(name, lambda c: c.withField("encoding", encoding_of(c["value"]))), lambda c: c["encoding"].isNotNull())
-    for field, make in BATTERY.items():
+    for field, make in (BATTERY | {"pairs": unfamiliar(chances)}).items():
         found = F.transform(found, lambda c: c.withField(field, make(c)))
     return rows.withColumn(name, F.transform(found, lambda c: F.struct(*[c[f].alias(f) for f in ("start", "stop", "family", "step")])))
 
@@ -114,7 +147,7 @@ def of_kind(spans: Column, kind: int) -> Column:
     return F.transform(spans, lambda c: F.struct(c["start"].alias("start"), F.lit(kind).alias("kind"), c["stop"].alias("stop")))
 
 
-def candidates(docs: DataFrame) -> DataFrame:
+def candidates(docs: DataFrame, chances: np.ndarray) -> DataFrame:
     """``(doc_id, known, random)``: spans of known forms, ordered, and tested
     spans of other strings that overlap none of those."""
     rows = with_matches(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text", PATTERNS)
@@ -123,20 +156,50 @@ def candidates(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("assign", F.filter("assign", lambda c: value(c) >= 8))
     rows = rows.select("doc_id", F.array_sort(F.concat(*[of_kind(F.col(k), i) for i, k in enumerate(KINDS[:3])])).alias("known"), "random")
     apart = lambda c: ~F.exists("known", lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"]))
-    return tested(rows.withColumn("random", F.filter("random", apart)), "random")
+    return tested(rows.withColumn("random", F.filter("random", apart)), "random", chances)
+
+
+def steps_of(rows: DataFrame) -> dict[str, dict[int, int]]:
+    """For each family the number of tested strings at each step of p-values:
+    some thousands of rows at most, however large the corpus."""
+    counts: dict[str, dict[int, int]] = defaultdict(dict)
+    for r in rows.select(F.explode("random").alias("c")).groupBy("c.family", "c.step").count().collect():
+        counts[r["family"]][r["step"]] = r["count"]
+    return counts
+
+
+def like(family: str) -> tuple[str, int]:
+    """Encoding and length class of the sample strings that stand for a family."""
+    encoding, size = family.split(":")
+    return encoding, min(int(size), LONGEST_FAMILY)
 
 
-def accepted_steps(counts: dict[str, dict[int, int]]) -> dict[str, int]:
-    """For each family the lowest step of p-values to accept.  Random strings
-    fill all steps evenly, so the upper half of the steps tells their number
-    (one more, for small counts), and what lies above that is ordinary.  The
-    lowest step is never accepted: there the tests speak against randomness."""
+def ordinary_steps(docs: DataFrame, chances: np.ndarray, families: list[str]) -> dict[str, dict[int, int]]:
+    """The steps that ordinary strings of each family reach."""
+    kinds = sorted({like(f) for f in families})
+    if not kinds:
+        return {}
+    made = [(s,) for encoding, size in kinds for s in ordinary_strings(chances, ALPHABETS[encoding], max(20, 2**size), SAMPLES)]
+    spans = F.array(F.struct(F.lit(0).alias("start"), F.length("value").alias("stop"), "value"))
+    found = steps_of(tested(docs.sparkSession.createDataFrame(made, "value string").select(spans.alias("random")), "random", chances))
+    return {f: found.get("{}:{}".format(*like(f)), {}) for f in families}
+
+
+def accepted_steps(counts: dict[str, dict[int, int]], ordinary: dict[str, dict[int, int]]) -> dict[str, int]:
+    """For each family the lowest step of p-values to accept.  Two estimates of
+    the ordinary strings from a step on must both be small: as many as there
+    would be if all strings of the family were like the ``ordinary`` samples, and
+    those beyond an even spread over all steps, which random strings have and
+    whose height the upper half of the steps tells (one more, for small counts).
+    The lowest step is never accepted: there the tests speak against randomness."""
     found = {}
     for family, steps in counts.items():
+        samples = ordinary.get(family, {})
         per_step = 2 * (1 + sum(n for k, n in steps.items() if k >= STEPS // 2)) / STEPS
         for low in range(1, STEPS):
             above = sum(n for k, n in steps.items() if k >= low)
-            if above and 1 - per_step * (STEPS - low) / above <= FALSE_SHARE:
+            share = (1 + sum(n for k, n in samples.items() if k >= low)) / (1 + sum(samples.values()))
+            if above and max(share * sum(steps.values()), above - per_step * (STEPS - low)) <= FALSE_SHARE * above:
                 found[family] = low
                 break
     return found
@@ -146,12 +209,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """``(doc_id, spans)`` for every row of ``docs``: an array of ``(start, kind,
     stop)`` in order, where ``kind`` is a place in ``KINDS`` and places in the
     text are code points, ends exclusive.  Null texts have no spans."""
-    rows = candidates(docs)
-    # a row for each family and step at most: some hundreds, however large the corpus
-    counts: dict[str, dict[int, int]] = defaultdict(dict)
-    for r in rows.select(F.explode("random").alias("c")).groupBy("c.family", "c.step").count().collect():
-        counts[r["family"]][r["step"]] = r["count"]
-    lowest = F.create_map(*[F.lit(x) for pair in {"": STEPS, **accepted_steps(counts)}.items() for x in pair])
+    chances = pair_chances(docs)
+    rows = candidates(docs, chances)
+    counts = steps_of(rows)
+    accepted = accepted_steps(counts, ordinary_steps(docs, chances, list(counts)))
+    lowest = F.create_map(*[F.lit(x) for pair in {"": STEPS, **accepted}.items() for x in pair])
     random = F.filter("random", lambda c: c["step"] >= F.coalesce(F.element_at(lowest, c["family"]), F.lit(STEPS)))
     spans = F.concat("known", of_kind(random, KINDS.index("random")))
     return rows.select("doc_id", F.array_sort(spans).alias("spans"))

@@ -62,6 +62,23 @@ def test_known_secrets_and_random_strings_are_found(spark):
     assert found == {"assign": "password = 'hunter2hunter2", "access": "AKIA" + "Q7" * 8, "hex": "0a" * 16, "random": token}
 
 
+IDENTIFIERS = """GoogleAnalytics4Setup ThinkPadX1CarbonGen9 Java8StreamGroupingBy Windows11UpdateGuide Python3AsyncGenerator
+    Http2ConnectionHandler Sha256ChecksumVerifier Utf8StringDecoderTest Oauth2ClientRegistry Base64ImageConverter Samsung4kMonitorReview""".split()
+
+
+def random_strings(seed: int, count: int, length: int = 24) -> list[str]:
+    """Made-up credentials."""
+    r = random.Random(seed)
+    return ["".join(r.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(length)) for _ in range(count)]
+
+
+def test_ordinary_names_are_no_random_strings(spark):
+    assert [r.doc_id for r in secrets.find_secrets(table(spark, IDENTIFIERS)).collect() if r.spans] == []
+    assert [r.doc_id for r in secrets.find_secrets(table(spark, IDENTIFIERS[:1])).collect() if r.spans] == []
+    mixed = secrets.find_secrets(table(spark, IDENTIFIERS + random_strings(4, 200))).where(F.size("spans") > 0).collect()
+    assert min(r.doc_id for r in mixed) > len(IDENTIFIERS) and len(mixed) > 180
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = "4111 1111 1111 1111, +1 (212) 555-0100, 10.0.0.1, 078-05-1120, 1999-12-31, ann@mail.test; 1234567812345678 stays"
     one, two = (r.text for r in pseudonyms.pseudonymize(table(spark, [text, "again 10.0.0.1 and 1999-12-31"]), "key").orderBy("doc_id").collect())
