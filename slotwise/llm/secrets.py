@@ -132,6 +132,7 @@ BATTERY: dict[str, Callable[[Column], Column] | None] = {
     # strings of similar length are judged together: 20 to 31 symbols, 32 to 63, and so on
     "family": lambda c: F.concat_ws(":", c["encoding"], F.floor(F.log2(c["n"])).cast("string")),
     "step": lambda c: F.least(F.lit(STEPS - 1), F.floor(c["p"] * STEPS)).cast("int"),
+    "key": lambda c: F.xxhash64(c["value"]),
 }
 
 
@@ -140,7 +141,7 @@ def tested(rows: DataFrame, name: str, chances: np.ndarray) -> DataFrame:
     found = F.filter(F.transform(name, lambda c: c.withField("encoding", encoding_of(c["value"]))), lambda c: c["encoding"].isNotNull())
     for field, make in (BATTERY | {"pairs": unfamiliar(chances)}).items():
         found = F.transform(found, lambda c: c.withField(field, make(c)))
-    return rows.withColumn(name, F.transform(found, lambda c: F.struct(*[c[f].alias(f) for f in ("start", "stop", "family", "step")])))
+    return rows.withColumn(name, F.transform(found, lambda c: F.struct(*[c[f].alias(f) for f in ("start", "stop", "family", "step", "key")])))
 
 
 def of_kind(spans: Column, kind: int) -> Column:
@@ -160,10 +161,12 @@ def candidates(docs: DataFrame, chances: np.ndarray) -> DataFrame:
 
 
 def steps_of(rows: DataFrame) -> dict[str, dict[int, int]]:
-    """For each family the number of tested strings at each step of p-values:
+    """For each family the number of different strings at each step of p-values:
     some thousands of rows at most, however large the corpus."""
     counts: dict[str, dict[int, int]] = defaultdict(dict)
-    for r in rows.select(F.explode("random").alias("c")).groupBy("c.family", "c.step").count().collect():
+    # a string that is copied often says no more than one that occurs once
+    strings = rows.select(F.explode("random").alias("c")).select("c.family", "c.step", "c.key").distinct()
+    for r in strings.groupBy("family", "step").count().collect():
         counts[r["family"]][r["step"]] = r["count"]
     return counts
 

@@ -79,6 +79,14 @@ def test_ordinary_names_are_no_random_strings(spark):
     assert min(r.doc_id for r in mixed) > len(IDENTIFIERS) and len(mixed) > 180
 
 
+def test_copies_of_one_string_do_not_hide_others(spark):
+    strings = random_strings(4, 200)
+    found = lambda texts: {r.doc_id for r in secrets.find_secrets(table(spark, texts)).where(F.size("spans") > 0).collect()}
+    alone = found(strings)
+    for copied in strings[:3]:
+        assert {i for i in found(strings + [copied] * 2000) if i <= len(strings)} == alone
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = "4111 1111 1111 1111, +1 (212) 555-0100, 10.0.0.1, 078-05-1120, 1999-12-31, ann@mail.test; 1234567812345678 stays"
     one, two = (r.text for r in pseudonyms.pseudonymize(table(spark, [text, "again 10.0.0.1 and 1999-12-31"]), "key").orderBy("doc_id").collect())
