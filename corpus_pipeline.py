@@ -1,5 +1,5 @@
-"""From raw documents to tokens: drop toxic documents, near-duplicates,
-contaminated documents and documents with secrets, then encode the rest.
+"""From raw documents to tokens: drop toxic documents, near-duplicates and
+contaminated documents, hide secrets, then encode the texts.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on what the one before
 kept; its result is written and read again, so a lost executor never costs more
@@ -42,9 +42,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which no secret was found."""
-    found = secrets.find_secrets(docs)
-    return kept(docs, found.select("doc_id", (F.size("spans") == 0).alias("keep")))
+    """All documents, with marks in the places of secrets."""
+    return secrets.hide_secrets(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

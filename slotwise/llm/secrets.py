@@ -149,13 +149,13 @@ def of_kind(spans: Column, kind: int) -> Column:
 
 
 def candidates(docs: DataFrame, chances: np.ndarray) -> DataFrame:
-    """``(doc_id, known, random)``: spans of known forms, ordered, and tested
-    spans of other strings that overlap none of those."""
-    rows = with_matches(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text", PATTERNS)
-    rows = rows.select("doc_id", *[located(k, f"{k}_gaps").alias(k) for k in KINDS])
+    """``(row, known, random)``: the whole row of ``docs``, spans of known forms,
+    ordered, and tested spans of other strings that overlap none of those."""
+    rows = with_matches(docs.select(F.struct(*docs.columns).alias("row"), F.coalesce("text", F.lit("")).alias("text")), "text", PATTERNS)
+    rows = rows.select("row", *[located(k, f"{k}_gaps").alias(k) for k in KINDS])
     value = lambda c: F.length(F.regexp_extract(c["value"], ASSIGNED, 2))
     rows = rows.withColumn("assign", F.filter("assign", lambda c: value(c) >= 8))
-    rows = rows.select("doc_id", F.array_sort(F.concat(*[of_kind(F.col(k), i) for i, k in enumerate(KINDS[:3])])).alias("known"), "random")
+    rows = rows.select("row", F.array_sort(F.concat(*[of_kind(F.col(k), i) for i, k in enumerate(KINDS[:3])])).alias("known"), "random")
     apart = lambda c: ~F.exists("known", lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"]))
     return tested(rows.withColumn("random", F.filter("random", apart)), "random", chances)
 
@@ -208,10 +208,8 @@ def accepted_steps(counts: dict[str, dict[int, int]], ordinary: dict[str, dict[i
     return found
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """``(doc_id, spans)`` for every row of ``docs``: an array of ``(start, kind,
-    stop)`` in order, where ``kind`` is a place in ``KINDS`` and places in the
-    text are code points, ends exclusive.  Null texts have no spans."""
+def with_secrets(docs: DataFrame) -> DataFrame:
+    """``(row, spans)``: each whole row of ``docs`` and the secrets in its text."""
     chances = pair_chances(docs)
     rows = candidates(docs, chances)
     counts = steps_of(rows)
@@ -219,4 +217,42 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     lowest = F.create_map(*[F.lit(x) for pair in {"": STEPS, **accepted}.items() for x in pair])
     random = F.filter("random", lambda c: c["step"] >= F.coalesce(F.element_at(lowest, c["family"]), F.lit(STEPS)))
     spans = F.concat("known", of_kind(random, KINDS.index("random")))
-    return rows.select("doc_id", F.array_sort(spans).alias("spans"))
+    return rows.select("row", F.array_sort(spans).alias("spans"))
+
+
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """``(doc_id, spans)`` for every row of ``docs``: an array of ``(start, kind,
+    stop)`` in order, where ``kind`` is a place in ``KINDS`` and places in the
+    text are code points, ends exclusive.  Null texts have no spans."""
+    return with_secrets(docs.select("doc_id", "text")).select("row.doc_id", "spans")
+
+
+def hide_secrets(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a mark such as ``<secret-hex>`` in the place of
+    each secret.  Of an assignment only the value is replaced, and secrets that
+    overlap get one mark."""
+    # four bytes a code point, so that a part is cut out without reading what is before it
+    rows = with_secrets(docs).withColumn("wide", F.when(F.size("spans") > 0, F.encode("row.text", "UTF-32")))
+    order = F.unhex(F.lit("0000FEFF"))  # a byte order mark, which decoding takes off
+
+    def part(start: Column, stop: Column) -> Column:
+        return F.decode(F.concat(order, F.substring("wide", start * 4 + 1, (stop - start) * 4)), "UTF-32")
+
+    def hidden(c: Column) -> Column:
+        value = F.length(F.regexp_extract(part(c["start"], c["stop"]), ASSIGNED, 2))
+        start = F.when(c["kind"] == KINDS.index("assign"), c["stop"] - value).otherwise(c["start"])
+        return F.struct(start.alias("start"), c["stop"].alias("stop"), c["kind"].alias("kind"))
+
+    kept = "array<struct<start:int,stop:int,kind:int>>"
+
+    def after(state: Column, c: Column) -> Column:
+        before = F.array(F.struct(state["at"].alias("start"), c["start"].alias("stop"), c["kind"].alias("kind"))).cast(kept)
+        return F.struct(F.greatest(state["at"], c["stop"]).alias("at"),
+                        F.when(c["start"] >= state["at"], F.concat(state["kept"], before)).otherwise(state["kept"]).alias("kept"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(kept).alias("kept"))
+    rows = rows.withColumn("cut", F.when(F.size("spans") > 0, F.aggregate(F.array_sort(F.transform("spans", hidden)), start, after)))
+    marks = F.array(*[F.lit(f"<secret-{k}>") for k in KINDS])
+    parts = F.transform("cut.kept", lambda c: F.concat(part(c["start"], c["stop"]), F.element_at(marks, c["kind"] + 1)))
+    text = F.when(F.size("spans") > 0, F.concat(F.array_join(parts, ""), part(F.col("cut.at"), F.length("row.text")))).otherwise(F.col("row.text"))
+    return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -87,6 +87,16 @@ def test_copies_of_one_string_do_not_hide_others(spark):
         assert {i for i in found(strings + [copied] * 2000) if i <= len(strings)} == alone
 
 
+def test_the_corpus_keeps_documents_with_secrets_but_not_the_secrets(spark):
+    import corpus_pipeline
+
+    texts = ["\ufeffé😀 The secret: practising daily", f"a password = 'hunter2hunter2' b token=AKIA{'Q7' * 8}; {'0a' * 16}", "plain", None]
+    rows = corpus_pipeline.without_secrets(spark, table(spark, texts), "")
+    assert rows.columns == ["doc_id", "text", "score", "words"]
+    assert [r.text for r in rows.orderBy("doc_id").collect()] == [
+        "\ufeffé😀 The secret: <secret-assign> daily", "a password = '<secret-assign>' b token=<secret-assign>; <secret-hex>", "plain", None]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = "4111 1111 1111 1111, +1 (212) 555-0100, 10.0.0.1, 078-05-1120, 1999-12-31, ann@mail.test; 1234567812345678 stays"
     one, two = (r.text for r in pseudonyms.pseudonymize(table(spark, [text, "again 10.0.0.1 and 1999-12-31"]), "key").orderBy("doc_id").collect())
