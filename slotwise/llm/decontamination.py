@@ -2,9 +2,10 @@
 index.
 
 The index holds postings (term, text, position) of training tokens.  Only the
-terms by which a benchmark passage is looked up are needed: the rarest term of
-each window of words, by its count in the whole corpus, so common words cost
-nothing.  Each posting carries the terms around it.  Shifting a posting by its
+terms by which a benchmark passage is looked up are needed: the rarest terms of
+each window of words, by their counts in the whole corpus, so common words cost
+little.  There is one more of them than a proximity match may lack, so a changed
+copy still has one.  Each posting carries the terms around it.  Shifting a posting by its
 term's place in the benchmark item aligns both, and the terms that agree in
 place without a gap are an exact phrase; terms that are merely close by make a
 proximity match.
@@ -63,19 +64,24 @@ def tokenized(docs: DataFrame) -> DataFrame:
     return materialize(docs.select("doc_id", F.md5("text").alias("text_key"), words_of(F.col("text")).alias("words")), "tokens")
 
 
-def rarest_terms(items: DataFrame, tokens: DataFrame, window: int) -> DataFrame:
+def rarest_terms(items: DataFrame, tokens: DataFrame, window: int, near_share: float) -> DataFrame:
     """``(term, item_id, least, item_around)``: for each window of each item
-    its rarest term in the corpus.  Windows with a term that the corpus lacks
-    can't occur and are left out.  ``least`` words must agree in a row."""
+    its rarest terms, one more than a copy with ``near_share`` of the terms may
+    lack.  Those that the corpus lacks count among them, but can't be looked up.
+    ``least`` words must agree in a row."""
     words = items.select("item_id", words_of(F.col("text")).alias("words")).withColumn("item", F.xxhash64("item_id", "words")).dropDuplicates(["item"])
     places = materialize(with_around(placed(words, window - 1, " "), window - 1), "benchmark-terms")
     terms = sent_if_small(materialize(places.select("term").distinct(), "benchmark-vocabulary"))
     counts = tokens.select(F.explode("words").alias("term")).join(terms, "term").groupBy("term").count()
-    rank = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "at", "term", "around")
+    rank = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "at", "around")
     ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, window - 1)
     least = F.least(F.lit(window), F.col("n_words"))
-    picked = (places.join(counts, "term", "left").select("item_id", "at", "n_words", least.alias("least"), F.min(rank).over(ahead).alias("rarest"))
-              .where("at <= n_words - least and rarest.count > 0"))
+    ranked = (places.join(counts, "term", "left").select("item_id", "at", "n_words", least.alias("least"), F.array_sort(F.collect_list(rank).over(ahead)).alias("ranked"))
+              .where("at <= n_words - least"))
+    # a term that repeats in the window is taken once
+    once = F.filter("ranked", lambda x, i: (i == 0) | (F.element_at("ranked", F.greatest(i, F.lit(1)))["term"] != x["term"]))
+    lookups = F.size(once) - F.ceil(near_share * F.size(once) - 1e-9).cast("int") + 1
+    picked = ranked.select("item_id", "least", F.explode(F.slice(once, 1, lookups)).alias("rarest")).where("rarest.count > 0")
     # a passage that repeats inside an item is looked up once
     return picked.select("rarest.term", "item_id", "least", F.col("rarest.around").alias("item_around")).distinct()
 
@@ -85,8 +91,8 @@ def benchmark_matches(tokens: DataFrame, items: DataFrame, window: int = 13, nea
     posting: words ``first`` to ``last`` of the text with that md5 are an exact
     phrase of at least ``window`` words of the item (all of it, if it is
     shorter), or, where ``exact`` is false, hold at least ``near_share`` of a
-    window's terms close to its rarest one.  Items without words match nothing."""
-    keys = materialize(rarest_terms(items, tokens, window), "rarest-terms")
+    window's terms close to one of its rarest.  Items without words match nothing."""
+    keys = materialize(rarest_terms(items, tokens, window, near_share), "rarest-terms")
     reach = window - 1
     places = placed(tokens.select("text_key", "words"), reach, "")
     # a broadcast join moves no rows, so the terms around a word are cut out for the looked-up ones alone

@@ -142,6 +142,17 @@ def test_benchmark_phrases_are_found_whole(spark):
     assert found == {1: (66, 15, ["7"], True), 2: (3, 2, ["8"], True), 3: (12, 0, [], False), 4: (40, 0, [], False)}
 
 
+def test_benchmark_items_with_changed_words_are_near(spark):
+    words = [f"word{i}" for i in range(20)]
+    item, short = " ".join(words), "one two three four five six seven"
+    changed = " ".join("new" if i == 10 else w for i, w in enumerate(words))
+    # the second item's changed word occurs in another text
+    texts = [changed, "one two three other five six seven", "four is elsewhere", "one two three " * 3]
+    items = spark.createDataFrame([(7, item), (8, short)], "item_id BIGINT, text STRING")
+    found = {r.doc_id: (r.n_hit, r.near_items) for r in decontamination.contamination(table(spark, texts), items).collect()}
+    assert found == {1: (0, ["7"]), 2: (0, ["8"]), 3: (0, []), 4: (0, [])}
+
+
 def test_repeats_match_brute_force(spark):
     shared = prose(9, 12)
     texts = [shared + prose(1, 9), prose(2, 9) + shared, "é" + shared[:49], shared * 2, "short"]
