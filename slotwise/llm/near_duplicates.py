@@ -64,6 +64,12 @@ def signature_of(shingles: np.ndarray) -> np.ndarray:
     return np.minimum.reduce(least)
 
 
+def short_signature(values: np.ndarray) -> np.ndarray:
+    """The lowest byte of each value.  The high ones are nearly always 0 in the
+    smallest values of a large set, so unrelated texts would agree in them."""
+    return values.astype(np.uint8)
+
+
 def sign(docs: DataFrame, size: int) -> DataFrame:
     """A row of ``SIGNED`` for each document; sets without shingles have null keys."""
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,7 +84,7 @@ def sign(docs: DataFrame, size: int) -> DataFrame:
                 values = signature_of(s)
                 keys.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
                 bands.append([xxhash.xxh3_64_intdigest(b.tobytes(), seed=k) - 2**63 for k, b in enumerate(values.reshape(BANDS, ROWS))])
-                signatures.append((values >> np.uint32(24)).astype(np.uint8).tobytes())
+                signatures.append(short_signature(values).tobytes())
             yield batch[["doc_id", "text_key"]].assign(n_shingles=n, set_key=keys, bands=bands, signature=signatures)
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")

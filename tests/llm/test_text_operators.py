@@ -134,6 +134,11 @@ def test_near_duplicates_match_brute_force(spark):
     assert found == dict(enumerate(group))
 
 
+def test_signatures_of_unrelated_long_texts_differ():
+    one, two = (near_duplicates.short_signature(near_duplicates.signature_of(near_duplicates.shingle_set(prose(k, 1000), 5))) for k in (1, 2))
+    assert (one == two).mean() < 0.05
+
+
 def test_benchmark_phrases_are_found_whole(spark):
     item, short = prose(1, 30), "Tiny item"
     texts = [prose(2, 50) + " " + " ".join(item.split()[5:20]) + " end", "a TINY, item!", " ".join(item.split()[:12]), prose(3, 40)]
