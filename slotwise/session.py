@@ -52,10 +52,14 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
         df.write.mode("errorifexists").parquet(path)
     finally:
         spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
-    # the folder was made here; it goes when the session's file system closes
+    delete_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this session made deleted when its file system closes."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
