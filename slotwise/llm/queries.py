@@ -3,11 +3,15 @@ results that are easy to compare between runs."""
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import decontamination, fingerprints, language, near_duplicates, pieces, pseudonyms, quality, repeats, secrets, toxicity
+from slotwise.llm import decontamination, fingerprints, language, near_duplicates, pieces, pseudonyms, quality, repeats, secrets, token_files, toxicity, vector_codes
 from slotwise.llm.training import is_held_out
+from slotwise.session import delete_at_exit, fresh_folder, materialize
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,3 +97,24 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     earlier documents have."""
     found = repeats.remove_repeats(table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings as codes of 16 bytes, with the error of each and of all
+    that share its label."""
+    found, books = vector_codes.compress_vectors(table(spark, root, "embeddings").select("vec_id", "embedding", "label"))
+    found = materialize(found, "vector-codes")
+    label = F.struct(F.coalesce("label", F.lit(0)).alias("label"), F.col("label").isNull().alias("none"))
+    sums = found.groupBy(label.alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return found.withColumn("same", label).join(sums, "same").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's place and ids in files of tokens, read back from them."""
+    folder = fresh_folder(spark, "token-files")
+    files = token_files.write_token_files(table(spark, root, "documents"), folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2)
+    delete_at_exit(spark, folder)
+    return token_files.read_token_files(files).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                                                      F.crc32("ids").alias("ids_crc32"))
