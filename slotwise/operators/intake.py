@@ -157,6 +157,22 @@ def booking_rules(policy: Policy, prefix: list[tuple[str, Column]], customer: bo
     ]
 
 
+def staff_rules(policy: Policy = DEFAULT_POLICY) -> list[tuple[str, Column]]:
+    """What is checked first in bookings that staff enter."""
+    return [
+        ("malformed", malformed()),
+        ("unauthorized", ~F.col("is_admin_token")),
+        ("bad_first_name", short_name(F.col("first_name"), policy)),
+        ("bad_last_name", short_name(F.col("last_name"), policy)),
+        ("bad_phone", bad_phone(F.col("phone"), policy, allow_empty=True)),
+    ]
+
+
+def customer_rules() -> list[tuple[str, Column]]:
+    """What is checked first in bookings that customers make."""
+    return [("malformed", malformed()), ("unknown_customer", F.col("token_customer").isNull())]
+
+
 def number_updates(updates: DataFrame, booking_changes: DataFrame) -> DataFrame:
     """Give change-log UPDATE rows their change_seq: after the booking's
     last logged change, in request order."""
@@ -187,13 +203,7 @@ def staff_booking_decisions(parsed: DataFrame, customers: DataFrame, facts: Data
     req = with_admin_flag(req, customers, F.col("access_token"))
     req = with_prices(req, services)
     req = with_slot_facts(req, facts, "booking_date", "booking_time_min")
-    rules = booking_rules(policy, [
-        ("malformed", malformed()),
-        ("unauthorized", ~F.col("is_admin_token")),
-        ("bad_first_name", short_name(F.col("first_name"), policy)),
-        ("bad_last_name", short_name(F.col("last_name"), policy)),
-        ("bad_phone", bad_phone(F.col("phone"), policy, allow_empty=True)),
-    ], customer=False)
+    rules = booking_rules(policy, staff_rules(policy), customer=False)
     return _decide_bookings(req, first_failure(rules, _no_failure()), policy)
 
 
@@ -205,13 +215,7 @@ def capacity_candidates(parsed: DataFrame, customers: DataFrame, facts: DataFram
     req = with_admin_flag(req, customers, F.col("access_token"))
     req = with_prices(req, services)
     req = with_slot_facts(req, facts, "booking_date", "booking_time_min")
-    rules = booking_rules(policy, [
-        ("malformed", malformed()),
-        ("unauthorized", ~F.col("is_admin_token")),
-        ("bad_first_name", short_name(F.col("first_name"), policy)),
-        ("bad_last_name", short_name(F.col("last_name"), policy)),
-        ("bad_phone", bad_phone(F.col("phone"), policy, allow_empty=True)),
-    ], customer=False)
+    rules = booking_rules(policy, staff_rules(policy), customer=False)
     passing = req.where(first_failure(rules, _no_failure()).isNull()).withColumnRenamed("booking_time_min", "slot_min")
     ranked = rank_within(passing, ["site_id", "booking_date", "slot_min"], ORDER, "rank")
     return ranked.select(
@@ -339,10 +343,7 @@ def customer_booking_intake(parsed: DataFrame, customers: DataFrame, bookings: D
     req = with_token_customer(req, customers)
     req = with_prices(req, services)
     req = with_slot_facts(req, facts, "booking_date", "booking_time_min")
-    rules = booking_rules(policy, [
-        ("malformed", malformed()),
-        ("unknown_customer", F.col("token_customer").isNull()),
-    ], customer=True)
+    rules = booking_rules(policy, customer_rules(), customer=True)
     decided = _decide_bookings(req, first_failure(rules, _no_failure()), policy)
     known = ~F.col("outcome").isin("malformed", "unknown_customer")
     outcomes = decided.select(
@@ -558,7 +559,11 @@ def unavailability_decisions(parsed: DataFrame, customers: DataFrame, closures:
 def unavailability_intake(parsed: DataFrame, customers: DataFrame, closures: DataFrame,
                           time_blocks: DataFrame) -> dict[str, DataFrame]:
     """Apply closure, block and removal requests; existing bookings are left alone."""
-    d = unavailability_decisions(parsed, customers, closures, time_blocks)
+    return apply_unavailability(unavailability_decisions(parsed, customers, closures, time_blocks), closures, time_blocks)
+
+
+def apply_unavailability(d: DataFrame, closures: DataFrame, time_blocks: DataFrame) -> dict[str, DataFrame]:
+    """The closures and blocks after ``unavailability_decisions``."""
     added_c = d.where((F.col("kind") == "closure") & (F.col("outcome") == "added")).select(
         F.col("new_item_id").alias("closure_id"), "site_id", "start_date", F.col("end_or_start").alias("end_date"),
         blank_to_null(F.col("reason")).alias("reason"), F.col("requested_at").alias("created_at"))

@@ -15,14 +15,15 @@ from slotwise.operators import validation as va
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import materialize, pin_utc
 from slotwise.sources.requests import INGESTED_COLUMNS, ingest_requests
-from slotwise.sources.tables import read_table
+from slotwise.sources.tables import read_table, undecided
 
 
 def _parsed(spark: SparkSession, root: str, *kinds: str, shared: bool = True) -> DataFrame:
-    """Typed requests of the given kinds.  ``shared`` parses them once into a
+    """Typed requests of the given kinds that no published batch has applied yet.  ``shared`` parses them once into a
     written stage, for intakes that read them from several branches; PINs are
     checked and dropped before."""
-    parsed = ingest_requests(read_table(spark, root, "requests"), kinds or None)
+    requests = read_table(spark, root, "requests")
+    parsed = ingest_requests(undecided(spark, root, requests) if shared else requests, kinds or None)
     return materialize(va.with_pin_problem(parsed), "requests") if shared else parsed
 
 

@@ -23,7 +23,7 @@ from slotwise.plans import outbox as op
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import materialize
 from slotwise.sources.sinks import publish_version, write_payload_folder
-from slotwise.sources.tables import SCHEMAS, read_table
+from slotwise.sources.tables import DECISIONS, SCHEMAS, read_table
 
 JOB_COLUMNS = [c.split()[0] for c in SCHEMAS["notification_jobs"].split(", ")]
 
@@ -42,11 +42,9 @@ def _as_jobs(candidates: DataFrame, jobs: DataFrame, created_seq: str | None = "
     )
 
 
-def _queue_for_changes(spark: SparkSession, root: str, new_changes: DataFrame, customers: DataFrame,
-                       policy: Policy) -> DataFrame:
+def queue_for_changes(jobs: DataFrame, new_changes: DataFrame, customers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The job table after the notices and reminders of ``new_changes`` are
     queued and the reminders they supersede are cancelled."""
-    jobs = read_table(spark, root, "notification_jobs")
     classified = nt.classify_changes(new_changes, customers, policy)
     candidates = nt.job_candidates(classified, policy)
     added = materialize(_as_jobs(candidates, jobs).select(*JOB_COLUMNS), "queued-jobs")
@@ -54,14 +52,19 @@ def _queue_for_changes(spark: SparkSession, root: str, new_changes: DataFrame, c
     return dp.replace_rows(queued, nt.superseding(queued, classified, policy).drop("superseded_at"))
 
 
+def decisions(outcomes: DataFrame) -> DataFrame:
+    """What a batch records of its requests, so that no later one applies them again."""
+    return outcomes.select("request_id", "site_id", "outcome")
+
+
 def publish_staff_bookings(spark: SparkSession, root: str, out: str, version: int,
                            policy: Policy = DEFAULT_POLICY) -> None:
     r = ip.apply_staff_bookings(spark, root, policy)
     changes = read_table(spark, root, "booking_changes")
     publish_version(spark, out, version, {
-        "outcomes": r["outcomes"], "customers": r["customers"], "bookings": r["bookings"],
+        "outcomes": r["outcomes"], DECISIONS: decisions(r["outcomes"]), "customers": r["customers"], "bookings": r["bookings"],
         "booking_changes": changes.unionByName(r["changes"]),
-        "notification_jobs": _queue_for_changes(spark, root, r["changes"], r["customers"], policy),
+        "notification_jobs": queue_for_changes(read_table(spark, root, "notification_jobs"), r["changes"], r["customers"], policy),
     })
 
 
@@ -70,9 +73,9 @@ def publish_customer_bookings(spark: SparkSession, root: str, out: str, version:
     r = ip.apply_customer_bookings(spark, root, policy)
     customers = read_table(spark, root, "customers")
     publish_version(spark, out, version, {
-        "outcomes": r["outcomes"], "bookings": r["bookings"],
+        "outcomes": r["outcomes"], DECISIONS: decisions(r["outcomes"]), "bookings": r["bookings"],
         "booking_changes": read_table(spark, root, "booking_changes").unionByName(r["changes"]),
-        "notification_jobs": _queue_for_changes(spark, root, r["changes"], customers, policy),
+        "notification_jobs": queue_for_changes(read_table(spark, root, "notification_jobs"), r["changes"], customers, policy),
     })
 
 
@@ -82,9 +85,9 @@ def publish_cancellations(spark: SparkSession, root: str, out: str, version: int
     customers = read_table(spark, root, "customers")
     changes = r["changes"].select(*[c.split()[0] for c in SCHEMAS["booking_changes"].split(", ")])
     publish_version(spark, out, version, {
-        "outcomes": r["outcomes"], "bookings": r["bookings"],
+        "outcomes": r["outcomes"], DECISIONS: decisions(r["outcomes"]), "bookings": r["bookings"],
         "booking_changes": read_table(spark, root, "booking_changes").unionByName(changes),
-        "notification_jobs": _queue_for_changes(spark, root, changes, customers, policy),
+        "notification_jobs": queue_for_changes(read_table(spark, root, "notification_jobs"), changes, customers, policy),
     })
 
 
@@ -94,29 +97,27 @@ def publish_reschedules(spark: SparkSession, root: str, out: str, version: int,
     customers = read_table(spark, root, "customers")
     changes = r["changes"].select(*[c.split()[0] for c in SCHEMAS["booking_changes"].split(", ")])
     publish_version(spark, out, version, {
-        "outcomes": r["outcomes"], "bookings": r["bookings"],
+        "outcomes": r["outcomes"], DECISIONS: decisions(r["outcomes"]), "bookings": r["bookings"],
         "booking_changes": read_table(spark, root, "booking_changes").unionByName(changes),
-        "notification_jobs": _queue_for_changes(spark, root, changes, customers, policy),
+        "notification_jobs": queue_for_changes(read_table(spark, root, "notification_jobs"), changes, customers, policy),
     })
 
 
 def publish_registrations(spark: SparkSession, root: str, out: str, version: int,
                           policy: Policy = DEFAULT_POLICY) -> None:
     r = ip.apply_registrations(spark, root, policy)
-    publish_version(spark, out, version, {"outcomes": r["outcomes"], "customers": r["customers"]})
+    publish_version(spark, out, version, {"outcomes": r["outcomes"], DECISIONS: decisions(r["outcomes"]), "customers": r["customers"]})
 
 
 def publish_unavailability(spark: SparkSession, root: str, out: str, version: int) -> None:
     r = ip.apply_unavailability(spark, root)
-    publish_version(spark, out, version, {"outcomes": r["outcomes"], "closures": r["closures"],
+    publish_version(spark, out, version, {"outcomes": r["outcomes"], DECISIONS: decisions(r["outcomes"]), "closures": r["closures"],
                                           "time_blocks": r["time_blocks"]})
 
 
-def publish_broadcasts(spark: SparkSession, root: str, out: str, version: int,
-                       policy: Policy = DEFAULT_POLICY) -> None:
-    r = ip.apply_broadcasts(spark, root, policy)
-    jobs = read_table(spark, root, "notification_jobs")
-    sent = r["jobs"].join(jobs.select("dedupe_key"), "dedupe_key", "left_anti")
+def with_broadcasts(jobs: DataFrame, broadcasts: DataFrame) -> DataFrame:
+    """The job table with one row for each broadcast that was sent."""
+    sent = broadcasts.join(jobs.select("dedupe_key"), "dedupe_key", "left_anti")
     numbered = assign_ids(sent.withColumn("changed_at", F.col("sent_at")), ["changed_at", "dedupe_key"], max_id(jobs))
     rows = numbered.select(
         "job_id", "site_id", "kind", "booking_id", "recipient_type", F.lit(None).cast("string").alias("recipient_external_id"),
@@ -124,7 +125,15 @@ def publish_broadcasts(spark: SparkSession, root: str, out: str, version: int,
         F.lit(None).cast("timestamp").alias("claimed_at"), "sent_at", "provider_message_id",
         F.lit(None).cast("string").alias("last_error"), "dedupe_key", F.col("sent_at").alias("created_at"),
         F.lit(-1).cast("bigint").alias("created_seq"))
-    publish_version(spark, out, version, {"outcomes": r["outcomes"], "notification_jobs": jobs.unionByName(rows)})
+    return jobs.unionByName(rows)
+
+
+def publish_broadcasts(spark: SparkSession, root: str, out: str, version: int,
+                       policy: Policy = DEFAULT_POLICY) -> None:
+    r = ip.apply_broadcasts(spark, root, policy)
+    publish_version(spark, out, version, {
+        "outcomes": r["outcomes"], DECISIONS: decisions(r["outcomes"]),
+        "notification_jobs": with_broadcasts(read_table(spark, root, "notification_jobs"), r["jobs"])})
 
 
 def publish_backfill(spark: SparkSession, root: str, out: str, version: int, policy: Policy = DEFAULT_POLICY,

@@ -72,6 +72,16 @@ def read_version(spark: SparkSession, root: str, name: str, version: int | None
     return spark.read.parquet(path)
 
 
+def read_all_versions(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The rows of a table that every version only adds to, from all commits
+    together; None if no commit holds it.  The driver sees one path a commit."""
+    if not folder_exists(spark, f"{root}/_commits"):
+        return None
+    commits = spark.read.schema("folder STRING, tables ARRAY<STRING>").parquet(f"{root}/_commits")
+    folders = [r.folder for r in commits.where(F.array_contains("tables", name)).select("folder").collect()]
+    return spark.read.parquet(*[f"{root}/{folder}/{name}" for folder in folders]) if folders else None
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """One JSON object per line, as a folder of part files."""
     df.write.mode("overwrite").json(path)

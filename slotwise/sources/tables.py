@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.sources.sinks import published_path
+from slotwise.sources.sinks import published_path, read_all_versions
 
 SCHEMAS: dict[str, str] = {
     "customers": (
@@ -68,5 +68,16 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+DECISIONS = "decided_requests"
+
+
+def undecided(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    """The requests that no batch published under ``root`` has decided yet.  Each
+    batch records its requests in the commit that changes the tables, so a log
+    can be read again without applying anything twice."""
+    decided = read_all_versions(spark, root.rstrip("/"), DECISIONS)
+    return requests if decided is None else requests.join(decided.select("request_id"), "request_id", "left_anti").select(requests.columns)
+
+
 def load_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in names}

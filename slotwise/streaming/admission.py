@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from slotwise.functions.ids import stable_uuid
 from slotwise.operators import intake as it
-from slotwise.operators.validation import bad_phone, first_failure, malformed, short_name, with_prices
+from slotwise.operators.validation import first_failure, with_prices
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.sources.requests import parse_bodies
 from slotwise.sources.sinks import latest_version, publish_version, read_version, write_table
@@ -69,13 +69,7 @@ def decide_stream(requests: DataFrame, customers: DataFrame, bookings: DataFrame
     facts = it.slot_facts(bookings, closures, time_blocks, policy)
     rows = it.with_slot_facts(with_prices(it.with_admin_flag(parsed, customers, F.col("access_token")), services),
                               facts, "booking_date", "booking_time_min")
-    rules = it.booking_rules(policy, [
-        ("malformed", malformed()),
-        ("unauthorized", ~F.col("is_admin_token")),
-        ("bad_first_name", short_name(F.col("first_name"), policy)),
-        ("bad_last_name", short_name(F.col("last_name"), policy)),
-        ("bad_phone", bad_phone(F.col("phone"), policy, allow_empty=True)),
-    ], customer=False)
+    rules = it.booking_rules(policy, it.staff_rules(policy), customer=False)
     rows = rows.withColumn("pre", first_failure(rules, F.lit(None).cast("string"))) \
         .withColumn("slot_min", F.col("booking_time_min"))
     cols = ["request_id", "site_id", "booking_date", "slot_min", "service", "list_price", "requested_at",
