@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,3 +112,42 @@ def phone_duplicates(customers: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
         )
         .where(F.col("customers") >= 2)
     )
+
+
+def merge_duplicates(customers: DataFrame, bookings: DataFrame, booking_changes: DataFrame, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
+    """Merges the customers that ``phone_duplicates`` lists.  One of each group
+    stays, with a PIN if any has one, then the smallest id; it gets the cleaned
+    phone, staff rights if any had them, and the others' bookings and changes.
+    ``merged`` maps removed ids to the ids that stay."""
+    members = phone_duplicates(customers, policy).select("phone_digits", (F.col("admins") > 0).alias("any_admin"), F.explode("customer_ids").alias("customer_id"), "site_id") \
+        .join(customers.select("customer_id", "has_pin"), "customer_id")
+    best = members.groupBy("site_id", "phone_digits").agg(F.min_by("customer_id", F.struct(~F.col("has_pin"), "customer_id")).alias("stays"))
+    members = members.join(best, ["site_id", "phone_digits"])
+    merged = members.where("customer_id <> stays").select("customer_id", "stays")
+    kept = members.where("customer_id = stays").select("customer_id", "phone_digits", "any_admin")
+    people = customers.join(merged, "customer_id", "left_anti").join(kept, "customer_id", "left").withColumns({
+        "phone": F.coalesce("phone_digits", "phone"), "is_admin": F.col("is_admin") | F.coalesce("any_admin", F.lit(False))})
+    moved = lambda rows: rows.join(merged, "customer_id", "left").withColumn("customer_id", F.coalesce("stays", "customer_id")).select(rows.columns)
+    return {"customers": people.select(customers.columns), "bookings": moved(bookings), "booking_changes": moved(booking_changes), "merged": merged}
+
+
+def forget_customers(customers: DataFrame, bookings: DataFrame, jobs: DataFrame, cutoff: dt.date) -> dict[str, DataFrame]:
+    """Clears names, phones, notes and messages of customers who aren't staff, were
+    created before ``cutoff`` and have no booking from then on.  ``cleared`` lists
+    the changed rows and columns, without the values."""
+    active = bookings.where(F.col("booking_date") >= F.lit(cutoff)).select("customer_id")
+    gone = customers.where(~F.col("is_admin") & (F.col("created_at") < F.lit(dt.datetime.combine(cutoff, dt.time(), dt.timezone.utc)))) \
+        .join(active, "customer_id", "left_anti").select("customer_id")
+    their_bookings = bookings.join(gone, "customer_id", "left_semi").select("booking_id")
+    out, records = {}, None
+    for name, rows, key, ids, blanks in (
+            ("customers", customers, "customer_id", gone, {"first_name": "", "last_name": "", "phone": None}),
+            ("bookings", bookings, "booking_id", their_bookings, {"notes": None}),
+            ("notification_jobs", jobs, "booking_id", their_bookings, {"message": "", "recipient_external_id": None, "last_error": None})):
+        marked = rows.join(ids.withColumn("__gone", F.lit(True)), key, "left")
+        out[name] = marked.withColumns({c: F.when(F.col("__gone"), F.lit(v)).otherwise(F.col(c)) for c, v in blanks.items()}).select(rows.columns)
+        held = F.array_compact(F.array(*[F.when(F.coalesce(F.col(c), F.lit("")) != "", F.lit(c)) for c in sorted(blanks)]))
+        record = marked.where("__gone").select(F.lit(name).alias("table_name"), F.col(rows.columns[0]).cast("string").alias("row_id"), "site_id", held.alias("cleared")) \
+            .where(F.size("cleared") > 0)
+        records = record if records is None else records.unionByName(record)
+    return out | {"cleared": records}

@@ -21,7 +21,7 @@ from slotwise.functions.clock import local_date
 from slotwise.functions.ids import placeholder_phone, stable_uuid
 from slotwise.functions.text import blank_to_null, digits_only, title_case, trim_white
 from slotwise.operators.availability import confirmed
-from slotwise.operators.folds import RESCHEDULE_SCHEMA, make_reschedule_fold
+from slotwise.operators.folds import fold_days
 from slotwise.operators.grid import closure_days, covered_days, hidden_grid_slots, on_grid, slot_starts
 from slotwise.operators.validation import (
     absent,
@@ -175,12 +175,12 @@ def customer_rules() -> list[tuple[str, Column]]:
 
 def number_updates(updates: DataFrame, booking_changes: DataFrame) -> DataFrame:
     """Give change-log UPDATE rows their change_seq: after the booking's
-    last logged change, in request order."""
+    last logged change, in request order.  ``request_id`` stays beside the log's columns."""
     last = booking_changes.groupBy("booking_id").agg(F.max("change_seq").alias("__last"))
     w = Window.partitionBy("booking_id").orderBy("changed_at", "request_id")
     return updates.join(last, "booking_id", "left").withColumn(
         "change_seq", (F.coalesce("__last", F.lit(0)) + F.row_number().over(w)).cast("bigint")
-    ).drop("__last", "request_id")
+    ).drop("__last")
 
 
 def update_rows(df: DataFrame) -> DataFrame:
@@ -410,9 +410,7 @@ def reschedule_intake(parsed: DataFrame, customers: DataFrame, bookings: DataFra
     ownership, the half-hour grid, closed weekdays, closures, blocks and the
     seats left once earlier moves are applied.
 
-    Requests are folded in arrival order per site and day with
-    ``cogroup.applyInPandas``: moves never leave their day, so days are
-    independent and each fold holds one day's requests and slot counts."""
+    Only requests that pass the fixed rules are applied in order, day by day."""
     req = parsed.where(F.col("kind") == "reschedule")
     bk = bookings.select(F.col("booking_id").alias("__bid"), F.col("site_id").alias("__bsite"),
                          F.col("customer_id").alias("b_customer"), F.col("status").alias("b_status"),
@@ -441,15 +439,16 @@ def reschedule_intake(parsed: DataFrame, customers: DataFrame, bookings: DataFra
     unfound = req.where(~found).select(
         "request_id", "site_id", "booking_id", F.coalesce("static_pre", F.lit("not_found")).alias("outcome"),
         F.lit(None).cast("int").alias("old_slot_min"), F.col("new_time_min").alias("new_slot_min"), "requested_at")
-    located = req.where(found).select("request_id", "site_id", "booking_id", "requested_at", "b_date", "b_slot",
-                                      "new_time_min", "static_pre", "static_post")
-    days = located.select("site_id", "b_date").distinct()
-    occ = confirmed(bookings).select("site_id", F.col("booking_date").alias("b_date"), "slot_min") \
-        .join(days, ["site_id", "b_date"], "left_semi") \
-        .groupBy("site_id", "b_date", "slot_min").agg(F.count(F.lit(1)).alias("occupied"))
-    folded = located.groupBy("site_id", "b_date").cogroup(occ.groupBy("site_id", "b_date")) \
-        .applyInPandas(make_reschedule_fold(policy.seats_per_slot), RESCHEDULE_SCHEMA)
-    outcomes = folded.unionByName(unfound)
+    located = materialize(req.where(found).select("request_id", "site_id", "booking_id", "requested_at", F.col("b_date").alias("booking_date"),
+                                                  F.col("b_slot").alias("own_slot"), F.col("new_time_min").alias("slot_min"), "static_pre",
+                                                  F.col("static_post").alias("refusal")), "moves")
+    folded = fold_days(located.where("static_pre IS NULL").drop("static_pre"), bookings, policy).select("request_id", "outcome")
+    before = Window.partitionBy("booking_id").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    moved_to = F.last(F.when(F.col("outcome") == "moved", F.col("slot_min")), ignorenulls=True).over(before)
+    outcomes = located.join(folded, "request_id", "left").withColumn("outcome", F.coalesce("static_pre", "outcome")).select(
+        "request_id", "site_id", "booking_id", "outcome", F.coalesce(moved_to, "own_slot").alias("old_slot_min"), F.col("slot_min").alias("new_slot_min"),
+        "requested_at")
+    outcomes = materialize(outcomes.unionByName(unfound), "moves")
     moves = outcomes.where(F.col("outcome") == "moved")
     last_move = moves.groupBy("booking_id").agg(F.max_by("new_slot_min", F.struct(*ORDER)).alias("__slot"))
     new_bookings = bookings.join(last_move, "booking_id", "left").withColumn(

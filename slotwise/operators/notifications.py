@@ -104,6 +104,11 @@ def change_notices(classified: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
         *CANDIDATE_COLUMNS, "title", "message", "changed_at")
 
 
+def reminder_wording(policy: Policy = DEFAULT_POLICY) -> list[Column]:
+    """The title and the message of each kind of reminder, as maps."""
+    return [F.create_map(*[x for k, _, _ in policy.reminder_leads for x in (F.lit(k), _message(k, policy)[i])]) for i in (0, 1)]
+
+
 def reminder_candidates(classified: DataFrame, policy: Policy = DEFAULT_POLICY, revive: bool = False) -> DataFrame:
     """Reminders of creations and moves whose send time is still ahead.
     ``revive`` adds the change number to the key, so a booking moved away
@@ -117,8 +122,7 @@ def reminder_candidates(classified: DataFrame, policy: Policy = DEFAULT_POLICY,
     exploded = rows.select("*", appointment.alias("appointment_at"), F.explode(leads).alias("lead"))
     send = F.col("appointment_at") - F.make_dt_interval(mins=F.col("lead.minutes"))
     out = exploded.withColumn("send_at", send).where(F.col("send_at") > F.col("changed_at"))
-    titles = F.create_map(*[x for k, _, _ in policy.reminder_leads for x in (F.lit(k), _message(k, policy)[0])])
-    texts = F.create_map(*[x for k, _, _ in policy.reminder_leads for x in (F.lit(k), _message(k, policy)[1])])
+    titles, texts = reminder_wording(policy)
     parts = [F.col("lead.prefix"), F.col("booking_id"), F.date_format("new_date", "yyyy-MM-dd"),
              hhmmss(F.col("new_slot_min"))] + ([F.col("change_seq").cast("string")] if revive else [])
     return out.select(
@@ -207,8 +211,24 @@ def backfill_reminders(bookings: DataFrame, customers: DataFrame, jobs: DataFram
     cand = out.select(
         F.concat_ws("-", F.col("lead.prefix"), F.col("booking_id"), F.date_format("booking_date", "yyyy-MM-dd"),
                     hhmmss(F.col("slot_min"))).alias("dedupe_key"),
-        "site_id", F.col("lead.kind").alias("kind"), "booking_id",
+        "site_id", F.col("lead.kind").alias("kind"), "booking_id", F.lit("customer").alias("recipient_type"),
         F.col("ext").alias("recipient_external_id"), F.col("send_at").alias("scheduled_for"),
         "customer_name", F.col("booking_date").alias("new_date"), F.col("slot_min").alias("new_slot_min"),
     )
-    return enqueue_jobs(jobs, cand)
+    titles, texts = reminder_wording(policy)
+    cand = cand.withColumns({"title": titles[F.col("kind")], "message": texts[F.col("kind")]})
+    return enqueue_jobs(jobs, cand.drop("customer_name", "new_date", "new_slot_min"))
+
+
+def moved_reminders(moves: DataFrame, customers: DataFrame, jobs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``(booking_id, change_seq, superseded)``: the keys of the reminders that each
+    move of a batch cancels, whatever their send time.  The first move of a booking
+    cancels what the outbox holds, each later one what the move before it queued.
+    ``moves`` are numbered change-log rows without gaps within a booking."""
+    first = moves.groupBy("booking_id").agg(F.min("change_seq").alias("change_seq"))
+    waiting = jobs.where(F.col("kind").isin(*REMINDER_KINDS) & F.col("status").isin(*WAITING)).select("booking_id", "dedupe_key").join(first, "booking_id")
+    queued = enqueue_jobs(jobs, _first_per_key(reminder_candidates(classify_changes(moves, customers, policy), policy))) \
+        .select("booking_id", (F.col("change_seq") + 1).alias("change_seq"), "dedupe_key")
+    return waiting.select("booking_id", "change_seq", "dedupe_key").unionByName(queued).join(
+        moves.select("booking_id", "change_seq"), ["booking_id", "change_seq"], "left_semi").groupBy("booking_id", "change_seq").agg(
+        F.sort_array(F.collect_list("dedupe_key")).alias("superseded"))

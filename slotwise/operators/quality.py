@@ -96,9 +96,9 @@ DEFAULTS = {
 
 
 def with_defaults(df: DataFrame, table: str) -> DataFrame:
-    """The table in its declared schema: missing columns are added (with the
-    declared default, else null) and null values of defaulted columns take
-    the default.  Column order follows the declaration."""
+    """The table in its declared schema: columns that an older snapshot lacks are
+    added with the declared default, else null.  Values that it holds stay, nulls
+    included.  Column order follows the declaration."""
     from slotwise.sources.tables import SCHEMAS
 
     defaults = DEFAULTS.get(table, {})
@@ -106,6 +106,5 @@ def with_defaults(df: DataFrame, table: str) -> DataFrame:
     for spec in SCHEMAS[table].split(", "):
         name, kind = spec.split(" ", 1)
         default = F.expr(defaults[name]).cast(kind) if name in defaults else F.lit(None).cast(kind)
-        value = F.col(name).cast(kind) if name in df.columns else default
-        cols.append((F.coalesce(value, default) if name in defaults else value).alias(name))
+        cols.append((F.col(name).cast(kind) if name in df.columns else default).alias(name))
     return df.select(*cols)

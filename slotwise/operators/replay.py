@@ -16,16 +16,13 @@ day, so days are independent.  Requests for a full slot are settled before it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.ids import placeholder_phone, stable_uuid
 from slotwise.functions.text import blank_to_null, digits_only, title_case
 from slotwise.operators import intake as it
-from slotwise.operators.availability import confirmed
+from slotwise.operators.folds import hand_out_seats, when
 from slotwise.operators.grid import slot_starts
 from slotwise.operators.validation import absent, bad_time, closed_weekday, first_failure, malformed, validate_registrations, with_prices
 from slotwise.policy import DEFAULT_POLICY, Policy
@@ -35,11 +32,6 @@ NEVER = "CAST(NULL AS STRUCT<requested_at: TIMESTAMP, request_id: BIGINT>)"
 ALWAYS = "named_struct('requested_at', TIMESTAMP'9999-12-31 00:00:00', 'request_id', 0L)"
 
 
-def when() -> Column:
-    """A request's place in the order of all requests."""
-    return F.struct("requested_at", "request_id")
-
-
 # ------------------------------------------------------ closures and blocks
 
 def periods(items: DataFrame, decided: DataFrame, item: str, stored: list[str], added: list[Column]) -> DataFrame:
@@ -73,64 +65,6 @@ def with_refusals(req: DataFrame, closures: DataFrame, blocks: DataFrame, day: s
     return req.drop("__day", "__slot", *[f"__{n}_{e}" for n in ("closed", "blocked") for e in ("until", "since")])
 
 
-# -------------------------------------------------------------------- seats
-
-def seat_fold(seats: int):
-    """Hands out the seats of each day in the order of its rows: first the seats
-    taken at the start (no request), then cancellations (no slot), bookings (no
-    booking yet) and moves.  Holds the counts of one day at a time."""
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        day, taken, moved = None, {}, {}
-        for batch in batches:
-            found = []
-            for site, date, request, booking, own, slot, refusal, n in zip(*(c.to_pylist() for c in batch.columns)):
-                if (site, date) != day:
-                    day, taken, moved = (site, date), {}, {}
-                if request is None:
-                    taken[slot] = n
-                    continue
-                now = moved.get(booking, own)
-                if slot is None:
-                    outcome = "cancelled"
-                elif slot == now:
-                    outcome = "unchanged"
-                elif refusal or taken.get(slot, 0) >= seats:
-                    outcome = refusal or "slot_full"
-                else:
-                    outcome = "accepted" if booking is None else "moved"
-                    taken[slot] = taken.get(slot, 0) + 1
-                if outcome in ("cancelled", "moved"):
-                    taken[now] = taken.get(now, 0) - 1
-                    moved[booking] = slot
-                found.append((request, outcome, now))
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.int32()))],
-                                             ["request_id", "outcome", "old_slot_min"])
-
-    return fold
-
-
-def hand_out_seats(wanted: DataFrame, changes: DataFrame, bookings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """``(request_id, outcome, old_slot_min)`` of requests for a seat (``wanted``)
-    and of cancellations and moves (``changes``).
-
-    Between two changes of a day, seats only fill up, so of the requests for a
-    slot that lie between them only the first ones can succeed.  The others are
-    full without a look at the day, however many there are."""
-    day, seats = ["site_id", "booking_date"], policy.seats_per_slot
-    freeing = changes.groupBy(*day).agg(F.collect_list(when()).alias("__changes"))
-    asked = wanted.join(freeing, day, "left").withColumn("__gap", F.coalesce(F.size(F.filter("__changes", lambda c: c < when())), F.lit(0))).drop("__changes")
-    order = Window.partitionBy(*day, "slot_min", "__gap").orderBy("requested_at", "request_id")
-    first = materialize(asked.withColumn("__rank", F.row_number().over(order)).where(F.col("__rank") <= seats).drop("__rank", "__gap"), "seat-requests")
-    events = first.unionByName(changes, allowMissingColumns=True)
-    taken = confirmed(bookings).join(events.select(*day).distinct(), day, "left_semi").groupBy(*day, "slot_min").agg(F.count(F.lit(1)).alias("n"))
-    columns = [F.col("site_id"), F.unix_date("booking_date").alias("day"), *map(F.col, ["request_id", "booking_id", "own_slot", "slot_min", "refusal", "n"])]
-    dealt = events.unionByName(taken, allowMissingColumns=True).repartition(*day) \
-        .sortWithinPartitions(*day, F.col("requested_at").asc_nulls_first(), "request_id")
-    found = dealt.select(columns).mapInArrow(seat_fold(seats), "request_id bigint, outcome string, old_slot_min int")
-    full = wanted.select("request_id").join(first.select("request_id"), "request_id", "left_anti")
-    return found.unionByName(full.withColumn("outcome", F.lit("slot_full")), allowMissingColumns=True)
-
-
 # ---------------------------------------------------------------- customers
 
 def merge_people(customers: DataFrame, walk_ins: DataFrame, registrations: DataFrame, grants: DataFrame,
@@ -233,7 +167,7 @@ def replay_requests(parsed: DataFrame, customers: DataFrame, bookings: DataFrame
         F.lit("confirmed").alias("old_status"), F.col("booking_date").alias("new_date"), F.coalesce("slot_min", "old_slot_min").alias("new_slot_min"),
         F.when(F.col("outcome") == "moved", "confirmed").otherwise("cancelled").alias("new_status"))
     logged = it.insert_changes(new.drop("received_at"), new.select("booking_id", "received_at")).unionByName(
-        it.number_updates(it.update_rows(updates), booking_changes))
+        it.number_updates(it.update_rows(updates), booking_changes).drop("request_id"))
 
     outcomes = [
         (None, seats), ("reschedule", moves.join(found.select("request_id", F.col("outcome").alias("__o")), "request_id", "left")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.clock import local_date
 from slotwise.functions.text import digits_only
+from slotwise.operators.contacts import external_id
 from slotwise.policy import DEFAULT_POLICY, Policy
 
 
@@ -183,3 +184,29 @@ def cancellation_lead_time(changes: DataFrame, policy: Policy = DEFAULT_POLICY)
         F.count_if(F.col("lead_h") < 0).alias("after_start"),
         F.avg("lead_h").alias("avg_lead_hours"),
     )
+
+
+def booking_slot_history(changes: DataFrame) -> DataFrame:
+    """The periods in which each booking held a date, slot and status.  Changes
+    that alter none of them continue the running period."""
+    order = Window.partitionBy("booking_id").orderBy("change_seq")
+    held = F.struct("new_date", "new_slot_min", "new_status")
+    starts = distinct_changes(changes).withColumn("before", F.lag(held).over(order)).where(~held.eqNullSafe(F.col("before")))
+    return starts.select(
+        "booking_id", F.row_number().over(order).alias("period"), "site_id", F.col("new_date").alias("booking_date"),
+        F.col("new_slot_min").alias("slot_min"), F.col("new_status").alias("status"), F.col("changed_at").alias("valid_from"),
+        F.lead("changed_at").over(order).alias("valid_to"))
+
+
+def overdue_regulars(customers: DataFrame, bookings: DataFrame, policy: Policy = DEFAULT_POLICY, as_of: dt.datetime | None = None) -> DataFrame:
+    """Customers with three visits or more who can receive pushes, have nothing
+    booked, and have stayed away longer than between any two visits."""
+    today = local_date(F.lit(as_of or policy.as_of), policy.zone)
+    days = bookings.where("status = 'confirmed'").select("customer_id", "booking_date").distinct()
+    gap = F.date_diff("booking_date", F.lag("booking_date").over(Window.partitionBy("customer_id").orderBy("booking_date")))
+    seen = days.withColumn("gap", gap).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.max("booking_date").alias("last_visit"), F.max("gap").alias("longest_gap")) \
+        .where((F.col("visits") >= 3) & (F.col("last_visit") < today)).withColumn("days_away", F.date_diff(today, "last_visit")) \
+        .where("days_away > longest_gap")
+    people = customers.select("customer_id", "site_id", external_id(F.col("phone"), policy).alias("external_id")).where("external_id IS NOT NULL")
+    return people.join(seen, "customer_id").select("customer_id", "site_id", "external_id", "visits", "last_visit", "longest_gap", "days_away")

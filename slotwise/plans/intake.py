@@ -18,7 +18,7 @@ from slotwise.sources.requests import INGESTED_COLUMNS, ingest_requests
 from slotwise.sources.tables import read_table, undecided
 
 
-def _parsed(spark: SparkSession, root: str, *kinds: str, shared: bool = True) -> DataFrame:
+def typed_requests(spark: SparkSession, root: str, *kinds: str, shared: bool = True) -> DataFrame:
     """Typed requests of the given kinds that no published batch has applied yet.  ``shared`` parses them once into a
     written stage, for intakes that read them from several branches; PINs are
     checked and dropped before."""
@@ -53,31 +53,31 @@ def request_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def validate_registrations(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """First broken rule of each registration request; no PIN in the output."""
     pin_utc(spark)
-    return va.validate_registrations(_parsed(spark, root, "registration", shared=False), policy).drop("requested_at")
+    return va.validate_registrations(typed_requests(spark, root, "registration", shared=False), policy).drop("requested_at")
 
 
 def price_requests(spark: SparkSession, root: str) -> DataFrame:
     """Price each booking request by exact service name, or bad_service."""
     pin_utc(spark)
-    return va.price_requests(_parsed(spark, root, *BOOKING_KINDS, shared=False), read_table(spark, root, "services"))
+    return va.price_requests(typed_requests(spark, root, *BOOKING_KINDS, shared=False), read_table(spark, root, "services"))
 
 
 def check_opening_hours(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Booking requests against open weekdays and the half-hour grid."""
     pin_utc(spark)
-    return va.check_opening_hours(_parsed(spark, root, *BOOKING_KINDS, shared=False), policy)
+    return va.check_opening_hours(typed_requests(spark, root, *BOOKING_KINDS, shared=False), policy)
 
 
 def validate_broadcasts(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Missing or over-long broadcast title and message."""
     pin_utc(spark)
-    return va.validate_broadcasts(_parsed(spark, root, "broadcast", shared=False), policy)
+    return va.validate_broadcasts(typed_requests(spark, root, "broadcast", shared=False), policy)
 
 
 def authorize_requests(spark: SparkSession, root: str) -> DataFrame:
     """Staff requests split by whether their token is an admin's."""
     pin_utc(spark)
-    return it.authorize_requests(_parsed(spark, root, *it.STAFF_KINDS, shared=False), read_table(spark, root, "customers"))
+    return it.authorize_requests(typed_requests(spark, root, *it.STAFF_KINDS, shared=False), read_table(spark, root, "customers"))
 
 
 # ---------------------------------------------------------------- bookings
@@ -86,7 +86,7 @@ def apply_staff_bookings(spark: SparkSession, root: str, policy: Policy = DEFAUL
     pin_utc(spark)
     customers, bookings, closures, blocks, services = _t(spark, root, "customers", "bookings", "closures",
                                                          "time_blocks", "services")
-    return it.staff_booking_intake(_parsed(spark, root, "staff_booking"), customers, bookings, closures, blocks, services, policy)
+    return it.staff_booking_intake(typed_requests(spark, root, "staff_booking"), customers, bookings, closures, blocks, services, policy)
 
 
 def staff_booking_intake(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -106,7 +106,7 @@ def admit_by_capacity(spark: SparkSession, root: str, policy: Policy = DEFAULT_P
     pin_utc(spark)
     customers, bookings, closures, blocks, services = _t(spark, root, "customers", "bookings", "closures",
                                                          "time_blocks", "services")
-    parsed = _parsed(spark, root, "staff_booking")
+    parsed = typed_requests(spark, root, "staff_booking")
     facts = it.slot_facts(bookings, closures, blocks, policy, parsed)
     return it.capacity_candidates(parsed, customers, facts, services, policy)
 
@@ -115,7 +115,7 @@ def apply_customer_bookings(spark: SparkSession, root: str, policy: Policy = DEF
     pin_utc(spark)
     customers, bookings, closures, blocks, services = _t(spark, root, "customers", "bookings", "closures",
                                                          "time_blocks", "services")
-    return it.customer_booking_intake(_parsed(spark, root, "customer_booking"), customers, bookings, closures, blocks, services, policy)
+    return it.customer_booking_intake(typed_requests(spark, root, "customer_booking"), customers, bookings, closures, blocks, services, policy)
 
 
 def customer_booking_intake(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -126,7 +126,7 @@ def customer_booking_intake(spark: SparkSession, root: str, policy: Policy = DEF
 def apply_reschedules(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
     pin_utc(spark)
     customers, bookings, closures, blocks = _t(spark, root, "customers", "bookings", "closures", "time_blocks")
-    out = it.reschedule_intake(_parsed(spark, root, "reschedule"), customers, bookings, closures, blocks, policy)
+    out = it.reschedule_intake(typed_requests(spark, root, "reschedule"), customers, bookings, closures, blocks, policy)
     out["changes"] = it.number_updates(out.pop("updates"), read_table(spark, root, "booking_changes"))
     return out
 
@@ -139,7 +139,7 @@ def reschedule_intake(spark: SparkSession, root: str, policy: Policy = DEFAULT_P
 def apply_cancellations(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
     pin_utc(spark)
     customers, bookings = _t(spark, root, "customers", "bookings")
-    out = it.cancellation_intake(_parsed(spark, root, "cancel"), customers, bookings, policy)
+    out = it.cancellation_intake(typed_requests(spark, root, "cancel"), customers, bookings, policy)
     out["changes"] = it.number_updates(out.pop("updates"), read_table(spark, root, "booking_changes"))
     return out
 
@@ -154,7 +154,7 @@ def cancellation_intake(spark: SparkSession, root: str, policy: Policy = DEFAULT
 def apply_registrations(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
     pin_utc(spark)
     customers, grants = _t(spark, root, "customers", "admin_grants")
-    return it.registration_intake(_parsed(spark, root, "registration"), customers, grants, policy)
+    return it.registration_intake(typed_requests(spark, root, "registration"), customers, grants, policy)
 
 
 def registration_intake(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -167,7 +167,7 @@ def registration_intake(spark: SparkSession, root: str, policy: Policy = DEFAULT
 def apply_unavailability(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     pin_utc(spark)
     customers, closures, blocks = _t(spark, root, "customers", "closures", "time_blocks")
-    return it.unavailability_intake(_parsed(spark, root, "closure", "time_block", "removal"), customers, closures, blocks)
+    return it.unavailability_intake(typed_requests(spark, root, "closure", "time_block", "removal"), customers, closures, blocks)
 
 
 def unavailability_intake(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +208,7 @@ def remove_unavailability(spark: SparkSession, root: str) -> DataFrame:
 def apply_broadcasts(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
     pin_utc(spark)
     customers, results = _t(spark, root, "customers", "broadcast_results")
-    return it.broadcast_intake(_parsed(spark, root, "broadcast"), customers, results, policy)
+    return it.broadcast_intake(typed_requests(spark, root, "broadcast"), customers, results, policy)
 
 
 def broadcast_intake(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -226,7 +226,7 @@ def log_broadcasts(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLI
 def request_reject_breakdown(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Requests per site, kind and outcome across every intake job."""
     pin_utc(spark)
-    parsed = _parsed(spark, root)
+    parsed = typed_requests(spark, root)
     customers, bookings, closures, blocks, services, grants, results = _t(
         spark, root, "customers", "bookings", "closures", "time_blocks", "services", "admin_grants",
         "broadcast_results")

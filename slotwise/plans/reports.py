@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.operators import reports as rp
 from slotwise.policy import DEFAULT_POLICY, Policy
-from slotwise.session import pin_utc
+from slotwise.session import materialize, pin_utc
 from slotwise.sources.tables import read_table
 
 
@@ -78,3 +78,15 @@ def cancellation_lead_time(spark: SparkSession, root: str, policy: Policy = DEFA
     """How long before their appointment bookings are cancelled, per site."""
     pin_utc(spark)
     return rp.cancellation_lead_time(read_table(spark, root, "booking_changes"), policy)
+
+
+def booking_slot_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each booking held a date, slot and status, as a written table."""
+    pin_utc(spark)
+    return materialize(rp.booking_slot_history(read_table(spark, root, "booking_changes")), "slot-history")
+
+
+def overdue_regulars(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY, as_of: dt.datetime | None = None) -> DataFrame:
+    """Regular customers who stay away longer than ever and have nothing booked."""
+    pin_utc(spark)
+    return rp.overdue_regulars(read_table(spark, root, "customers"), read_table(spark, root, "bookings"), policy, as_of)

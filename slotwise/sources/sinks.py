@@ -29,13 +29,17 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
 
 
 def publish_version(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame],
-                    partition_by: dict[str, list[str]] | None = None) -> None:
+                    partition_by: dict[str, list[str]] | None = None, payloads: DataFrame | None = None) -> None:
     """Write ``tables`` to a new folder of ``version`` and commit it last.  A
-    replay writes another folder and another commit, which readers prefer."""
+    replay writes another folder and another commit, which readers prefer.
+    ``payloads`` go to a folder of the same commit as JSON lines."""
     partition_by = partition_by or {}
     folder = f"v={int(version)}/attempt-{uuid.uuid4().hex}"
     for name, df in tables.items():
         write_table(df, f"{root}/{folder}/{name}", partition_by.get(name))
+    if payloads is not None:
+        write_payload_folder(payloads, f"{root}/{folder}/payloads")
+        tables = tables | {"payloads": payloads}
     spark.range(1).select(F.lit(folder).alias("folder"), F.array(*[F.lit(t) for t in sorted(tables)]).alias("tables"),
                           F.current_timestamp().alias("committed_at")) \
         .coalesce(1).write.mode("append").parquet(f"{root}/_commits/version={int(version)}")

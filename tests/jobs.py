@@ -2,7 +2,7 @@
 
 import importlib
 
-MODULES = ["availability", "agenda", "contacts", "reports", "intake", "outbox", "quality", "streams"]
+MODULES = ["availability", "agenda", "contacts", "reports", "intake", "outbox", "quality", "streams", "planning"]
 
 
 def job(name: str):

@@ -25,7 +25,8 @@ def test_older_snapshots_get_declared_defaults(spark):
                                 "booking_id string, site_id long, customer_id string, service string, price double, "
                                 "booking_date date, slot_min int, status string, created_at timestamp")
     row = with_defaults(old, "bookings").collect()[0]
-    assert row.booking_source == "customer" and row.status == "confirmed" and row.notes is None
+    assert row.booking_source == "customer" and row.notes is None
+    assert row.status is None  # a stored null is no missing column
     assert str(row.price) == "17.00"
 
 
