@@ -8,6 +8,8 @@ than one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,29 +18,32 @@ from slotwise.llm.queries import table
 from slotwise.session import materialize
 
 
-def kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is among the ``decisions`` with ``keep``.
-    Rows without an id stay."""
-    dropped = decisions.where("not keep and doc_id is not null").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+def judged(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``decide`` keeps.  It sees every row under an id of
+    its own, so rows without an id, or with the id of another one, are judged too."""
+    rows = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), "rows")
+    decisions = decide(rows.select(F.col("row_number").alias("doc_id"), "text"))
+    dropped = decisions.where("not keep").select(F.col("doc_id").alias("row_number"))
+    return rows.join(dropped, "row_number", "left_anti").select(docs.columns)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below 0.3."""
+    """Documents that score below 0.3; all of them if there are too few labels to learn from."""
     model = toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels"))
-    return kept(docs, toxicity.score_toxicity(docs, model).select("doc_id", (F.col("score") < 0.3).alias("keep")))
+    if model.trees is None:
+        return docs
+    return judged(docs, lambda rows: toxicity.score_toxicity(rows, model).select("doc_id", (F.col("score") < 0.3).alias("keep")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares most of its five-word shingles."""
-    found = near_duplicates.near_duplicates(docs)
-    return kept(docs, found.select("doc_id", F.col("kept").alias("keep")))
+    return judged(docs, lambda rows: near_duplicates.near_duplicates(rows).select("doc_id", F.col("kept").alias("keep")))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth are benchmark passages."""
-    found = decontamination.contamination(docs, table(spark, sf_dir, "benchmark"))
-    return kept(docs, found.select("doc_id", (~F.col("contaminated")).alias("keep")))
+    items = table(spark, sf_dir, "benchmark")
+    return judged(docs, lambda rows: decontamination.contamination(rows, items).select("doc_id", (~F.col("contaminated")).alias("keep")))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

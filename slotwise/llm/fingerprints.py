@@ -4,7 +4,7 @@ Every paragraph is hashed to a wide vector, and a text's fingerprint is their
 sum modulo powers of two.  So the order of paragraphs doesn't matter, and a
 paragraph is inserted or deleted by adding or subtracting its vector.  A
 vector has two parts: 16 lanes of 32 bits from a cryptographic digest of the
-paragraph, which tell texts apart, and 256 lanes of 16 bits that sum +1 and -1
+paragraph, which tell texts apart, and 256 lanes of 32 bits that sum +1 and -1
 for each phrase of the paragraph, whose products estimate how many phrases two
 texts share.
 """
@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.llm.training import with_ids_of, with_text_ids
 from slotwise.session import shuffle_partitions
 
 DIGEST, SKETCH = 16, 256
@@ -46,7 +47,7 @@ class Fingerprint:
     @classmethod
     def of(cls, text: str) -> Fingerprint:
         """Paragraphs are the lines of ``text`` that aren't blank."""
-        digest, sketch = np.zeros(DIGEST, np.uint32), np.zeros(SKETCH, np.int16)
+        digest, sketch = np.zeros(DIGEST, np.uint32), np.zeros(SKETCH, np.int32)
         lines = [p for p in text.split("\n") if p and not p.isspace()]
         for p in lines:
             digest += np.frombuffer(hashlib.blake2b(p.encode("utf-8", "replace")).digest(), np.uint32)
@@ -62,7 +63,7 @@ class Fingerprint:
             phrases = np.add.reduceat(h * (2 * mix(place) + np.uint64(1)), starts)
             for at in range(0, len(phrases), 4096):
                 bits = np.unpackbits(mix(phrases[at:at + 4096, None] + SEEDS[None, :]).view(np.uint8), axis=1)
-                sketch += (2 * bits.sum(axis=0, dtype=np.int64) - len(bits)).astype(np.int16)
+                sketch += (2 * bits.sum(axis=0, dtype=np.int64) - len(bits)).astype(np.int32)
         return cls(digest, sketch)
 
     def __add__(self, other: Fingerprint) -> Fingerprint:
@@ -93,7 +94,10 @@ def with_next_text(docs: DataFrame) -> tuple[DataFrame, int]:
     parts = shuffle_partitions(docs.sparkSession)
     ranges = 4 * parts  # several to a task, which evens out their sizes
     low, cuts = ids.agg(F.min("k"), F.percentile_approx("k", [i / ranges for i in range(1, ranges)], 10_000)).first()
-    borders = sorted({low, *(cuts or [])} - {None})
+    # the estimates are rounded, so the smallest id behind each becomes the border
+    rough = F.array(*[F.lit(b) for b in sorted({low, *(cuts or [])} - {None})] or [F.lit(0)])
+    firsts = ids.groupBy(F.size(F.filter(rough, lambda b: b <= F.col("k")))).agg(F.min("k").alias("k")).collect()
+    borders = sorted(r["k"] for r in firsts)
     last = len(borders) - 1
     starts = F.array(*[F.lit(b) for b in borders]) if borders else F.array(F.lit(0))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), key.alias("key"))
@@ -129,19 +133,18 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
         last = None  # part, extra, (doc_id, text), fingerprint
         for batch in batches:
             out = []
-            ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
-            for part, extra, doc_id, text in zip(batch["part"], batch["extra"], ids, batch["text"]):
+            for part, extra, doc_id, text in zip(batch["part"], batch["extra"], batch["doc_id"], batch["text"]):
                 if extra and last and last[1] and last[0] == part:
                     continue  # more documents with the id of the next range's first one
                 now = (part, extra, (doc_id, text), Fingerprint.of(text))
                 if last and last[0] == part and not last[1]:
                     out.append(compare(last[2], now[2], last[3], now[3]))
                 last = now
-            yield pd.DataFrame(out, columns=COLUMNS).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(out, columns=COLUMNS)
 
-    return dealt.select("part", "extra", "doc_id", "text").mapInPandas(walk, EDITS)
+    return with_ids_of(with_text_ids(dealt.select("part", "extra", "doc_id", "text")).mapInPandas(walk, EDITS), docs)
 
 
 COLUMNS = ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-EDITS = ("doc_id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, "
+EDITS = ("doc_id string, n_chars long, edited string, fingerprint string, edited_fingerprint string, "
          "near_edited double, near_next double")

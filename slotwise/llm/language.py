@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.training import is_held_out
+from slotwise.llm.training import is_held_out, with_ids_of, with_text_ids
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -97,17 +97,18 @@ def train_network(x: np.ndarray, y: np.ndarray, languages: list[str], filters: i
     return LanguageModel(languages, tables, weights, bias)
 
 
-def fit_language(docs: DataFrame, per_language: int = 600, windows: int = 3, most: int = 200) -> LanguageModel | None:
-    """Learn from about ``per_language`` documents of each of the ``most``
-    commonest languages, ``windows`` windows of each.  None if no document has
-    a language."""
+def fit_language(docs: DataFrame, per_language: int = 600, windows: int = 3, rows: int = 120_000) -> LanguageModel | None:
+    """Learn every language from about ``per_language`` documents, or fewer if there
+    are so many languages that this would be more than ``rows``; ``windows`` windows
+    of each.  None if no document has a language."""
     known = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null").where(~is_held_out(F.col("doc_id")))
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most).collect()
+    counts = known.groupBy("lang").count().orderBy("lang").collect()
     if not counts:
         return None
+    per_language = min(per_language, -(-rows // len(counts)))
     share = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], min(1.0, per_language / r["count"]))])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) / 1e6
-    rows = known.where(draw < F.element_at(share, F.col("lang")))
+    drawn = known.where(draw < F.element_at(share, F.col("lang")))
     languages = sorted(r["lang"] for r in counts)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,7 +121,7 @@ def fit_language(docs: DataFrame, per_language: int = 600, windows: int = 3, mos
                         out.append((lang, all_windows[k].tobytes()))
             yield pd.DataFrame(out, columns=["lang", "bytes"])
 
-    sample = rows.mapInPandas(cut, "lang string, bytes binary").toPandas().sort_values(["lang", "bytes"])
+    sample = drawn.mapInPandas(cut, "lang string, bytes binary").toPandas().sort_values(["lang", "bytes"])
     if sample.empty:
         return None
     x = np.frombuffer(b"".join(sample["bytes"]), np.uint8).reshape(-1, WINDOW)
@@ -159,5 +160,5 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
                 found = identify(list(part["text"]), model) if model else [(UNKNOWN, 0.0)] * len(part)
                 yield part[["doc_id"]].assign(lang_pred=[f[0] for f in found], score=[f[1] for f in found])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(apply, f"doc_id {kind}, lang_pred string, score double")
+    rows = with_text_ids(docs.select("doc_id", "text"))
+    return with_ids_of(rows.mapInPandas(apply, "doc_id string, lang_pred string, score double"), docs)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.graph import components
+from slotwise.llm.training import with_ids_of, with_text_ids
 from slotwise.session import materialize
 
 BANDS, ROWS = 40, 6  # a pair at similarity 0.8 misses every band with a chance of 5 in a million
@@ -87,8 +88,8 @@ def sign(docs: DataFrame, size: int) -> DataFrame:
                 signatures.append(short_signature(values).tobytes())
             yield batch[["doc_id", "text_key"]].assign(n_shingles=n, set_key=keys, bands=bands, signature=signatures)
 
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    return rows.mapInPandas(apply, SIGNED.format(id=docs.schema["doc_id"].dataType.simpleString()))
+    rows = with_text_ids(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text"))
+    return with_ids_of(rows.mapInPandas(apply, SIGNED.format(id="string")), docs)
 
 
 def least_matches(compared: int, threshold: float) -> int:

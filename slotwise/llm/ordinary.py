@@ -7,16 +7,13 @@ show how often an ordinary string passes a test of randomness.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SYMBOLS = " abcdefghijklmnopqrstuvwxyz0123456789"  # the blank stands for the edge of a word and for every mark
 PLACE = {s: i for i, s in enumerate(SYMBOLS)}
-LONG = re.compile(r"[A-Za-z0-9+/_-]{20,}")
-WORD = re.compile(r"[a-z0-9]+")
+LONG = "[A-Za-z0-9+/_-]{20,}"
 # Enough for a corpus too small to tell its own pairs.
 COMMON = """the of and to in is that for it was on are as with his they at be this from have or by one had not but what all were when we
 there can an your which their said if do will each about how up out them then she many some so these would other into has more her two like
@@ -28,18 +25,21 @@ message event queue cache key image video button style script page link think ca
 1 2 3 4 5 8 10 12 16 20 24 32 64 100 256 1000 2019 2020 2021 2022 2023 2024 2025 v1 v2 v3 x1 x2 utf8 sha256 base64 mp3 h264 i18n 3d 4k 2nd 1st"""
 
 
-def pair_chances(docs: DataFrame, sample: int = 2000, length: int = 1000) -> np.ndarray:
-    """How likely each of ``SYMBOLS`` follows each other one in the corpus's
-    words, estimated on the beginnings of ``sample`` documents drawn by hash.
-    Long strings are left out, as they may be random."""
-    begin = F.substring("text", 1, length)
-    drawn = docs.where("text is not null").select(F.xxhash64("doc_id", begin).alias("draw"), begin.alias("text")).orderBy("draw", "text").limit(sample)
+def pair_chances(docs: DataFrame) -> np.ndarray:
+    """How likely each of ``SYMBOLS`` follows each other one in the words of all
+    texts.  Long strings are left out, as they may be random.  A word counts as
+    often as its number of occurrences has binary digits, so that text copied many
+    times doesn't outweigh the rest.  The driver gets one row a pair."""
+    words = F.split(F.lower(F.regexp_replace("text", LONG, " ")), "[^a-z0-9]+")
+    known = docs.select(F.explode(words).alias("word")).unionAll(
+        docs.sparkSession.createDataFrame([(w,) for w in COMMON.split()], "word string")).where("word <> ''").groupBy("word").count()
+    edged = F.concat(F.lit(" "), F.col("word"), F.lit(" "))
+    pairs = known.select(F.length(F.bin("count")).alias("n"), F.explode(F.transform(
+        F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(edged, i, F.lit(2)))).alias("pair"))
     counts = np.full((len(SYMBOLS), len(SYMBOLS)), 0.2)
     counts[0, 0] = 0
-    for text in (COMMON, *{r["text"] for r in drawn.collect()}):
-        words = " ".join(WORD.findall(LONG.sub(" ", text).lower()))
-        places = np.array([PLACE[s] for s in f" {words} "]) if words else np.zeros(0, int)
-        np.add.at(counts, (places[:-1], places[1:]), 1)
+    for r in pairs.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        counts[PLACE[r["pair"][0]], PLACE[r["pair"][1]]] += r["n"]
     return counts / counts.sum(axis=1, keepdims=True)
 
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.training import labelled_sample
+from slotwise.llm.training import labelled_sample, with_ids_of, with_text_ids
 
 # Kinds of bytes: each mark and white space byte is its own kind; letters fall
 # into vowels and consonants of either case, digits and bytes beyond ASCII.
@@ -109,5 +109,5 @@ def score_quality(docs: DataFrame, model: QualityModel | None, neighbours: int =
                 scores = vote(project(counts, model.weight, model.axes), model, neighbours, sharpness)
                 yield part[["doc_id"]].assign(score=np.where(counts.any(axis=1), scores, model.prior))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(apply, f"doc_id {kind}, score double")
+    rows = with_text_ids(docs.select("doc_id", "text"))
+    return with_ids_of(rows.mapInPandas(apply, "doc_id string, score double"), docs)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets as secrets_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +79,11 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 
 def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's text with personal data replaced, and counts by kind.
-    Set ``spark.slotwise.pseudonymKey`` to a secret of your own."""
-    key = spark.conf.get("spark.slotwise.pseudonymKey", "slotwise")
+    ``spark.slotwise.pseudonymKey`` holds the secret key; a session without it gets a
+    random one, so that its pseudonyms match no other session's."""
+    if not spark.conf.get("spark.slotwise.pseudonymKey", ""):
+        spark.conf.set("spark.slotwise.pseudonymKey", secrets_.token_hex(32))
+    key = spark.conf.get("spark.slotwise.pseudonymKey")
     found = pseudonyms.pseudonymize(table(spark, root, "documents"), key)
     return found.select("doc_id", "text", *[F.col("found")[k].cast("long").alias(f"n_{k}") for k in pseudonyms.KINDS])
 

@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.training import labelled_sample
+from slotwise.llm.training import labelled_sample, with_ids_of, with_text_ids
 from slotwise.session import materialize
 
 # Second-person words of English, German, French, Spanish, Italian and Portuguese.
@@ -99,7 +99,7 @@ def dense_features(text: str | None, marks: TokenMarks) -> list[float]:
         gap = np.minimum(np.abs(persons[np.minimum(k, len(persons) - 1)] - at), np.abs(at - persons[np.maximum(k - 1, 0)]))
         aimed = np.count_nonzero(gap <= NEAR)
     return [float(x) for x in (
-        len(at) / n, min(len(at), 50), weights.sum() / 16 / n, weights.max() / 16, aimed / n, len(persons) / n,
+        len(at) / n, np.log1p(len(at)), weights.sum() / 16 / n, weights.max() / 16, aimed / n, len(persons) / n,
         has(CAPITALS) / n, ((m >> 8) & 255).sum() / n, text.count("!") / n, has(DISGUISED) / n, has(SYMBOLS) / n,
         has(STRETCHED) / n, np.log1p(n))]
 
@@ -155,7 +155,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 24_000, trees:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score)`` for every row of ``docs``, read from its whole text
     alone.  Null and empty texts are scored too, as texts without words."""
-    rows = with_features(docs.select("doc_id", "text"), model.lexicon)
+    rows = with_ids_of(with_features(with_text_ids(docs.select("doc_id", "text")), model.lexicon), docs)
     if model.trees is None:
         return rows.select("doc_id", F.lit(float(model.prior)).alias("score"))
     raw = (model.trees.transform(rows.select("doc_id", array_to_vector("features").alias("features")))

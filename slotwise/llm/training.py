@@ -27,3 +27,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
              .groupBy("doc_id").agg(F.min("text").alias("text"), F.max("label").alias("label")))
     return texts.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label",
                         F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(8)).cast("int").alias("fold"))
+
+
+def with_text_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``doc_id`` as text, for functions on pandas rows: there a null
+    id would turn the others into floats, and large ones into their neighbours."""
+    return docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+
+
+def with_ids_of(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` with ``doc_id`` of the type it has in ``docs`` again."""
+    return rows.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

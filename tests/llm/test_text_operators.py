@@ -204,3 +204,39 @@ def test_classifiers_on_held_out_documents(spark, sf001):
     assert right(queries.toxicity_scores(spark, sf001), "toxic") > 0.85
     known = queries.document_languages(spark, sf001).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
     assert known.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.97
+
+
+LARGE = [2**53 + 1, 2**62 + 3, -(2**60) - 1, None, 0, *(2**61 + 7 * i for i in range(400))]
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_large_ids_come_back_unchanged(spark, name):
+    rows = spark.createDataFrame([(i, prose(k, 12), "x", "y") for k, i in enumerate(LARGE)], SCHEMA).coalesce(1)
+    assert sorted(str(r.doc_id) for r in OPERATORS[name](rows).select("doc_id").collect()) == sorted(map(str, LARGE))
+
+
+def test_many_languages_are_all_learned(spark):
+    texts = [(i, " ".join([chr(0x4E00 + 40 * (i % 230) + k) for k in range(30)]), f"l{i % 230:03}") for i in range(1380)]
+    model = language.fit_language(spark.createDataFrame(texts, "doc_id BIGINT, text STRING, lang STRING"), rows=460)
+    assert len(model.languages) == 230
+
+
+def test_long_repetitive_texts_keep_a_sensible_likeness():
+    one, two = (fingerprints.Fingerprint.of("the same line of a log\n" * n) for n in (32_767, 32_768))
+    assert one.likeness(two) > 0.99
+
+
+def test_pipeline_judges_rows_without_ids_and_keeps_clean_ones(spark, scratch_dir):
+    import corpus_pipeline
+
+    item = prose(1, 40)  # made-up texts: a benchmark item, copies of one text, and clean ones
+    texts = [(None, item), (7, item), (None, prose(2, 40)), (None, prose(2, 40)), (3, prose(2, 40)), (3, prose(4, 40)), (None, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in texts], "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([("q1", item)], "item_id STRING, text STRING").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    spark.createDataFrame([(7, 0, 1), (3, 0, 1)], "doc_id BIGINT, quality INT, toxic INT").write.parquet(f"{scratch_dir}/labels.parquet")
+    stages = dict(corpus_pipeline.STAGES)
+    assert stages["toxicity"](spark, docs, scratch_dir).count() == len(texts)  # too few labels to drop anything
+    assert sorted(r.text or "" for r in stages["near duplicates"](spark, docs, scratch_dir).collect()) == sorted(["", "", item, prose(2, 40), prose(4, 40)])
+    assert stages["benchmark decontamination"](spark, docs, scratch_dir).where(F.col("text") == item).isEmpty()
+    assert sorted(r.text for r in corpus_pipeline.run(spark, scratch_dir).collect()) == sorted(["", "", prose(2, 40), prose(4, 40)])
