@@ -12,7 +12,7 @@ from slotwise.operators import quality as qa
 from slotwise.operators.contacts import external_id
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import materialize, pin_utc
-from slotwise.sources.sinks import write_table
+from slotwise.sources.sinks import publish_version, read_version, write_table
 from slotwise.sources.tables import read_table
 
 CHECKED = ("customers", "bookings", "closures", "time_blocks", "notification_jobs")
@@ -58,3 +58,17 @@ def reminder_coverage(spark: SparkSession, root: str, policy: Policy = DEFAULT_P
         .withColumn("covered", F.lit(True))
     return rows.join(live, "dedupe_key", "left").groupBy("site_id", F.col("l.lead").alias("lead")).agg(
         F.count(F.lit(1)).alias("eligible"), F.count_if(F.coalesce("covered", F.lit(False))).alias("covered"))
+
+
+def upgrade_bookings(spark: SparkSession, snapshots: list[str], out: str, version: int = 1) -> DataFrame:
+    """Reads bookings snapshots of any age as one table in the current form, and
+    publishes it under ``out`` divided by month, so that one month can be read
+    alone.  Returns the written table."""
+    pin_utc(spark)
+    rows = None
+    for path in snapshots:
+        part = qa.with_defaults(spark.read.parquet(path), "bookings")
+        rows = part if rows is None else rows.unionByName(part)
+    months = rows.withColumn("month", F.trunc("booking_date", "month")).repartitionByRange("month", "booking_id")
+    publish_version(spark, out, version, {"bookings": months}, {"bookings": ["month"]})
+    return read_version(spark, out, "bookings")

@@ -126,14 +126,19 @@ def test_a_batch_published_twice_is_applied_once(spark, shop, kind):
 
 
 def test_outbox_refresh_takes_its_steps_in_order_and_adds_nothing_twice(spark, odd, scratch_dir):
-    root = odd
+    # an outbox made up for the test: cancelled reminders wait again, and half of the reminders to come are missing
+    root, reminder = tempfile.mkdtemp(prefix="outbox-"), F.col("kind").startswith("reminder")
+    read_table(spark, odd, "notification_jobs").withColumn("status", F.when(reminder & (F.col("status") == "cancelled"), "pending").otherwise(F.col("status"))) \
+        .where(~(reminder & (F.col("scheduled_for") > "2025-07-01") & (F.col("job_id") % 2 == 0))).write.parquet(f"{root}/notification_jobs.parquet")
+    for name in ("bookings", "customers", "booking_changes"):
+        os.symlink(f"{odd}/{name}.parquet", f"{root}/{name}.parquet")
     stored = {r.job_id: r for r in read_table(spark, root, "notification_jobs").collect()}
     gone = {r.job_id for r in outbox.purge_orphan_jobs(spark, root).collect()}
     ended = {r.job_id: r.last_error for r in outbox.supersede_reminders(spark, root).collect()}
     back = {r.job_id: r.last_error for r in outbox.recover_stale_jobs(spark, root).collect() if r.job_id not in ended}
     new = {r.dedupe_key: r for r in outbox.outbox_backfill(spark, root).collect()}
     found = {r.job_id: r for r in publish.outbox_refresh(spark, root).collect()}
-    assert gone and back and new
+    assert gone and ended and back and new
     assert {i for i in found if i in stored} == stored.keys() - gone
     for i in stored.keys() - gone:
         expected = ("cancelled", ended[i]) if i in ended else ("pending", back[i]) if i in back else (stored[i].status, stored[i].last_error)

@@ -30,6 +30,17 @@ def test_older_snapshots_get_declared_defaults(spark):
     assert str(row.price) == "17.00"
 
 
+def test_months_of_upgraded_snapshots_are_read_alone(spark, sf0001, scratch_dir):
+    from slotwise.plans.quality import upgrade_bookings
+
+    read_table(spark, sf0001, "bookings").drop("notes").write.parquet(f"{scratch_dir}/old")
+    found = upgrade_bookings(spark, [f"{scratch_dir}/old"], f"{scratch_dir}/new")
+    one = found.where("month = DATE'2024-05-01'")
+    assert "PartitionFilters: [isnotnull(month" in one._jdf.queryExecution().toString()  # other months' files aren't opened
+    assert one.count() == read_table(spark, sf0001, "bookings").where("trunc(booking_date, 'month') = '2024-05-01'").count() > 0
+    assert found.count() == read_table(spark, sf0001, "bookings").count()
+
+
 def test_reject_breakdown_counts_every_request_once(spark, odd):
     from collections import Counter
 
