@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +19,21 @@ from slotwise.llm.queries import table
 from slotwise.session import materialize
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_number``, a hash of each row's place in its file, which
+    stays the same however often the files are read.  Rows that aren't in files yet
+    are written first."""
+    number = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_number")
+    try:
+        return docs.select("*", number)
+    except AnalysisException:
+        return materialize(docs, "rows").select("*", number)
+
+
 def judged(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of ``docs`` that ``decide`` keeps.  It sees every row under an id of
     its own, so rows without an id, or with the id of another one, are judged too."""
-    rows = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), "rows")
+    rows = numbered(docs)
     decisions = decide(rows.select(F.col("row_number").alias("doc_id"), "text"))
     dropped = decisions.where("not keep").select(F.col("doc_id").alias("row_number"))
     return rows.join(dropped, "row_number", "left_anti").select(docs.columns)
