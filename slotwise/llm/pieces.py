@@ -2,8 +2,10 @@
 
 Words are encoded many at a time: their characters lie in one flat array, and
 each round finds every word's best pair, merges its occurrences from the left
-and closes the gaps, until no word has a pair left.  Encodings of words are
-kept for later texts.
+and closes the gaps, until no word has a pair left.  Words are cut beforehand
+where no piece of the vocabulary has the two neighbouring characters side by
+side: no merge can cross such a place, and a very long word without spaces needs
+few rounds.  Encodings of words are kept for later texts.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ class Vocabulary:
     pair_ids: np.ndarray
     ranks: np.ndarray  # by id: 0 is merged first
     alone: np.ndarray  # by id: whether a larger piece may come before a second merge into this one
+    neighbours: np.ndarray  # left code point << 32 | right code point of characters side by side in a piece, sorted
 
     @classmethod
     def read(cls, path: str | None = None) -> Vocabulary:
@@ -61,7 +64,14 @@ class Vocabulary:
         alone = np.zeros(size, bool)
         for part in (keys >> 32, keys & 0xFFFFFFFF):
             alone[part[ranks[merged] <= ranks[part]]] = True
-        return cls(text, char_ids, byte_ids, keys, merged, ranks, alone)
+        neighbours = np.array(sorted({ord(a) << 32 | ord(b) for p in ids for a, b in zip(p, p[1:])} or {-1}), np.int64)
+        return cls(text, char_ids, byte_ids, keys, merged, ranks, alone, neighbours)
+
+    def apart(self, points: np.ndarray) -> np.ndarray:
+        """Whether no piece has each code point next to the one before it; the first has none."""
+        keys = points[:-1].astype(np.int64) << 32 | points[1:].astype(np.int64)
+        at = np.minimum(np.searchsorted(self.neighbours, keys), len(self.neighbours) - 1)
+        return np.r_[True, self.neighbours[at] != keys]
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id of each pair's merged piece, or -1."""
@@ -73,9 +83,15 @@ class Vocabulary:
 def encode_words(words: list[str], v: Vocabulary) -> list[bytes]:
     """The ids of each word, as the bytes of an int32 array."""
     points = np.frombuffer("".join(words).encode("utf-32-le", "replace"), np.uint32)
+    if not len(points):
+        return [b""] * len(words)
     symbols = v.char_ids[points]
     symbols = np.where(symbols < 0, -1 - points.astype(np.int32), symbols)  # characters to spell in bytes
-    owner = np.repeat(np.arange(len(words), dtype=np.int32), [len(w) for w in words])
+    begins = np.cumsum([0, *map(len, words)])
+    cut = v.apart(points)
+    cut[begins[begins < len(points)]] = True
+    owner = np.cumsum(cut, dtype=np.int32) - 1  # the part of a word that a symbol is in
+    begins = np.r_[owner, owner[-1] + 1][begins]  # the first part of each word
     done: list[tuple[np.ndarray, np.ndarray]] = []
 
     def pairs(left, right):
@@ -111,15 +127,13 @@ def encode_words(words: list[str], v: Vocabulary) -> list[bytes]:
         inside = (owner[at] == owner[right]) & (right > at)
         p, r = pairs(symbols[at], symbols[right])
         piece[at], rank[at] = np.where(inside, p, -1), np.where(inside, r, NONE)
-    if not done:
-        return [b""] * len(words)
     owner, symbols = np.concatenate([d[0] for d in done]), np.concatenate([d[1] for d in done])
     order = np.argsort(owner, kind="stable")
     owner, symbols = owner[order], symbols[order]
     if (symbols < 0).any():
         spelled = [v.byte_ids[list(chr(-1 - s).encode())] if s < 0 else [s] for s in symbols.tolist()]
         owner, symbols = np.repeat(owner, [len(s) for s in spelled]), np.concatenate(spelled)
-    raw, ends = symbols.astype(np.int32).tobytes(), np.searchsorted(owner, np.arange(len(words) + 1)) * 4
+    raw, ends = symbols.astype(np.int32).tobytes(), np.searchsorted(owner, begins) * 4
     return [raw[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
 

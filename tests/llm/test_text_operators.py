@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,6 +196,19 @@ def test_pieces_match_the_library(spark):
         assert ids == model.encode(text) and pieces.decode(ids, encoder.vocabulary.pieces) == model.decode(ids)
 
 
+def test_very_long_words_match_the_library():
+    """Made-up words of 200,000 characters without a space: random letters and digits, one repeated, and Chinese."""
+    import sentencepiece
+
+    draw = random.Random(5)
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoder = pieces.Encoder(pieces.Vocabulary.read())
+    alphabets = ["abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", "ACGT", "=", [chr(c) for c in range(0x4E00, 0x9000)]]
+    for alphabet in alphabets:
+        word = "".join(draw.choices(alphabet, k=200_000))
+        assert np.frombuffer(encoder.encode([word])[0], np.int32).tolist() == model.encode(word)
+
+
 def test_classifiers_on_held_out_documents(spark, sf001):
     from slotwise.llm import queries
 
