@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.policy import DEFAULT_POLICY, Policy
@@ -74,6 +74,18 @@ def covered_days(rows: DataFrame, closures: DataFrame) -> DataFrame:
     return days.join(spans, covers).select("site_id", "booking_date", "closure_id")
 
 
+def closed_periods(closures: DataFrame) -> DataFrame:
+    """(site_id, closed_from, closed_to): each site's closures with overlapping
+    ones joined, so that a day lies in one period at most.  Reversed closures
+    cover nothing."""
+    order = Window.partitionBy("site_id").orderBy("start_date", "end_date")
+    apart = F.col("start_date") > F.max("end_date").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = closures.where("start_date <= end_date").withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")) \
+        .withColumn("period", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("site_id", "period").agg(
+        F.min("start_date").alias("closed_from"), F.max("end_date").alias("closed_to")).drop("period")
+
+
 def blocked_slots(time_blocks: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Slot starts a block hides from the booking view: start_min,
     start_min + 30, ... up to end_min - 30, distinct per site and day.

@@ -28,6 +28,13 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly in a folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
+    return [f.getPath().getName() for f in found if f.isDirectory()]
+
+
 def publish_version(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame],
                     partition_by: dict[str, list[str]] | None = None, payloads: DataFrame | None = None) -> None:
     """Write ``tables`` to a new folder of ``version`` and commit it last.  A

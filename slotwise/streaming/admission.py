@@ -25,8 +25,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from slotwise.functions.ids import stable_uuid
 from slotwise.operators import intake as it
+from slotwise.operators.grid import closed_periods
 from slotwise.operators.validation import first_failure, with_prices
 from slotwise.policy import DEFAULT_POLICY, Policy
+from slotwise.session import materialize
 from slotwise.sources.requests import parse_bodies
 from slotwise.sources.sinks import latest_version, publish_version, read_version, write_table
 from slotwise.streaming.common import request_stream
@@ -63,12 +65,17 @@ def make_seat_step(seats: int):
 
 def decide_stream(requests: DataFrame, customers: DataFrame, bookings: DataFrame, closures: DataFrame,
                   time_blocks: DataFrame, services: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """A stream of outcomes, one per distinct staff booking request."""
+    """A stream of outcomes, one per distinct staff booking request.  The seats
+    taken at the start are counted once, and closures are looked up as periods, so
+    a micro-batch costs no more for a long history or an endless closure."""
     req = requests.where(F.col("kind") == "staff_booking").dropDuplicates(["request_id"])
     parsed = parse_bodies(req, ("staff_booking",))
-    facts = it.slot_facts(bookings, closures, time_blocks, policy)
+    facts = materialize(it.slot_facts(bookings, closures.where("false"), time_blocks, policy), "slot-facts")
+    periods = materialize(closed_periods(closures).withColumnRenamed("site_id", "closed_site"), "closed-periods")
     rows = it.with_slot_facts(with_prices(it.with_admin_flag(parsed, customers, F.col("access_token")), services),
-                              facts, "booking_date", "booking_time_min")
+                              facts, "booking_date", "booking_time_min").drop("closed")
+    covers = (F.col("site_id") == F.col("closed_site")) & F.col("booking_date").between(F.col("closed_from"), F.col("closed_to"))
+    rows = rows.join(periods, covers, "left").withColumn("closed", F.col("closed_site").isNotNull())
     rules = it.booking_rules(policy, it.staff_rules(policy), customer=False)
     rows = rows.withColumn("pre", first_failure(rules, F.lit(None).cast("string"))) \
         .withColumn("slot_min", F.col("booking_time_min"))

@@ -36,7 +36,8 @@ class DueReminderSink(OutboxSink):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        jobs = self.rebuild(batch, batch_id)
+        table = self.rebuild(batch, batch_id)
+        jobs = table.rows()
         base = latest_version(spark, self.root, before=batch_id)
         seen = batch.agg(F.max("received_at").alias("t"))
         if base is not None:
@@ -52,7 +53,7 @@ class DueReminderSink(OutboxSink):
             before = spark.read.parquet(f"{self.root}/emitted").where(F.col("batch") < batch_id).select("dedupe_key")
             due = due.join(before, "dedupe_key", "left_anti")
         write_table(due.select(*EMITTED[:-1], F.col("now").alias("emitted_at")), f"{self.root}/emitted/batch={batch_id}")
-        publish_version(spark, self.root, batch_id, {"jobs": jobs, "clock": clock})
+        publish_version(spark, self.root, batch_id, {"jobs": table.listing(), "clock": clock})
 
 
 def start_due_reminder_stream(spark: SparkSession, changes_path: str, customers: DataFrame, out: str,

@@ -6,13 +6,14 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from slotwise.operators.notifications import replay_notifications
 from slotwise.sources.tables import read_table
 from slotwise.streaming.admission import admission_outcomes, start_admission_stream
 from slotwise.streaming.common import run_available
-from slotwise.streaming.outbox import OutboxSink, current_outbox, start_outbox_stream
-from slotwise.streaming.summary import current_summary, start_summary_stream
+from slotwise.streaming.outbox import OutboxSink, current_outbox, job_table, start_outbox_stream
+from slotwise.streaming.summary import SummarySink, current_summary, start_summary_stream, summary_tables
 from tests.compare import rows_of_spark
 from slotwise.plans import reference_sql
 from tests.compare import rows_of_sql
@@ -85,6 +86,30 @@ def test_summary_stream_restart_equals_batch(spark, odd):
     assert got == sorted(expected, key=repr)
 
 
+def test_a_batch_rewrites_only_the_buckets_of_its_bookings(spark, odd):
+    customers, changes = read_table(spark, odd, "customers"), read_table(spark, odd, "booking_changes")
+    one = changes.where("booking_id is not null").agg({"booking_id": "min"}).first()[0]
+    out = tempfile.mkdtemp(prefix="outbox-")
+    sink = OutboxSink(customers, out)
+    sink(changes, 0)
+    before, rows = job_table(spark, out), sorted(rows_of_spark(current_outbox(spark, out)), key=repr)
+    sink(changes.where(F.col("booking_id") == one), 1)
+    after = job_table(spark, out)
+    assert sum(a != b for a, b in zip(before.folders, after.folders)) == 1
+    assert sorted(rows_of_spark(current_outbox(spark, out)), key=repr) == rows
+
+    out = tempfile.mkdtemp(prefix="summary-")
+    sink = SummarySink(out)
+    sink(changes, 0)
+    before, rows = summary_tables(spark, out), sorted(rows_of_spark(current_summary(spark, out)), key=repr)
+    sink(changes.where(F.col("booking_id") == one), 1)
+    sink(changes.where("false"), 2)
+    after = summary_tables(spark, out)
+    assert sum(a != b for a, b in zip(before[0].folders, after[0].folders)) == 1
+    assert sum(a != b for a, b in zip(before[1].folders, after[1].folders)) <= 2
+    assert sorted(rows_of_spark(current_summary(spark, out)), key=repr) == rows
+
+
 def test_admission_stream_never_redecides_after_restart(spark, odd):
     parts = split_files(odd, "requests", 2)
     src = feed(parts)
@@ -108,6 +133,22 @@ def test_admission_stream_never_redecides_after_restart(spark, odd):
     assert seats and max(seats.values()) <= 2
 
 
+def test_closed_periods_cover_the_same_days_as_the_closures(spark):
+    """Made-up closures: overlapping, nested, equal, touching, reversed and endless ones."""
+    import datetime as dt
+
+    from slotwise.operators.grid import closed_periods
+
+    day = lambda k: dt.date(2025, 1, 1) + dt.timedelta(days=k)
+    spans = [(1, 0, 9), (1, 2, 4), (1, 6, 12), (1, 13, 13), (1, 20, 15), (1, 30, 31), (1, 30, 31), (2, 3, 5)]
+    rows = [(s, day(a), day(b)) for s, a, b in spans] + [(2, day(40), dt.date(9999, 12, 31)), (2, None, day(1))]
+    found = closed_periods(spark.createDataFrame(rows, "site_id BIGINT, start_date DATE, end_date DATE")).collect()
+    for site in (1, 2):
+        for k in range(60):
+            covered = any(s == site and a and a <= day(k) <= b for s, a, b in rows)
+            assert sum(r.site_id == site and r.closed_from <= day(k) <= r.closed_to for r in found) == covered
+
+
 def test_due_reminders_match_the_clock(spark, odd):
     import datetime as dt
 
