@@ -8,6 +8,8 @@ named in ``bad_fields``.  One bad row never fails the job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,11 +63,10 @@ def ingest_requests(requests: DataFrame, kinds: tuple[str, ...] | None = None) -
     return parse_bodies(requests.dropDuplicates(["request_id"]), kinds)
 
 
+# H:MM, HH:MM or HH:MM:00, and YYYY-MM-DD.
 _TIME_SQL = (
-    "CASE WHEN {t} RLIKE '^([0-9]:[0-9]{{2}}|[0-9]{{2}}:[0-9]{{2}}|[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})\\\\z' "
-    "AND try_cast(split_part({t}, ':', 1) AS INT) < 24 AND try_cast(split_part({t}, ':', 2) AS INT) < 60 "
-    "AND coalesce(try_cast(nullif(split_part({t}, ':', 3), '') AS INT), 0) = 0 "
-    "THEN try_cast(split_part({t}, ':', 1) AS INT) * 60 + try_cast(split_part({t}, ':', 2) AS INT) END"
+    "CASE WHEN {t} RLIKE '^([0-9]:[0-5][0-9]|([01][0-9]|2[0-3]):[0-5][0-9](:00)?)\\\\z' "
+    "THEN CAST(split_part({t}, ':', 1) AS INT) * 60 + CAST(split_part({t}, ':', 2) AS INT) END"
 )
 _DATE_SQL = "CASE WHEN {t} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\\\z' THEN try_to_date({t}, 'yyyy-MM-dd') END"
 
@@ -75,85 +76,50 @@ def parse_bodies(requests: DataFrame, kinds: tuple[str, ...] | None = None) -> D
     on a stream.
 
     Staged projections keep each step evaluated once per row: the body is
-    parsed once into a struct of ``VARIANT`` fields, each field yields its
-    JSON type and text, each text its typed value, and the flags come last.
-    The projections are SQL expression text, so building the plan costs one
-    call per column."""
+    parsed once into a map of the keys that it carries, with the texts of JSON
+    strings and null for other values; the map becomes one struct of texts; and
+    dates and times are read from arrays, by one expression each.  So the
+    generated code stays small enough to be compiled, however many fields there
+    are."""
     only_plain = kinds is not None and all(k in UNPREFIXED_KINDS for k in kinds)
     only_prefixed = kinds is not None and not any(k in UNPREFIXED_KINDS for k in kinds)
-    keys: list[str] = []
-    for _, key, _ in BODY_FIELDS:
-        if not only_plain:
-            keys.append(f"p_{key}")
-        if not only_prefixed:
-            keys.append(key)
-    struct_type = "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">"
     plain = "kind IN (" + ", ".join(f"'{k}'" for k in UNPREFIXED_KINDS) + ")"
     base = ["request_id", "site_id", "kind", "requested_at", "received_at"]
 
+    def by_kind(expression: Callable[[str], str]) -> str:
+        """An expression that takes the prefix of the body's keys."""
+        if only_plain or only_prefixed:
+            return expression("" if only_plain else "p_")
+        return f"CASE WHEN {plain} THEN {expression('')} ELSE {expression('p_')} END"
+
     # The parser ignores text after a value.  So each body is followed by its own
     # hash in an array: only if it is one JSON value by itself is the hash second.
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last of repeated keys counts
     parsed = requests.selectExpr(*base, "xxhash64(body) AS __h", "try_parse_json(concat('[', body, ',', xxhash64(body), ']')) AS __a").selectExpr(
-        *base, "CASE WHEN try_variant_get(__a, '$[1]', 'bigint') = __h THEN try_variant_get(__a, '$[0]', 'variant') END AS __v").selectExpr(
-        *base,
-        "coalesce(startswith(schema_of_variant(__v), 'OBJECT'), false) AS __obj",
-        f"try_variant_get(__v, '$', '{struct_type}') AS __j",
-    )
-    stage1 = []
-    for k in keys:
-        stage1 += [
-            f"(__j.`{k}` IS NOT NULL AND NOT coalesce(is_variant_null(__j.`{k}`), false)) AS `__pr_{k}`",
-            f"coalesce(schema_of_variant(__j.`{k}`) = 'STRING', false) AS `__st_{k}`",
-            f"try_variant_get(__j.`{k}`, '$', 'string') AS `__tx_{k}`",
-        ]
-    keyed = parsed.selectExpr(*base, "__obj", *stage1)
-
-    def pick(prefix: str, key: str) -> str:
-        if only_plain:
-            return f"`{prefix}{key}`"
-        if only_prefixed:
-            return f"`{prefix}p_{key}`"
-        return f"CASE WHEN {plain} THEN `{prefix}{key}` ELSE `{prefix}p_{key}` END"
-
-    stage2 = []
-    for column, key, _ in BODY_FIELDS:
-        stage2 += [
-            f"{pick('__pr_', key)} AS `__present_{column}`",
-            f"{pick('__st_', key)} AS `__text_{column}`",
-            f"CASE WHEN {pick('__st_', key)} THEN {pick('__tx_', key)} END AS `__raw_{column}`",
-        ]
-    fields = keyed.selectExpr(*base, "__obj", *stage2)
-
-    stage3 = []
-    for column, _, rule in BODY_FIELDS:
-        t = f"`__raw_{column}`"
-        if rule == "date":
-            value = _DATE_SQL.format(t=t)
-        elif rule == "time":
-            value = _TIME_SQL.format(t=t)
-        elif rule == "service":
-            value = f"substring_index({t}, '|', 1)"
-        else:
-            value = t
-        stage3.append(f"{value} AS `__val_{column}`")
-    valued = fields.selectExpr("*", *stage3)
-
-    out, bad = [], []
-    for column, key, _ in BODY_FIELDS:
-        if only_plain:
-            name = f"'{key}'"
-        elif only_prefixed:
-            name = f"'p_{key}'"
-        else:
-            name = f"CASE WHEN {plain} THEN '{key}' ELSE 'p_{key}' END"
-        out.append(f"CASE WHEN __obj THEN `__val_{column}` END AS {column}")
-        bad.append(f"CASE WHEN __obj AND `__present_{column}` AND (NOT `__text_{column}` OR `__val_{column}` IS NULL) "
-                   f"THEN {name} END")
+        *base, "CASE WHEN try_variant_get(__a, '$[1]', 'bigint') = __h THEN try_variant_get(__a, '$[0]', 'map<string,variant>') END AS __m")
+    texts = parsed.selectExpr(*base, "transform_values(map_filter(__m, (k, v) -> NOT is_variant_null(v)), "
+                              "(k, v) -> CASE WHEN schema_of_variant(v) = 'STRING' THEN try_variant_get(v, '$', 'string') END) AS __texts")
+
+    struct = lambda prefix: "struct<" + ",".join(f"{prefix}{key}:string" for _, key, _ in BODY_FIELDS) + ">"
+    keys = lambda prefix: ", ".join(f"'{prefix}{key}'" for _, key, _ in BODY_FIELDS)
+    fields = texts.selectExpr(
+        *base, "__texts IS NOT NULL AS __obj",
+        by_kind(lambda prefix: f"CAST(variant_get(to_variant_object(__texts), '$', '{struct(prefix)}') AS {struct('')})") + " AS __f",
+        "filter(map_keys(map_filter(__texts, (k, v) -> v IS NULL)), k -> " + by_kind(lambda prefix: f"k IN ({keys(prefix)})") + ") AS __other")
+
+    typed = {rule: [(column, key) for column, key, r in BODY_FIELDS if r == rule] for rule in ("date", "time")}
+    fields = fields.selectExpr("*", *[f"array({', '.join(f'__f.{key}' for _, key in typed[rule])}) AS __raw_{rule}" for rule in typed])
+    valued = fields.selectExpr("*", *[f"transform(__raw_{rule}, t -> {sql.format(t='t')}) AS __{rule}" for rule, sql in (("date", _DATE_SQL), ("time", _TIME_SQL))])
+    place = {column: f"__{rule}[{i}]" for rule, columns in typed.items() for i, (column, _) in enumerate(columns)}
+    value = lambda column, key, rule: place.get(column) or (f"substring_index(__f.{key}, '|', 1)" if rule == "service" else f"__f.{key}")
+
+    names = lambda rule: "array(" + ", ".join(f"'{key}'" for _, key in typed[rule]) + ")"
+    failed = [f"filter({names(rule)}, (k, i) -> __{rule}[i] IS NULL AND __raw_{rule}[i] IS NOT NULL)" for rule in typed]
+    prefixed = f"transform(concat({', '.join(failed)}), k -> concat({by_kind(lambda prefix: repr(prefix))}, k))"
     return valued.selectExpr(
         "request_id", "site_id", "kind", "requested_at",
         "CASE WHEN __obj THEN 'ok' ELSE 'malformed' END AS parse_status",
-        *out,
-        f"sort_array(array_compact(array({', '.join(bad)}))) AS bad_fields",
+        *[f"{value(*field)} AS {field[0]}" for field in BODY_FIELDS],
+        f"CASE WHEN __obj THEN sort_array(concat(__other, {prefixed})) ELSE array() END AS bad_fields",
         "received_at",
     )

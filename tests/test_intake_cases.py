@@ -176,3 +176,25 @@ def test_bodies_must_be_one_json_object(spark):
                                  "request_id BIGINT, site_id BIGINT, kind STRING, requested_at TIMESTAMP, received_at TIMESTAMP, body STRING")
     found = {r.request_id: (r.parse_status, r.phone) for r in ingest_requests(rows).collect()}
     assert {i: p for i, (s, p) in found.items() if s == "ok"} == {1: "2", 4: "5"}
+
+
+def test_code_of_the_body_parser_is_small_enough_to_compile(spark, tmp_path):
+    """The JVM never compiles a method of more than 8,000 bytes, so it would stay slow on every row."""
+    from slotwise.sources.requests import parse_bodies
+
+    frame(spark, "requests", []).write.parquet(f"{tmp_path}/requests")
+    plan = parse_bodies(spark.read.parquet(f"{tmp_path}/requests"))._jdf.queryExecution().executedPlan()
+    parts = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$").codegenStringSeq(plan)
+    sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
+    assert sizes and 0 < max(sizes) <= 8000
+
+
+def test_body_fields_that_fail_their_rule_are_named(spark):
+    """Made-up bodies with values of wrong types, dates and times."""
+    bodies = [{"p_booking_time": "9:30", "p_new_time": "23:59:00", "p_start_time": "24:00", "p_end_time": "10:00:01", "p_start_date": "2024-02-30"},
+              {"p_phone": 5, "p_notes": None, "p_reason": {"a": "b"}, "title": 7, "p_service": "Taglio|17"}]
+    first, second = requests(spark, "staff_booking", bodies).orderBy("request_id").collect()
+    assert (first.booking_time_min, first.new_time_min, first.start_time_min, first.end_time_min, first.start_date) == (570, 1439, None, None, None)
+    assert first.bad_fields == ["p_end_time", "p_start_date", "p_start_time"]
+    assert (second.phone, second.notes, second.reason, second.title, second.service) == (None, None, None, None, "Taglio")
+    assert second.bad_fields == ["p_phone", "p_reason"]
