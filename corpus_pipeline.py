@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from slotwise.llm import decontamination, near_duplicates, pieces, secrets, toxicity
 from slotwise.llm.queries import table
-from slotwise.session import materialize
+from slotwise.session import materialize, pass_few_rows
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -41,6 +41,7 @@ def judged(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFra
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below 0.3; all of them if there are too few labels to learn from."""
+    pass_few_rows(spark)
     model = toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels"))
     if model.trees is None:
         return docs
@@ -49,6 +50,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares most of its five-word shingles."""
+    pass_few_rows(spark)
     return judged(docs, lambda rows: near_duplicates.near_duplicates(rows).select("doc_id", F.col("kept").alias("keep")))
 
 
@@ -65,6 +67,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, ids, text)``: token ids and the text they decode to."""
+    pass_few_rows(spark)
     vocabulary = pieces.Vocabulary.read()
     return pieces.decode_documents(pieces.encode_documents(docs, vocabulary), vocabulary)
 

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -18,6 +19,15 @@ def pin_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def pass_few_rows(spark: SparkSession, most: int = 500) -> None:
+    """Hand Python functions at most ``most`` rows at a time.  Rows that hold
+    whole documents are large, and a batch is in memory several times over: as
+    Spark's buffer, as Arrow data and as Python strings, in each running task."""
+    now = int(spark.conf.get(BATCH_ROWS, "10000"))
+    if not 0 < now <= most:
+        spark.conf.set(BATCH_ROWS, str(most))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

@@ -254,3 +254,20 @@ def test_pipeline_judges_rows_without_ids_and_keeps_clean_ones(spark, scratch_di
     assert sorted(r.text or "" for r in stages["near duplicates"](spark, docs, scratch_dir).collect()) == sorted(["", "", item, prose(2, 40), prose(4, 40)])
     assert stages["benchmark decontamination"](spark, docs, scratch_dir).where(F.col("text") == item).isEmpty()
     assert sorted(r.text for r in corpus_pipeline.run(spark, scratch_dir).collect()) == sorted(["", "", prose(2, 40), prose(4, 40)])
+
+
+def test_documents_reach_python_in_small_batches(spark):
+    """Each stage with Python functions bounds the rows of a batch, and keeps a smaller bound that is set already."""
+    import corpus_pipeline
+
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    docs = spark.range(1200).coalesce(1).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    largest = lambda: max(r.n for r in docs.mapInPandas(lambda batches: (b.head(1).assign(n=len(b))[["n"]] for b in batches), "n long").collect())
+    try:
+        for bound, expected in (("10000", 500), ("0", 500), ("100", 100)):
+            spark.conf.set(name, bound)
+            corpus_pipeline.without_near_duplicates(spark, docs.limit(3), "")
+            assert largest() == expected
+    finally:
+        spark.conf.set(name, before)
