@@ -1,11 +1,11 @@
 """SentencePiece encoding and decoding with a byte-pair vocabulary.
 
-Words are encoded many at a time: their characters lie in one flat array, and
-each round finds every word's best pair, merges its occurrences from the left
-and closes the gaps, until no word has a pair left.  Words are cut beforehand
-where no piece of the vocabulary has the two neighbouring characters side by
-side: no merge can cross such a place, and a very long word without spaces needs
-few rounds.  Encodings of words are kept for later texts.
+Words are encoded many at a time.  Ordinary ones are the rows of a table of
+characters, and each round merges the best pair of every row.  In long ones a
+round merges all occurrences of the best pair and closes the gaps; they are cut
+beforehand where no piece of the vocabulary has the two neighbouring characters
+side by side: no merge can cross such a place, and a very long word without
+spaces needs few rounds.  Encodings of words are kept for later texts.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 NONE = np.iinfo(np.int32).max
+GONE = np.iinfo(np.int32).min  # stands where a table of characters has no symbol
+ORDINARY = 24  # characters of a word that is encoded as a row
 CHUNK = 100  # texts encoded together
 
 
@@ -80,13 +82,64 @@ class Vocabulary:
         return np.where((self.pair_keys[at] == keys) & (left >= 0) & (right >= 0), self.pair_ids[at], -1)
 
 
+    def symbols(self, points: np.ndarray) -> np.ndarray:
+        """The id of each character, or -1 - code point if it has to be spelled in bytes."""
+        found = self.char_ids[points]
+        return np.where(found < 0, -1 - points.astype(np.int32), found)
+
+    def spelled(self, symbols: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The ids of each word, as the bytes of an int32 array.  Word k has the symbols from ``ends[k]`` to ``ends[k + 1]``."""
+        spell = symbols < 0
+        if spell.any():
+            ids = [self.byte_ids[list(chr(-1 - s).encode())] for s in symbols[spell].tolist()]
+            sizes = np.ones(len(symbols), np.int64)
+            sizes[spell] = [len(i) for i in ids]
+            symbols, ends = np.repeat(symbols, sizes), np.r_[0, np.cumsum(sizes)][ends]
+            symbols[symbols < 0] = np.concatenate(ids)
+        raw, ends = symbols.astype(np.int32).tobytes(), (ends * 4).tolist()
+        return [raw[a:b] for a, b in zip(ends, ends[1:])]
+
+
 def encode_words(words: list[str], v: Vocabulary) -> list[bytes]:
     """The ids of each word, as the bytes of an int32 array."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    width = int(sizes.max(initial=0)) + 1  # a row ends with an empty place
+    if width == 1:
+        return [b""] * len(words)
+    points = np.frombuffer("".join([w.ljust(width, "\0") for w in words]).encode("utf-32-le", "replace"), np.uint32)
+    symbols = np.where((np.arange(width) < sizes[:, None]).ravel(), v.symbols(points), GONE)
+    before = np.arange(-1, len(symbols) - 1)  # the first has the last before it, which is empty
+    after = np.minimum(before + 2, len(symbols) - 1)
+    piece = np.full(len(symbols), -1, np.int32)
+    rank = np.full(len(symbols), NONE, np.int32)
+
+    def pair(at: np.ndarray) -> None:
+        """Looks up what the symbols at some places and the next ones merge into."""
+        found = v.merged(symbols[at], symbols[after[at]])
+        piece[at], rank[at] = found, np.where(found < 0, NONE, v.ranks[found])
+
+    pair(np.flatnonzero((symbols[:-1] >= 0) & (symbols[1:] >= 0)))
+    table, rows = rank.reshape(-1, width), np.arange(len(words))
+    while len(rows):
+        at = rows * width + table[rows].argmin(axis=1)  # the first of equal ones
+        left = rank[at] < NONE
+        rows, at = rows[left], at[left]
+        gone = after[at]
+        symbols[at], symbols[gone], rank[gone] = piece[at], GONE, NONE
+        after[at] = after[gone]
+        before[after[at]] = at
+        pair(at)
+        pair(before[at])
+    kept = symbols != GONE
+    return v.spelled(symbols[kept], np.r_[0, np.cumsum(kept.reshape(-1, width).sum(axis=1))])
+
+
+def encode_long_words(words: list[str], v: Vocabulary) -> list[bytes]:
+    """The same for words of any length."""
     points = np.frombuffer("".join(words).encode("utf-32-le", "replace"), np.uint32)
     if not len(points):
         return [b""] * len(words)
-    symbols = v.char_ids[points]
-    symbols = np.where(symbols < 0, -1 - points.astype(np.int32), symbols)  # characters to spell in bytes
+    symbols = v.symbols(points)
     begins = np.cumsum([0, *map(len, words)])
     cut = v.apart(points)
     cut[begins[begins < len(points)]] = True
@@ -130,25 +183,27 @@ def encode_words(words: list[str], v: Vocabulary) -> list[bytes]:
     owner, symbols = np.concatenate([d[0] for d in done]), np.concatenate([d[1] for d in done])
     order = np.argsort(owner, kind="stable")
     owner, symbols = owner[order], symbols[order]
-    if (symbols < 0).any():
-        spelled = [v.byte_ids[list(chr(-1 - s).encode())] if s < 0 else [s] for s in symbols.tolist()]
-        owner, symbols = np.repeat(owner, [len(s) for s in spelled]), np.concatenate(spelled)
-    raw, ends = symbols.astype(np.int32).tobytes(), np.searchsorted(owner, begins) * 4
-    return [raw[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
+    return v.spelled(symbols, np.searchsorted(owner, begins))
 
 
 class Encoder:
-    """Encodes texts; keeps the encodings of up to ``most`` words."""
+    """Encodes texts; keeps the encodings of about ``most`` words, and longest of those that recur."""
 
     def __init__(self, vocabulary: Vocabulary, most: int = 150_000):
-        self.vocabulary, self.most, self.known = vocabulary, most, {}
+        self.vocabulary, self.most, self.known, self.older = vocabulary, most, {}, {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > self.most:
-            self.known = {}
-        new = list({w for words in split for w in words} - self.known.keys())
-        self.known.update(zip(new, encode_words(new, self.vocabulary)))
+        if len(self.known) > self.most // 2:
+            self.known, self.older = {}, self.known
+        new = set().union(*split) - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update([(w, self.older[w]) for w in again])
+        new -= again
+        long = [w for w in new if len(w) > ORDINARY]
+        ordinary = list(new.difference(long))
+        self.known.update(zip(ordinary, encode_words(ordinary, self.vocabulary)))
+        self.known.update(zip(long, encode_long_words(long, self.vocabulary)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -209,6 +209,16 @@ def test_very_long_words_match_the_library():
         assert np.frombuffer(encoder.encode([word])[0], np.int32).tolist() == model.encode(word)
 
 
+def test_recurring_words_are_encoded_once(monkeypatch):
+    """Made-up words: one that every text has stays known while many others come and go."""
+    seen, encode_words = [], pieces.encode_words
+    monkeypatch.setattr(pieces, "encode_words", lambda words, v: seen.extend(words) or encode_words(words, v))
+    encoder = pieces.Encoder(pieces.Vocabulary.read(), most=20)
+    for k in range(50):
+        encoder.encode([f"common rare{k} odd{k}"])
+    assert seen.count("▁common") == 1 and len(encoder.known) + len(encoder.older) < 30
+
+
 def test_classifiers_on_held_out_documents(spark, sf001):
     from slotwise.llm import queries
 
