@@ -16,11 +16,15 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -39,17 +43,24 @@ def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
+def narrow(bits: int) -> type:
+    """The smallest type for ids of so many bits: passes over many ids take as long as their bytes."""
+    return np.uint16 if bits <= 16 else np.uint32
+
+
 def token_file(ids: np.ndarray, bits: int, documents: pa.RecordBatch) -> bytes:
     """The bytes of a file with these ids."""
     zeros, planes = [], []
+    ids = ids.astype(narrow(bits))
     for bit in range(bits - 1, -1, -1):
-        ones = (ids >> bit & 1).astype(bool)
-        packed = np.packbits(ones, bitorder="little")
+        packed = np.packbits((ids & ids.dtype.type(1 << bit)).astype(bool), bitorder="little")
+        behind, chosen = pa.array(ids), [pa.Array.from_buffers(pa.bool_(), len(ids), [None, pa.py_buffer(b)]) for b in (~packed, packed)]
+        parts = [behind.filter(c).to_numpy() for c in chosen]
+        ids = np.concatenate(parts)
+        zeros.append(len(parts[0]))
         packed = np.r_[packed, np.zeros(-len(packed) % (BLOCK // 8), np.uint8)]
         counts = np.bitwise_count(packed.view(np.uint64)).reshape(-1, BLOCK // 64).sum(axis=1, dtype=np.uint32)
         planes += [np.r_[np.uint32(0), np.cumsum(counts, dtype=np.uint32)].astype("<u4").tobytes(), packed.tobytes()]
-        ids = np.concatenate([ids[~ones], ids[ones]])
-        zeros.append(len(ids) - int(ones.sum()))
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, documents.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as table:
         table.write_batch(documents)
@@ -137,62 +148,75 @@ class TokenFile:
 
     def ids(self) -> np.ndarray:
         """All ids in order."""
-        found = np.zeros(self.size, np.uint32)
+        kind = narrow(self.bits)
+        found = np.zeros(self.size, kind)
         for level in range(self.bits - 1, -1, -1):
             plane = np.frombuffer(self.source.read_at(self.plane - self.counts, self._at(level) + self.counts), np.uint8)
-            ones = np.unpackbits(plane, count=self.size, bitorder="little").astype(bool)
-            behind, found = found, np.empty(self.size, np.uint32)
-            found[~ones], found[ones] = behind[:self.zeros[level]], behind[self.zeros[level]:] | np.uint32(1 << self.bits - 1 - level)
-        return found
+            ones, zeros = (pa.Array.from_buffers(pa.bool_(), self.size, [None, pa.py_buffer(b)]) for b in (plane, ~plane))
+            parts = pa.array(found[:self.zeros[level]]), pa.array(found[self.zeros[level]:] | kind(1 << self.bits - 1 - level))
+            found = pc.replace_with_mask(pc.replace_with_mask(pa.array(found), zeros, parts[0]), ones, parts[1]).to_numpy()
+        return found.astype(np.uint32)
 
     def documents(self) -> pa.Table:
         """``doc_id`` and ``n_tokens`` of the documents, in order."""
         return pa.ipc.open_stream(self.source.read_at(self.table, self._at(self.bits))).read_all()
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encodes texts with a tokenizer that never joins what blanks separate.
-    Keeps the ids of up to ``most`` words, so a common word is encoded once."""
+    Keeps the ids of about ``most`` words, and longest of those that recur, so a
+    common word is encoded once."""
 
-    def __init__(self, tokenizer: str, most: int = 300_000):
+    def __init__(self, tokenizer: str, most: int = 500_000):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.most, self.known = Tokenizer.from_str(tokenizer), most, {"": b""}
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        for piece, i in self.tokenizer.get_vocab().items():
-            self.ends[i] = piece.endswith("</w>")
-
-    def learn(self, words: list[str]) -> None:
-        """Encodes new words together.  A word of letters has one id that ends a
-        word; if there are as many of those as words, they tell the words apart."""
-        letters = [w for w in words if w.isalpha()]
-        if letters:
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) == len(letters):
-                self.keep(letters, ids, ends)
-                words = [w for w in words if w not in self.known]
-        if words:
-            found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            owner = np.array(found.word_ids, np.int64)
-            self.keep(words, np.array(found.ids, np.uint32), np.searchsorted(owner, np.arange(1, len(words) + 1)))
-
-    def keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
-        raw, cuts = ids.tobytes(), [0, *(ends * 4).tolist()]
-        self.known.update(zip(words, [raw[a:b] for a, b in zip(cuts, cuts[1:])]))
+        self.tokenizer, self.most, self.older = Tokenizer.from_str(tokenizer), most, {}
+        self.model = self.tokenizer.model
+        self.raw = [np.uint32(i).tobytes() for i in range(self.tokenizer.get_vocab_size())]
+        self.letters = self.letters_alone()
+        self.plain = re.compile(f"[{''.join(map(chr, self.letters))}]+" if self.letters else "(?!)").fullmatch
+
+    def letters_alone(self) -> dict[int, str]:
+        """What the vocabulary has for each Latin, Greek and Cyrillic letter, if the tokenizer
+        prepares letters one by one; words of them need no more before pieces are merged."""
+        cleaner, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if not cleaner or not splitter:
+            return {}
+        parts = lambda text: [part for part, _ in splitter.pre_tokenize_str(cleaner.normalize_str(text))]
+        found = {c: parts(chr(c)) for c in range(0x530) if chr(c).isalpha()}
+        found = {c: p[0] for c, p in found.items() if len(p) == 1}
+        return found if parts("".join(map(chr, found))) == ["".join(found.values())] else {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            stem = word.rstrip(string.punctuation)  # marks behind letters have ids of their own
+            if self.plain(stem):
+                ids = b"".join([self.raw[piece.id] for piece in self.model.tokenize(stem.translate(self.letters))])
+                if len(stem) < len(word):
+                    ids += self[word[len(stem):]]
+            else:
+                ids = b"".join([self.raw[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as 32-bit numbers."""
-        split = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
-        if len(self.known) > self.most:
-            self.known = {"": b""}
-        new = set().union(*split) - self.known.keys()
-        if new:
-            stems = {w: w[:-1] for w in new if w[-1] in ".," and w[:-1].isalpha()}  # a mark behind letters has ids of its own
-            self.learn(list({*(new - stems.keys()), *stems.values(), *".,"} - self.known.keys()))
-            self.known.update([(w, self.known[stem] + self.known[w[-1]]) for w, stem in stems.items()])
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        found = []
+        for text in texts:
+            if len(self) > self.most // 2:
+                self.older = dict(self)
+                self.clear()
+            found.append(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b"")
+        return found
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this Python process, which later tasks find with the words it knows."""
+    return WordEncoder(tokenizer)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, file_tokens: int = FILE_TOKENS) -> DataFrame:
@@ -211,7 +235,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     end = np.uint32(end_id).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = WordEncoder(model), TaskContext.get().partitionId(), 0
+        encoder, part, number = word_encoder(model), TaskContext.get().partitionId(), 0
         ids, found, total, kind = [], [], 0, None
 
         def finish() -> pa.RecordBatch:

@@ -135,3 +135,20 @@ def test_texts_come_back_as_the_tokenizer_encodes_them(spark, scratch_dir):
     assert sorted(found) == expected
     empty = token_files.write_token_files(docs.limit(0), f"{scratch_dir}/none", TOKENIZER, 2)
     assert token_files.read_token_files(empty).collect() == []
+
+
+def test_recurring_words_stay_known():
+    """Made-up words: one that every text has stays known while many others come and go."""
+    with open(TOKENIZER) as file:
+        encoder = token_files.WordEncoder(file.read(), most=20)
+    known = encoder["common"]
+    for k in range(50):
+        assert encoder.encode([f"common rare{k} odd{k}"])[0].startswith(known)
+        assert encoder["common"] is known
+    assert len(encoder) + len(encoder.older) < 30
+
+
+def test_tasks_of_a_process_share_an_encoder():
+    with open(TOKENIZER) as file:
+        model = file.read()
+    assert token_files.word_encoder(model) is token_files.word_encoder(model)
